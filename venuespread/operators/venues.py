@@ -182,22 +182,15 @@ def skip_first_snapshot(feeds: DataFrame) -> DataFrame:
     return frames.where(F.col("parsed") & ~F.col("snapshot")).select("seq", "session_id")
 
 
-def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: DataFrame | None = None) -> DataFrame:
-    """Every landed message with its quotes (an array) or the reason it yields none.
-
-    Messages match listings on (market, symbol, channel) exactly.  Reasons, the
-    first that applies: unlisted, blank, not_json, no_time_key, missing_prices
-    (ticker without best_bid or best_ask), snapshot (a depth session's first
-    parsed frame), no_quote (no element with a book).  ``snapshot_frames`` is the
-    landed data to find depth snapshots in; by default ``feeds`` itself, but a
-    caller that ingests a time slice passes the whole depth feed of its sessions.
-    """
-    subs = broadcast_if_small(listings.select(
+def listing_routes(listings: DataFrame) -> DataFrame:
+    """Listings keyed by (market, symbol, channel) with the product, feed kind, topic and key."""
+    return broadcast_if_small(listings.select(
         "market", "symbol", "channel", F.col("product").alias("_product"), "feed",
         "topic", F.col("msg_key").alias("key")).dropDuplicates(["market", "symbol", "channel"]))
-    msgs = S.distinct_messages(feeds).join(subs, ["market", "symbol", "channel"], "left")
-    parsed = S.with_parsed_payload(msgs)
 
+
+def stage_messages(parsed: DataFrame) -> DataFrame:
+    """Per message (listing columns joined, payload parsed as ``_v``): flags and its quotes array."""
     book_bids, book_asks = C.json_levels("_v", "$.bids"), C.json_levels("_v", "$.asks")
     b_bid, b_ask, b_nb, b_na = side_quote(book_bids, book_asks)
     book_quote = F.array(F.struct(F.lit(0).alias("element"), b_bid.alias("bid"), b_ask.alias("ask"),
@@ -210,16 +203,42 @@ def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: Data
     quotes = (F.when(feed == "book", book_quote)
               .when(feed == "ticker", ticker_quote)
               .when(feed == "depth", depth_quotes("_v", "channel"))).cast(f"array<{_SIDE}>")
-    staged = parsed.select(
+    return parsed.select(
         "seq", "session_id", "market", "channel", "feed", F.col("_product").alias("product"),
         "topic", "key", "received_at",
         S.is_blank("payload").alias("_blank"),
         (S.is_object("_v") | S.is_array("_v")).alias("_json"),
         F.when(feed.isin("book", "ticker"), time_key_present("market", "_v")).alias("_time_key"),
         F.when(feed == "ticker", ticker_is_quote("_v")).alias("_ticker_ok"),
-        F.when(feed == "depth", frame_is_parsed("_v", F.col("channel"))).alias("parsed"),
+        F.coalesce(F.when(feed == "depth", frame_is_parsed("_v", F.col("channel"))), F.lit(False)).alias("parsed"),
         quotes.alias("quotes"),
     )
+
+
+def reject_reason(snapshot) -> object:
+    """The first reason a staged message yields no quote; null for a message with quotes."""
+    return (F.when(F.col("feed").isNull(), F.lit("unlisted"))
+            .when(F.col("_blank"), F.lit("blank"))
+            .when(~F.col("_json"), F.lit("not_json"))
+            .when(F.col("feed").isin("book", "ticker") & ~F.col("_time_key"), F.lit("no_time_key"))
+            .when((F.col("feed") == "ticker") & ~F.col("_ticker_ok"), F.lit("missing_prices"))
+            .when(C.col(snapshot), F.lit("snapshot"))
+            .when(F.coalesce(F.array_size("quotes"), F.lit(0)) == 0, F.lit("no_quote")))
+
+
+def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: DataFrame | None = None) -> DataFrame:
+    """Every landed message with its quotes (an array) or the reason it yields none.
+
+    Messages match listings on (market, symbol, channel) exactly.  Reasons, the
+    first that applies: unlisted, blank, not_json, no_time_key, missing_prices
+    (ticker without best_bid or best_ask), snapshot (a depth session's first
+    parsed frame), no_quote (no element with a book).  ``snapshot_frames`` is the
+    landed data to find depth snapshots in; by default ``feeds`` itself, but a
+    caller that ingests a time slice passes the whole depth feed of its sessions.
+    Only depth messages take part in the snapshot join; the other feeds bypass it.
+    """
+    msgs = S.distinct_messages(feeds).join(listing_routes(listings), ["market", "symbol", "channel"], "left")
+    staged = stage_messages(S.with_parsed_payload(msgs))
     depth = staged.where(F.col("feed") == "depth")
     if snapshot_frames is None:
         snaps = session_snapshots(depth)
@@ -233,15 +252,8 @@ def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: Data
         "_snapshot", F.coalesce(F.col("seq") == F.col("snapshot_seq"), F.lit(False))).drop("snapshot_seq")
     other = staged.where(F.col("feed").isNull() | (F.col("feed") != "depth")).withColumn("_snapshot", F.lit(False))
     merged = other.unionByName(depth)
-    reason = (F.when(F.col("feed").isNull(), F.lit("unlisted"))
-              .when(F.col("_blank"), F.lit("blank"))
-              .when(~F.col("_json"), F.lit("not_json"))
-              .when(F.col("feed").isin("book", "ticker") & ~F.col("_time_key"), F.lit("no_time_key"))
-              .when((F.col("feed") == "ticker") & ~F.col("_ticker_ok"), F.lit("missing_prices"))
-              .when(F.col("_snapshot"), F.lit("snapshot"))
-              .when(F.coalesce(F.array_size("quotes"), F.lit(0)) == 0, F.lit("no_quote")))
     return merged.select("seq", "session_id", "market", "channel", "product", "topic", "key",
-                         "received_at", reason.alias("reason"), "quotes")
+                         "received_at", reject_reason("_snapshot").alias("reason"), "quotes")
 
 
 def ingest_venue_feeds(feeds: DataFrame, listings: DataFrame, snapshot_frames: DataFrame | None = None) -> DataFrame:

@@ -73,3 +73,11 @@ def best_quote_per_batch(spark: SparkSession, data_dir: str, batch_seconds: int
     winners = SEL.best_quote(quotes, "widest", keys=("batch_id", "quote_time", "product"),
                              fields=("topic", "partition", "offset", "market", "bid", "ask"))
     return winners
+
+
+def select_best_quotes_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selection job's final table computed in one batch over the whole log."""
+    from venuespread.streaming.quote_stream import SELECT_COLUMNS, choose_on_read, batch_winners
+
+    decoded = D.decode_messages(_log(spark, data_dir))
+    return choose_on_read(batch_winners(decoded)).select(*SELECT_COLUMNS)

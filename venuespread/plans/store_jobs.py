@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuespread.config import ensure_utc
+from venuespread.config import ensure_utc, new_run_dir
 from venuespread.operators import reports as R
-from venuespread.sources.tables import read_table
+from venuespread.plans import quote_jobs as QJ
+from venuespread.sources import best_quote_store as store
+from venuespread.sources.tables import read_table, stream_landed_table
+from venuespread.streaming import quote_stream as QS
+from venuespread.streaming import runner
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +53,50 @@ def scan_best_quotes(spark: SparkSession, data_dir: str, product: str | None = R
                      lo=None, hi=None) -> DataFrame:
     """Stored rows of one product and time range, with all their columns."""
     return R.scan_best_quotes(_stored(spark, data_dir), product, lo, hi)
+
+
+def preview_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The first twenty stored rows of one batch (default: the smallest batch id)."""
+    return store.preview_batch(_stored(spark, data_dir), batch_id)
+
+
+def write_best_quotes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Append the stored winners to a date-partitioned table and read it back.
+
+    Without ``table_path`` a fresh table under the shared work folder is used.
+    """
+    path = table_path or new_run_dir(spark, "best_quotes")
+    store.append_best_quotes(_stored(spark, data_dir), path)
+    return store.read_best_quotes(spark, path)
+
+
+def select_best_quotes(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Replay the quote log as a stream through the selection job; read the final table.
+
+    The job appends per-batch winners; the read chooses again, which makes the
+    result independent of batch boundaries, late messages and restarts.
+    """
+    ensure_utc(spark)
+    run_dir = run_dir or new_run_dir(spark, "select_best_quotes")
+    table, rejects, checkpoint = runner.paths(run_dir, "best_quotes", "rejects", "checkpoint")
+    query = QS.start_select_best_quotes(stream_landed_table(spark, data_dir, "quote_log"),
+                                        table, rejects, checkpoint, available_now=True)
+    runner.run_to_end(query)
+    return QS.choose_on_read(spark.read.parquet(table))
+
+
+def backfill_best_quotes(spark: SparkSession, data_dir: str, date_from=None, date_to=None,
+                         table_path: str | None = None) -> DataFrame:
+    """Recompute best quotes of a date range from the whole log in one batch.
+
+    With ``table_path`` the result replaces exactly the date partitions in range
+    of that table; the returned rows are the recomputed ones.
+    """
+    rows = QJ.select_best_quotes_batch(spark, data_dir)
+    if date_from is not None:
+        rows = rows.where(F.col("quote_date") >= F.lit(R.as_instant(f"{date_from}T00:00:00").date()))
+    if date_to is not None:
+        rows = rows.where(F.col("quote_date") <= F.lit(R.as_instant(f"{date_to}T00:00:00").date()))
+    if table_path:
+        store.replace_partitions(rows, table_path)
+    return rows

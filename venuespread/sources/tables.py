@@ -20,9 +20,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder (or file) of Parquet files that grows by appends."""
+def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a folder of Parquet files that grows by appends.
+
+    ``file_glob`` restricts the stream to matching file names, which lets a
+    landing folder holding several tables feed one table's stream.
+    """
     reader = spark.readStream.schema(TABLES[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def stream_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream one landed table file of a data folder, as a replay of its rows."""
+    return stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
