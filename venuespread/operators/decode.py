@@ -149,3 +149,92 @@ def duplicate_quote_messages(log: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
         "copies", "first_offset", "last_offset",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# the tests to check these operators independently of Spark.
+
+# Every message once, decoded: position, log time, first reject reason and quote fields.
+DECODED_MESSAGES_SQL = r"""
+WITH msg AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+  FROM quote_log
+),
+txt AS (
+  SELECT *, try(decode(value)) AS t FROM msg
+),
+js AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM txt
+),
+f AS (
+  SELECT topic, "partition", "offset", "timestamp", value, j,
+    CASE WHEN json_type(j, '$.market') = 'VARCHAR' THEN json_extract_string(j, '$.market') END AS market,
+    CASE WHEN json_type(j, '$.product') = 'VARCHAR' THEN json_extract_string(j, '$.product') END AS product,
+    CASE WHEN json_type(j, '$.time') = 'VARCHAR' THEN json_extract_string(j, '$.time') END AS time_text,
+    CASE WHEN json_type(j, '$.bids') <> 'BOOLEAN'
+         THEN TRY_CAST(json_extract_string(j, '$.bids') AS DECIMAL(18,8)) END AS bid0,
+    CASE WHEN json_type(j, '$.asks') <> 'BOOLEAN'
+         THEN TRY_CAST(json_extract_string(j, '$.asks') AS DECIMAL(18,8)) END AS ask0,
+    CASE WHEN json_type(j, '$.len_bids') <> 'BOOLEAN'
+         THEN TRY_CAST(json_extract_string(j, '$.len_bids') AS INTEGER) END AS bid_levels,
+    CASE WHEN json_type(j, '$.len_asks') <> 'BOOLEAN'
+         THEN TRY_CAST(json_extract_string(j, '$.len_asks') AS INTEGER) END AS ask_levels
+  FROM js
+),
+r AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\+0000')
+         THEN try_strptime(time_text, '%Y-%m-%dT%H:%M:%S+0000') END AS qt,
+    CASE WHEN value IS NULL THEN 'null'
+         WHEN octet_length(value) = 0 THEN 'empty'
+         WHEN j IS NULL THEN 'not_json'
+         WHEN market IS NULL OR product IS NULL OR time_text IS NULL THEN 'missing_field'
+         WHEN try_strptime(time_text, '%Y-%m-%dT%H:%M:%S+0000') IS NULL
+           OR NOT regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\+0000')
+           THEN 'bad_time' END AS reason
+  FROM f
+)
+SELECT topic, "partition", "offset", "timestamp" AS log_time, reason, reason IS NULL AS ok,
+  CASE WHEN reason IS NULL THEN market END AS market,
+  CASE WHEN reason IS NULL THEN product END AS product,
+  CASE WHEN reason IS NULL THEN qt END AS quote_time,
+  CASE WHEN reason IS NULL AND coalesce(bid_levels, 1) <> 0 THEN bid0 END AS bid,
+  CASE WHEN reason IS NULL AND coalesce(ask_levels, 1) <> 0 THEN ask0 END AS ask,
+  CASE WHEN reason IS NULL THEN bid_levels END AS bid_levels,
+  CASE WHEN reason IS NULL THEN ask_levels END AS ask_levels
+FROM r
+"""
+
+DECODE_QUOTE_SQL = f"""
+SELECT topic, "partition", "offset", log_time, ok, market, product, quote_time, bid, ask, bid_levels, ask_levels
+FROM ({DECODED_MESSAGES_SQL}) d
+"""
+
+QUOTE_REJECTS_SQL = f"""
+SELECT topic, "partition", "offset", log_time AS "timestamp", reason
+FROM ({DECODED_MESSAGES_SQL}) d WHERE NOT ok
+"""
+
+DROP_BLANK_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset" FROM quote_log
+WHERE value IS NOT NULL AND octet_length(value) > 0
+"""
+
+DELIVERY_AUDIT_SQL = f"""
+SELECT topic, "partition", product, count(*) AS messages, min("offset") AS first_offset,
+  max("offset") AS last_offset, min(log_time) AS first_at, max(log_time) AS last_at
+FROM ({DECODED_MESSAGES_SQL}) d GROUP BY topic, "partition", product
+"""
+
+# Decoded quotes, one row per message.
+QUOTES_SQL = f"SELECT * FROM ({DECODED_MESSAGES_SQL}) d WHERE ok"
+
+DUPLICATE_QUOTE_MESSAGES_SQL = """
+WITH msg AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value
+  FROM quote_log WHERE value IS NOT NULL
+)
+SELECT topic, "partition", decode(key) AS key, decode(value) AS value, count(*) AS copies,
+  min("offset") AS first_offset, max("offset") AS last_offset
+FROM msg GROUP BY topic, "partition", key, value HAVING count(*) >= 2
+"""

@@ -103,3 +103,74 @@ def choose_stored(stored: DataFrame, keys: Sequence[str] = ("quote_time", "produ
         fields = [c for c in prices.columns if c not in keys]
     order = spread_order("widest") + ["seq"]
     return choose(prices, list(keys), order, list(fields))
+
+
+# Reference SQL (DuckDB dialect) for the tests: the rule as row_number() = 1.
+def _best_quote_sql(spread: str) -> str:
+    from venuespread.operators.decode import QUOTES_SQL
+
+    return f"""
+SELECT quote_time, product, topic, "partition", "offset", market, bid, ask, bid_levels, ask_levels
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY quote_time, product ORDER BY
+    ask IS NOT NULL DESC, {spread} DESC NULLS LAST, log_time DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM ({QUOTES_SQL}) q
+) WHERE rn = 1
+"""
+
+
+# Per second and product, the quote with the widest spread.
+BEST_QUOTE_SQL = _best_quote_sql("ask - bid")
+# Per second and product, the quote with the tightest spread.
+BEST_QUOTE_TIGHTEST_SQL = _best_quote_sql("bid - ask")
+
+
+def _missing_ask_sql() -> str:
+    from venuespread.operators.decode import QUOTES_SQL
+
+    return f"""
+WITH q AS ({QUOTES_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY quote_time, product ORDER BY
+    ask IS NOT NULL DESC, ask - bid DESC NULLS LAST, log_time DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn,
+    count(*) OVER (PARTITION BY quote_time, product) AS quotes,
+    count(ask) OVER (PARTITION BY quote_time, product) AS with_ask
+  FROM q
+)
+SELECT quote_time, product, quotes, with_ask, topic, "partition", "offset", market, ask IS NULL AS ask_null
+FROM ranked WHERE rn = 1 AND with_ask < quotes
+"""
+
+
+# Seconds where some quote lacks an ask, and the surviving quote.
+BEST_QUOTE_MISSING_ASK_SQL = _missing_ask_sql()
+
+
+def _per_batch_sql() -> str:
+    from venuespread.operators.decode import QUOTES_SQL
+
+    return f"""
+SELECT batch_id, quote_time, product, topic, "partition", "offset", market, bid, ask FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, quote_time, product ORDER BY
+    ask IS NOT NULL DESC, ask - bid DESC NULLS LAST, log_time DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM (SELECT *, CAST(floor(epoch_us(log_time) / 10000000) AS BIGINT) AS batch_id FROM ({QUOTES_SQL}) q0) q
+) WHERE rn = 1
+"""
+
+
+# Winners chosen within each ten-second interval of log time.
+BEST_QUOTE_PER_BATCH_SQL = _per_batch_sql()
+
+# Stored rows chosen again per (quote_time, product): zero fills null, widest spread, highest seq.
+STORED_WINNERS_SQL = """
+SELECT * FROM (
+  SELECT id, seq, market, product, quote_time,
+    CASE WHEN coalesce(bid_levels, 1) <> 0 THEN bid END AS bid, CASE WHEN coalesce(ask_levels, 1) <> 0 THEN ask END AS ask,
+    bid_levels, ask_levels, quote_date,
+    row_number() OVER (PARTITION BY quote_time, product ORDER BY
+      (CASE WHEN coalesce(ask_levels, 1) <> 0 THEN ask END) IS NOT NULL DESC,
+      (CASE WHEN coalesce(ask_levels, 1) <> 0 THEN ask END) - (CASE WHEN coalesce(bid_levels, 1) <> 0 THEN bid END) DESC NULLS LAST,
+      seq DESC) AS rn
+  FROM batch_winners
+) WHERE rn = 1
+"""
