@@ -46,3 +46,16 @@ def upsert_compacted(spark: SparkSession, table_path: str, new_rows: DataFrame)
     merged = compact_best_quotes(merged_in).checkpoint(eager=True)
     store.replace_partitions(merged, table_path)
     return merged
+
+
+def _compact_sql() -> str:
+    from venuespread.operators.selection import STORED_WINNERS_SQL
+
+    return f"""
+SELECT id, seq, market, product, quote_time, bid, ask, bid_levels, ask_levels, quote_date
+FROM ({STORED_WINNERS_SQL}) w
+"""
+
+
+# Reference SQL (DuckDB dialect): one stored winner per second and product.
+COMPACT_BEST_QUOTES_SQL = _compact_sql()

@@ -111,3 +111,39 @@ def book_depth_stats(books: DataFrame) -> DataFrame:
         F.count(F.when((F.col("_nb") == 0) | (F.col("_na") == 0), 1)).alias("empty_sides"),
         F.count(F.when(unsorted, 1)).alias("unsorted_bids"),
         F.count(F.when(crossed, 1)).alias("crossed"))
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+def _seconds_sql() -> str:
+    from venuespread.operators.decode import QUOTES_SQL
+
+    return f"SELECT DISTINCT market, product, quote_time FROM ({QUOTES_SQL}) q"
+
+
+_GAPS_SQL = f"""
+SELECT market, product, prev AS gap_start, quote_time AS gap_end,
+  CAST(epoch(quote_time) - epoch(prev) AS BIGINT) AS gap_seconds
+FROM (SELECT *, lag(quote_time) OVER (PARTITION BY market, product ORDER BY quote_time) AS prev
+      FROM ({_seconds_sql()}) s) WHERE prev IS NOT NULL
+"""
+
+# Coverage of each listing: seconds quoted, first, last and longest silence.
+LISTING_COVERAGE_SQL = f"""
+WITH s AS ({_seconds_sql()}), g AS ({_GAPS_SQL})
+SELECT s.market, s.product, count(*) AS seconds, min(quote_time) AS first_time, max(quote_time) AS last_time,
+  coalesce(max(g.longest), 0) AS longest_gap_seconds
+FROM s LEFT JOIN (SELECT market, product, max(gap_seconds) AS longest FROM g GROUP BY ALL) g USING (market, product)
+GROUP BY s.market, s.product
+"""
+
+# Silences longer than 30 seconds.
+FEED_GAPS_SQL = f"SELECT * FROM ({_GAPS_SQL}) g WHERE gap_seconds > 30"
+
+# Per collector session: venue, messages, blanks, symbols, seq and time span.
+SESSION_SUMMARY_SQL = """
+SELECT session_id, max(market) AS market, count(*) AS messages,
+  count(*) FILTER (WHERE payload IS NULL OR length(payload) = 0) AS blank,
+  count(DISTINCT symbol) AS symbols, min(seq) AS first_seq, max(seq) AS last_seq,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM (SELECT DISTINCT ON (seq) * FROM feed_messages) m GROUP BY session_id
+"""

@@ -182,3 +182,119 @@ def venue_win_share(winners: DataFrame) -> DataFrame:
     won = winners.groupBy("product", "market").agg(F.count(F.lit(1)).alias("seconds_won"))
     total = F.sum("seconds_won").over(Window.partitionBy("product"))
     return won.withColumn("share", (F.col("seconds_won") / total).cast("double"))
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+def _quotes_sql() -> str:
+    from venuespread.operators.decode import QUOTES_SQL
+
+    return QUOTES_SQL
+
+
+_SPREAD = "CASE WHEN ask <> 0 THEN (CAST(bid AS DOUBLE) / CAST(ask AS DOUBLE) - 1) * 100 END"
+_MID = "(CAST(bid AS DOUBLE) + CAST(ask AS DOUBLE)) / 2"
+_LATEST_DESC = 'log_time DESC, topic DESC, "partition" DESC, "offset" DESC'
+
+# Each venue's latest message per (quote_time, product, market).
+VENUE_QUOTES_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY quote_time, product, market ORDER BY {_LATEST_DESC}) AS vrn
+  FROM ({_quotes_sql()}) q
+) WHERE vrn = 1
+"""
+
+# Highest bid and lowest ask per second and product, with the venues quoting them.
+BEST_BID_BEST_ASK_SQL = f"""
+WITH q AS ({_quotes_sql()}),
+b AS (SELECT quote_time, product, bid AS best_bid, market AS bid_market FROM (
+  SELECT *, row_number() OVER (PARTITION BY quote_time, product ORDER BY bid DESC, {_LATEST_DESC}) AS rn
+  FROM q WHERE bid IS NOT NULL) WHERE rn = 1),
+a AS (SELECT quote_time, product, ask AS best_ask, market AS ask_market FROM (
+  SELECT *, row_number() OVER (PARTITION BY quote_time, product ORDER BY ask ASC, {_LATEST_DESC}) AS rn
+  FROM q WHERE ask IS NOT NULL) WHERE rn = 1),
+k AS (SELECT DISTINCT quote_time, product FROM q)
+SELECT k.quote_time, k.product, best_bid, bid_market, best_ask, ask_market, best_bid > best_ask AS crossed
+FROM k LEFT JOIN b USING (quote_time, product) LEFT JOIN a USING (quote_time, product)
+"""
+
+# Quoted spread statistics per venue and product.
+VENUE_SPREAD_STATS_SQL = f"""
+SELECT market, product, count(*) AS quotes, count({_SPREAD}) AS priced,
+  count(*) FILTER (WHERE bid > ask) AS crossed, avg({_SPREAD}) AS avg_spread_pct,
+  min({_SPREAD}) AS min_spread_pct, max({_SPREAD}) AS max_spread_pct
+FROM ({_quotes_sql()}) q GROUP BY market, product
+"""
+
+
+def _recommend_sql() -> str:
+    from venuespread.operators.selection import BEST_QUOTE_TIGHTEST_SQL
+
+    return f"""
+WITH v AS (
+  SELECT date_trunc('hour', quote_time) AS hour, product, market, count(*) AS seconds_won
+  FROM ({BEST_QUOTE_TIGHTEST_SQL}) w GROUP BY ALL
+),
+h AS (SELECT hour, product, sum(seconds_won) AS seconds FROM v GROUP BY ALL)
+SELECT hour, product, market, seconds_won, CAST(seconds AS BIGINT) AS seconds,
+  CAST(seconds_won AS DOUBLE) / seconds AS share
+FROM (SELECT v.*, h.seconds, row_number() OVER (PARTITION BY v.hour, v.product
+        ORDER BY seconds_won DESC, market ASC) AS rn FROM v JOIN h USING (hour, product))
+WHERE rn = 1
+"""
+
+
+# Per product and hour, the venue most often quoting the tightest spread.
+RECOMMEND_VENUE_SQL = _recommend_sql()
+
+# Cross-venue arbitrage: one venue's bid above another venue's ask in the same second.
+CROSS_VENUE_ARBITRAGE_SQL = f"""
+WITH v AS ({VENUE_QUOTES_SQL})
+SELECT b.quote_time, b.product, b.market AS buy_market, s.market AS sell_market, b.ask, s.bid,
+  (CAST(s.bid AS DOUBLE) / CAST(b.ask AS DOUBLE) - 1) * 100 AS edge_pct
+FROM v b JOIN v s ON b.quote_time = s.quote_time AND b.product = s.product AND b.market <> s.market
+WHERE b.ask IS NOT NULL AND s.bid IS NOT NULL AND s.bid > b.ask
+"""
+
+# A coin's USD mid against its mid implied through BTC, per venue and second.
+TRIANGULAR_PARITY_SQL = f"""
+WITH v AS (SELECT quote_time, market, product, {_MID} AS mid FROM ({VENUE_QUOTES_SQL}) x),
+c AS (SELECT * FROM (VALUES ('ETH'), ('LTC'), ('BCH')) t(coin))
+SELECT u.quote_time, u.market, c.coin, u.mid AS usd_mid, x.mid * b.mid AS implied_mid,
+  (u.mid / (x.mid * b.mid) - 1) * 100 AS deviation_pct
+FROM c
+JOIN v u ON u.product = c.coin || '-USD'
+JOIN v x ON x.product = c.coin || '-BTC' AND x.quote_time = u.quote_time AND x.market = u.market
+JOIN v b ON b.product = 'BTC-USD' AND b.quote_time = u.quote_time AND b.market = u.market
+WHERE u.mid IS NOT NULL AND x.mid IS NOT NULL AND b.mid IS NOT NULL
+"""
+
+# One-minute OHLC bars of the mid price per listing.
+MID_PRICE_BARS_SQL = f"""
+SELECT date_trunc('minute', quote_time) AS minute, market, product,
+  arg_min({_MID}, (quote_time, log_time, topic, "partition", "offset")) AS open,
+  max({_MID}) AS high, min({_MID}) AS low,
+  arg_max({_MID}, (quote_time, log_time, topic, "partition", "offset")) AS close,
+  count(*) AS quotes
+FROM ({_quotes_sql()}) q WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY ALL
+"""
+
+# Each venue's mid against the median of the venues' mids.
+VENUE_PRICE_DEVIATION_SQL = f"""
+WITH v AS (SELECT quote_time, product, market, {_MID} AS mid FROM ({VENUE_QUOTES_SQL}) x WHERE {_MID} IS NOT NULL),
+m AS (SELECT quote_time, product, median(mid) AS median_mid, count(*) AS n FROM v GROUP BY ALL)
+SELECT v.quote_time, v.product, v.market, v.mid, m.median_mid, (v.mid / m.median_mid - 1) * 100 AS deviation_pct
+FROM v JOIN m USING (quote_time, product) WHERE m.n >= 2
+"""
+
+# Seconds won per product and venue, and the share of the product's seconds.
+def _win_share_sql() -> str:
+    from venuespread.operators.selection import STORED_WINNERS_SQL
+
+    return f"""
+SELECT product, market, count(*) AS seconds_won,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY product) AS share
+FROM ({STORED_WINNERS_SQL}) w GROUP BY product, market
+"""
+
+
+VENUE_WIN_SHARE_SQL = _win_share_sql()

@@ -125,3 +125,51 @@ def rolling_spread_series(stored: DataFrame) -> DataFrame:
     return windows.where(F.col("quote_time") > F.col("w.start")).select(
         F.col("w.end").alias("window_end"), "product", "quote_time", "market",
         C.spread_pct("bid", "ask").alias("spread_pct"))
+
+
+# Reference SQL (DuckDB dialect) for the tests, with the default product and moment.
+_SPREAD_SQL = "CASE WHEN ask <> 0 THEN (CAST(bid AS DOUBLE) / CAST(ask AS DOUBLE) - 1) * 100 END"
+_LOOKBACK_SQL = ("product = 'BTC-USD' AND quote_time > TIMESTAMPTZ '2025-02-17 09:00:10+00' "
+                 "AND quote_time < TIMESTAMPTZ '2025-02-17 09:01:00+00'")
+
+# The lookback's stored rows.
+RECENT_QUOTES_SQL = f"SELECT * FROM batch_winners WHERE {_LOOKBACK_SQL}"
+
+# The lookback's stored rows as chart points.
+SPREAD_SERIES_SQL = f"""
+SELECT seq, quote_time, market, {_SPREAD_SQL} AS spread_pct FROM batch_winners WHERE {_LOOKBACK_SQL}
+"""
+
+
+def _winners_sql() -> str:
+    from venuespread.operators.selection import STORED_WINNERS_SQL
+
+    return STORED_WINNERS_SQL
+
+
+# The best venue of each second of the lookback.
+SPREAD_REPORT_SQL = f"""
+SELECT quote_time, market, {_SPREAD_SQL} AS spread_pct FROM ({_winners_sql()}) w WHERE {_LOOKBACK_SQL}
+"""
+
+# The spread series of every dashboard request.
+SERVE_VIEW_REQUESTS_SQL = f"""
+WITH w AS ({_winners_sql()}),
+r AS (
+  SELECT request_id, product, date_trunc('second', requested_at) AS hi FROM view_requests
+  WHERE product IS NOT NULL AND product <> ''
+)
+SELECT r.request_id, w.quote_time, w.market, {_SPREAD_SQL} AS spread_pct
+FROM r JOIN w ON w.product = r.product AND w.quote_time > r.hi - INTERVAL 50 SECOND AND w.quote_time < r.hi
+"""
+
+# Every product's 50-second view at each 10-second window end.
+ROLLING_SPREAD_SERIES_SQL = f"""
+SELECT to_timestamp((floor(epoch(quote_time) / 10) + k) * 10) AS window_end, product, quote_time, market,
+  {_SPREAD_SQL} AS spread_pct
+FROM ({_winners_sql()}) w, range(1, 6) t(k)
+WHERE (floor(epoch(quote_time) / 10) + k) * 10 - 50 < epoch(quote_time)
+"""
+
+# All stored BTC-USD rows (no time bounds).
+SCAN_BEST_QUOTES_SQL = "SELECT * FROM batch_winners WHERE product = 'BTC-USD'"

@@ -62,3 +62,11 @@ def sample_quotes(quotes: DataFrame, fraction: float = 0.01, seed: int = 42,
                   identity=("topic", "partition", "offset")) -> DataFrame:
     """Each quote kept independently with probability ``fraction``, reproducibly."""
     return quotes.where(sample_fraction_key(seed, *identity) < F.lit(fraction))
+
+
+# Reference SQL (DuckDB dialect): exact requests and distinct sessions per minute and product.
+REQUEST_LOAD_SQL = """
+SELECT date_trunc('minute', requested_at) AS minute, product, count(*) AS requests,
+  count(DISTINCT client_id) AS clients
+FROM view_requests GROUP BY ALL
+"""

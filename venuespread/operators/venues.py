@@ -296,3 +296,17 @@ def encode_quotes(quotes: DataFrame) -> DataFrame:
         F.col("product"), C.wire_time("quote_time").alias("time"), F.col("market"),
     ), {"ignoreNullFields": "false"})
     return quotes.select("seq", "element", "topic", "key", value.alias("value"))
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+# Messages of subscribed (market, symbol) pairs.
+FILTER_LISTINGS_SQL = """
+SELECT m.seq, m.market, m.symbol, l.product
+FROM (SELECT DISTINCT seq, market, symbol FROM feed_messages) m
+JOIN (SELECT DISTINCT market, symbol, product FROM listings) l USING (market, symbol)
+"""
+
+# Messages of the ticker channel.
+FILTER_CHANNEL_SQL = """
+SELECT DISTINCT seq, market, session_id, symbol, received_at FROM feed_messages WHERE channel = 'ticker'
+"""

@@ -47,3 +47,13 @@ def preview_batch(stored: DataFrame, batch_id: int | None = None, n: int = 20) -
         chosen = stored.where(F.col("batch_id") == F.lit(batch_id))
     order = ["seq"] + [c for c in BEST_QUOTE_COLUMNS if c != "seq"]
     return chosen.select(*BEST_QUOTE_COLUMNS).orderBy(*order).limit(n)
+
+
+# Reference SQL (DuckDB dialect): the first 20 rows of the smallest batch.
+PREVIEW_BATCH_SQL = """
+SELECT * FROM batch_winners WHERE batch_id = (SELECT min(batch_id) FROM batch_winners)
+ORDER BY seq NULLS FIRST, id NULLS FIRST, market NULLS FIRST, product NULLS FIRST, quote_time NULLS FIRST,
+  bid NULLS FIRST, ask NULLS FIRST, bid_levels NULLS FIRST, ask_levels NULLS FIRST, batch_id NULLS FIRST,
+  quote_date NULLS FIRST
+LIMIT 20
+"""
