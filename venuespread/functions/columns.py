@@ -60,6 +60,16 @@ def json_type(value, path: str | None = None) -> Column:
     return F.schema_of_variant(v)
 
 
+def json_head(text) -> Column:
+    """First non-blank character of a JSON text: { for an object, [ for an array."""
+    return F.regexp_extract(col(text), r"^[ \t\r\n]*(.)", 1)
+
+
+def json_is_object(value) -> Column:
+    """A parsed value is a JSON object."""
+    return json_type(value).startswith("OBJECT")
+
+
 def json_has(value, path: str) -> Column:
     """True when the key at path is present, whatever its value, JSON null included."""
     return F.try_variant_get(col(value), path, "variant").isNotNull()
@@ -137,3 +147,17 @@ def epoch_seconds(ts) -> Column:
 def level_price_or_null(price, levels) -> Column:
     """A stored price whose level count is 0 is a fill, not a price: read it as null."""
     return F.when(F.coalesce(col(levels), F.lit(1)) != 0, col(price))
+
+
+def fence(df):
+    """Keep later filters above this point of the plan.
+
+    The optimizer pushes a filter on derived columns down through projections by
+    inlining their expressions; for columns read from a parsed payload that
+    would parse the payload again for every reference in the condition.  Rows
+    passed through a one-element ``inline`` come out of a generator, which
+    filters on its output cannot cross, so the payload is parsed once per row.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

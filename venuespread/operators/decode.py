@@ -45,10 +45,11 @@ def decode_messages(log: DataFrame) -> DataFrame:
     parsed = text.select(
         "*",
         C.parse_json(F.when(F.is_valid_utf8("_text"), F.col("_text"))).alias("_v"),
+        C.json_head("_text").alias("_head"),
     ).drop("_text")
     fields = parsed.select(
         *MESSAGE_KEY, "log_time", "_null", "_empty",
-        F.coalesce(C.json_type("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        (F.col("_v").isNotNull() & F.coalesce(F.col("_head") == "{", F.lit(False))).alias("_object"),
         C.json_string("_v", "$.market").alias("market"),
         C.json_string("_v", "$.product").alias("product"),
         C.json_string("_v", "$.time").alias("_time"),
@@ -73,10 +74,10 @@ def decode_messages(log: DataFrame) -> DataFrame:
         "bid_levels", "ask_levels",
     )
     ok = F.col("reason").isNull()
-    return staged.select(
+    return C.fence(staged.select(
         *MESSAGE_KEY, "log_time", "reason", ok.alias("ok"),
         *[F.when(ok, F.col(c)).alias(c) for c in QUOTE_FIELDS],
-    )
+    ))
 
 
 def decode_quote(log: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def venue_time(market, v):
     bitstamp = F.timestamp_micros(C.json_text(v, "$.microtimestamp").try_cast("bigint"))
     cex = F.timestamp_seconds(C.json_text(v, "$.timestamp").try_cast("double"))
     coinbase = C.json_text(v, "$.time").try_cast("timestamp")
-    okcoin = F.timestamp_millis(C.json_text(F.get(C.json_array(v), 0), "$.data.timestamp").try_cast("bigint"))
+    okcoin = F.timestamp_millis(C.json_text(v, "$[0].data.timestamp").try_cast("bigint"))
     return (F.when(m == "Bitstamp", bitstamp).when(m == "Cex", cex)
             .when(m == "Coinbase", coinbase).when(m == "okcoin", okcoin))
 

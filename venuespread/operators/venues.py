@@ -115,14 +115,13 @@ def depth_quotes(v, channel) -> object:
 
 def frame_is_parsed(v, channel) -> object:
     """A depth frame is parsed when it is a JSON array whose first element is an object on the channel."""
-    first = F.get(C.json_array(v), 0)
-    return F.coalesce(C.json_type(first).startswith("OBJECT")
-                      & (C.json_text(first, "$.channel") == C.col(channel)), F.lit(False))
+    first = F.try_variant_get(C.col(v), "$[0]", "variant")
+    return F.coalesce(C.json_text(first, "$.channel") == C.col(channel), F.lit(False))
 
 
 def frame_has_book(v) -> object:
     """The first element's data holds bids and asks lists."""
-    first = F.get(C.json_array(v), 0)
+    first = F.try_variant_get(C.col(v), "$[0]", "variant")
     return F.coalesce(C.json_levels(first, "$.data.bids").isNotNull()
                       & C.json_levels(first, "$.data.asks").isNotNull(), F.lit(False))
 

@@ -33,16 +33,24 @@ def distinct_messages(feeds: DataFrame) -> DataFrame:
 
 
 def with_parsed_payload(feeds: DataFrame, name: str = "_v") -> DataFrame:
-    """Add the payload parsed as JSON (null when blank or not valid JSON)."""
-    return feeds.withColumn(name, C.parse_json(F.col("payload")))
+    """Add the payload parsed as JSON (null when blank or not valid JSON) and its first character.
 
+    The result is fenced (see :func:`venuespread.functions.columns.fence`), so
+    later filters on payload fields do not parse the payload again.
+    """
+    parsed = feeds.withColumn(name, C.parse_json(F.col("payload"))).withColumn(
+        "_head", C.json_head("payload"))
+    return C.fence(parsed)
 
-def is_object(v) -> object:
-    return F.coalesce(C.json_type(v).startswith("OBJECT"), F.lit(False))
 
+def is_object(v, head: str = "_head") -> object:
+    """The parsed payload is a JSON object (valid JSON whose text opens with a brace)."""
+    return F.coalesce(C.col(v).isNotNull() & (F.col(head) == "{"), F.lit(False))
 
-def is_array(v) -> object:
-    return F.coalesce(C.json_type(v).startswith("ARRAY"), F.lit(False))
+
+def is_array(v, head: str = "_head") -> object:
+    """The parsed payload is a JSON array."""
+    return F.coalesce(C.col(v).isNotNull() & (F.col(head) == "["), F.lit(False))
 
 
 def is_blank(payload="payload"):
@@ -97,7 +105,7 @@ def scan_ticker_feed(feeds: DataFrame) -> DataFrame:
 def depth_elements(v) -> object:
     """A depth frame's elements when it is a non-empty JSON array of objects; else null."""
     arr = C.json_array(v)
-    all_objects = F.forall(arr, lambda e: F.coalesce(C.json_type(e).startswith("OBJECT"), F.lit(False)))
+    all_objects = F.forall(arr, lambda e: F.coalesce(C.json_is_object(e), F.lit(False)))
     return F.when(all_objects & (F.array_size(arr) > 0), arr)
 
 

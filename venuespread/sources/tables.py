@@ -17,7 +17,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one table; a fixed schema skips inference and pins types."""
     schema = TABLES.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return spread_small_input(reader.parquet(table_path(data_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task, which
+    would then parse every payload alone.  Below the default parallelism the
+    rows are dealt round-robin to all cores; a large table already scans in
+    many splits and is returned untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
