@@ -55,10 +55,9 @@ def time_key_null(market_col, v) -> object:
 
 def require_time_key(feeds: DataFrame) -> DataFrame:
     """Book and ticker messages whose payload carries the venue's time key, a null value passing."""
-    msgs = S.distinct_messages(feeds.where(F.col("market").isin(*S.TIME_KEYS)))
-    parsed = S.with_parsed_payload(msgs)
-    kept = parsed.where(time_key_present("market", "_v"))
-    return kept.select("seq", "market", time_key_null("market", "_v").alias("time_null"))
+    msgs = feeds.where(F.col("market").isin(*S.TIME_KEYS))
+    kept = S.with_parsed_payload(msgs).where(time_key_present("market", "_v"))
+    return S.distinct_messages(kept.select("seq", "market", time_key_null("market", "_v").alias("time_null")))
 
 
 def side_quote(bids, asks) -> object:
@@ -68,33 +67,36 @@ def side_quote(bids, asks) -> object:
 
 def normalize_order_book(feeds: DataFrame) -> DataFrame:
     """Bitstamp and Cex snapshots that carry their time key, one quote each; any symbol."""
-    books = S.distinct_messages(feeds.where(F.col("market").isin(*S.BOOK_MARKETS)
-                                            & (F.col("channel") == S.BOOK_CHANNEL)))
+    books = feeds.where(F.col("market").isin(*S.BOOK_MARKETS) & (F.col("channel") == S.BOOK_CHANNEL))
     parsed = S.with_parsed_payload(books).where(time_key_present("market", "_v"))
     levels = parsed.select("seq", "market", "symbol", "received_at",
                            C.json_levels("_v", "$.bids").alias("_b"), C.json_levels("_v", "$.asks").alias("_a"))
     bid, ask, nb, na = side_quote("_b", "_a")
-    return levels.select(
+    return S.distinct_messages(levels.select(
         "seq", "market", C.normalize_symbol("symbol").alias("product"),
         C.cut_to_second("received_at").alias("quote_time"),
-        bid.alias("bid"), ask.alias("ask"), nb.alias("bid_levels"), na.alias("ask_levels"))
+        bid.alias("bid"), ask.alias("ask"), nb.alias("bid_levels"), na.alias("ask_levels")))
+
+
+def ticker_has_prices(v) -> object:
+    """A ticker object with its time key and both best prices present (values may be null)."""
+    return S.is_object(v) & C.json_has(v, "$.time") & C.json_has(v, "$.best_bid") & C.json_has(v, "$.best_ask")
 
 
 def ticker_is_quote(v) -> object:
-    return (S.is_object(v) & C.json_has(v, "$.time") & C.json_has(v, "$.product_id")
-            & C.json_has(v, "$.best_bid") & C.json_has(v, "$.best_ask"))
+    """A ticker that names its product as well; the product then comes from the message."""
+    return ticker_has_prices(v) & C.json_has(v, "$.product_id")
 
 
 def normalize_ticker(feeds: DataFrame) -> DataFrame:
     """Coinbase ticker messages with time, product_id and both best prices, one level each side."""
-    msgs = S.distinct_messages(feeds.where((F.col("market") == S.TICKER_MARKET)
-                                           & (F.col("channel") == S.TICKER_CHANNEL)))
+    msgs = feeds.where((F.col("market") == S.TICKER_MARKET) & (F.col("channel") == S.TICKER_CHANNEL))
     parsed = S.with_parsed_payload(msgs).where(ticker_is_quote("_v"))
-    return parsed.select(
+    return S.distinct_messages(parsed.select(
         "seq", C.json_text("_v", "$.product_id").alias("product"),
         C.cut_to_second("received_at").alias("quote_time"),
         C.json_price("_v", "$.best_bid").alias("bid"), C.json_price("_v", "$.best_ask").alias("ask"),
-        F.lit(1).alias("bid_levels"), F.lit(1).alias("ask_levels"))
+        F.lit(1).alias("bid_levels"), F.lit(1).alias("ask_levels")))
 
 
 def depth_quotes(v, channel) -> object:
@@ -128,14 +130,13 @@ def frame_has_book(v) -> object:
 
 def normalize_depth(feeds: DataFrame) -> DataFrame:
     """okcoin depth frames: one quote per usable element, from that frame alone; snapshots included."""
-    frames = S.distinct_messages(feeds.where((F.col("market") == S.DEPTH_MARKET)
-                                             & (F.col("channel") == S.DEPTH_CHANNEL)))
+    frames = feeds.where((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL))
     parsed = S.with_parsed_payload(frames)
     rows = parsed.select("seq", "received_at",
                          F.explode(depth_quotes("_v", F.lit(S.DEPTH_CHANNEL))).alias("q"))
-    return rows.select("seq", "q.element", F.lit("BTC-USD").alias("product"),
+    return S.distinct_messages(rows.select("seq", "q.element", F.lit("BTC-USD").alias("product"),
                        C.cut_to_second("received_at").alias("quote_time"),
-                       "q.bid", "q.ask", "q.bid_levels", "q.ask_levels")
+                       "q.bid", "q.ask", "q.bid_levels", "q.ask_levels"), ["seq", "element"])
 
 
 def fill_empty_side(quotes: DataFrame, empty_side: str = "zero") -> DataFrame:
@@ -164,12 +165,11 @@ def session_snapshots(frames: DataFrame) -> DataFrame:
 
 def depth_frames(feeds: DataFrame) -> DataFrame:
     """okcoin depth frames, once each, with parse flags and the snapshot marked."""
-    frames = S.distinct_messages(feeds.where((F.col("market") == S.DEPTH_MARKET)
-                                             & (F.col("channel") == S.DEPTH_CHANNEL)))
-    flags = S.with_parsed_payload(frames).select(
+    frames = feeds.where((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL))
+    flags = S.distinct_messages(S.with_parsed_payload(frames).select(
         "seq", "session_id", "received_at",
         frame_is_parsed("_v", F.lit(S.DEPTH_CHANNEL)).alias("parsed"),
-        frame_has_book("_v").alias("has_book"))
+        frame_has_book("_v").alias("has_book")))
     snaps = session_snapshots(flags)
     return flags.join(snaps, "session_id", "left").withColumn(
         "snapshot", F.coalesce(F.col("seq") == F.col("snapshot_seq"), F.lit(False)))
@@ -205,10 +205,10 @@ def stage_messages(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "seq", "session_id", "market", "channel", "feed", F.col("_product").alias("product"),
         "topic", "key", "received_at",
-        S.is_blank("payload").alias("_blank"),
+        "_blank",
         (S.is_object("_v") | S.is_array("_v")).alias("_json"),
         F.when(feed.isin("book", "ticker"), time_key_present("market", "_v")).alias("_time_key"),
-        F.when(feed == "ticker", ticker_is_quote("_v")).alias("_ticker_ok"),
+        F.when(feed == "ticker", ticker_has_prices("_v")).alias("_ticker_ok"),
         F.coalesce(F.when(feed == "depth", frame_is_parsed("_v", F.col("channel"))), F.lit(False)).alias("parsed"),
         quotes.alias("quotes"),
     )
@@ -236,15 +236,17 @@ def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: Data
     caller that ingests a time slice passes the whole depth feed of its sessions.
     Only depth messages take part in the snapshot join; the other feeds bypass it.
     """
-    msgs = S.distinct_messages(feeds).join(listing_routes(listings), ["market", "symbol", "channel"], "left")
-    staged = stage_messages(S.with_parsed_payload(msgs))
+    msgs = feeds.join(listing_routes(listings), ["market", "symbol", "channel"], "left")
+    # Copies of a message stage identically, so de-duplicate the small staged rows, not payloads.
+    staged = S.distinct_messages(stage_messages(S.with_parsed_payload(msgs)))
     depth = staged.where(F.col("feed") == "depth")
     if snapshot_frames is None:
         snaps = session_snapshots(depth)
     else:
-        source = S.with_parsed_payload(S.distinct_messages(
+        # A minimum is unchanged by copies, so the snapshot source needs no de-duplication.
+        source = S.with_parsed_payload(
             snapshot_frames.where((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL))
-            .join(depth.select("session_id").distinct(), "session_id", "left_semi")))
+            .join(depth.select("session_id").distinct(), "session_id", "left_semi"))
         snaps = session_snapshots(source.select(
             "session_id", "seq", frame_is_parsed("_v", F.lit(S.DEPTH_CHANNEL)).alias("parsed")))
     depth = depth.join(snaps, "session_id", "left").withColumn(

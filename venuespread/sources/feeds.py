@@ -27,19 +27,19 @@ TIME_KEYS = {"Bitstamp": "timestamp", "Cex": "timestamp", "Coinbase": "time"}
 LEVEL_TYPE = "array<struct<price:decimal(18,8),size:decimal(18,8)>>"
 
 
-def distinct_messages(feeds: DataFrame) -> DataFrame:
-    """One row per seq; copies of a landed message are identical."""
-    return feeds.dropDuplicates(["seq"])
+def distinct_messages(feeds: DataFrame, key=("seq",)) -> DataFrame:
+    """One row per seq (or per key); copies of a landed message are identical."""
+    return feeds.dropDuplicates(list(key))
 
 
 def with_parsed_payload(feeds: DataFrame, name: str = "_v") -> DataFrame:
-    """Add the payload parsed as JSON (null when blank or not valid JSON) and its first character.
+    """Replace the payload by its parse (null when blank or not valid JSON), first character and blank flag.
 
     The result is fenced (see :func:`venuespread.functions.columns.fence`), so
     later filters on payload fields do not parse the payload again.
     """
     parsed = feeds.withColumn(name, C.parse_json(F.col("payload"))).withColumn(
-        "_head", C.json_head("payload"))
+        "_head", C.json_head("payload")).withColumn("_blank", is_blank("payload")).drop("payload")
     return C.fence(parsed)
 
 
