@@ -70,7 +70,7 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str, run_dir: str | None
                                             listings, out, checkpoint, available_now=True))
     cols = ["seq", "element", "market", "product", "quote_time", "bid", "ask", "bid_levels", "ask_levels",
             "topic", "key"]
-    return spark.read.parquet(out).select(*cols).dropDuplicates(["seq", "element"])
+    return spark.read.parquet(out).select(*cols)
 
 
 def stream_depth_feed_health(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -58,7 +58,8 @@ def skip_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
             seen = True
             continue
         if rows["reason"].iloc[0] is None or pd.isna(rows["reason"].iloc[0]):
-            keep.append(rows[rows["element"].notna()])
+            # Copies of a frame in the same batch share the seq: keep each element once.
+            keep.append(rows[rows["element"].notna()].drop_duplicates(["seq", "element"]))
     state.update((seen, int(last_seq)))
     out = pd.concat(keep, ignore_index=True) if keep else frames.iloc[0:0]
     cols = [c.split(" ")[0] for c in DEPTH_ROW.split(", ")]
