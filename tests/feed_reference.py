@@ -170,3 +170,34 @@ def require_time_key(data_dir: str) -> list[tuple]:
             if isinstance(p, dict) and key in p:
                 rows.append((m["seq"], m["market"], p[key] is None))
     return rows
+
+
+def rebuild_books(data_dir: str) -> list[tuple]:
+    """Replay each depth session frame by frame with a dict per side."""
+    msgs = [m for m in messages(data_dir) if m["market"] == "okcoin" and m["channel"] == DEPTH_CHANNEL]
+    books, rows = {}, []
+    for m in msgs:
+        p = parse(m["payload"])
+        sid = m["session_id"]
+        parsed = depth_first_on_channel(p, DEPTH_CHANNEL)
+        if sid not in books:
+            if not parsed:
+                continue
+            books[sid] = {"bid": {}, "ask": {}}
+        elif not (parsed and has_book(p[0])):
+            continue
+        for e in p:
+            if isinstance(e, dict) and e.get("channel") == DEPTH_CHANNEL and has_book(e):
+                for side_name, key in (("bid", "bids"), ("ask", "asks")):
+                    for lvl in e["data"][key]:
+                        px = price(lvl[0]) if isinstance(lvl, list) and lvl else None
+                        if px is None:
+                            continue
+                        size = price(lvl[1]) if len(lvl) > 1 else None
+                        if size is None or size == 0:
+                            books[sid][side_name].pop(px, None)
+                        else:
+                            books[sid][side_name][px] = size
+        bids, asks = books[sid]["bid"], books[sid]["ask"]
+        rows.append((sid, m["seq"], max(bids) if bids else None, min(asks) if asks else None, len(bids), len(asks)))
+    return rows

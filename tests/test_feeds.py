@@ -68,3 +68,9 @@ def test_publish_round_trip(spark, data_dir):
     expected = quotes.select(*cols)
     assert_same(spark_rows(back.select(*cols).distinct(), cols), spark_rows(expected.distinct(), cols), cols,
                 "round trip")
+
+
+def test_rebuild_depth_book(spark, data_dir):
+    cols = ["session_id", "seq", "best_bid", "best_ask", "bid_levels", "ask_levels"]
+    got = spark_rows(feed_jobs.rebuild_depth_book(spark, data_dir), cols)
+    assert_same(got, _expected(ref.rebuild_books(data_dir), cols), cols, "depth book")

@@ -117,3 +117,18 @@ def compact_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_win_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and venue, the seconds it held the stored best quote and its share."""
     return M.venue_win_share(CP.compact_best_quotes(_stored(spark, data_dir)))
+
+
+def forecast_best_venue(spark: SparkSession, data_dir: str, train_fraction: float = 0.7) -> DataFrame:
+    """Held-out forecasts of which venue holds the tightest quote in the next second."""
+    from venuespread.operators.models import forecast_best_venue as forecast
+
+    winners = SEL.best_quote(_quotes(spark, data_dir, distinct=False), "tightest")
+    return forecast(winners, train_fraction)
+
+
+def spread_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote scored against its venue's recent spread and price behaviour."""
+    from venuespread.operators.models import spread_anomaly_scores as scores
+
+    return scores(_quotes(spark, data_dir))

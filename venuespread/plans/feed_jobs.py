@@ -149,3 +149,10 @@ def feeds_to_spread_series(spark: SparkSession, data_dir: str, product: str = R.
     order = SEL.spread_order("widest") + ["seq", "element"]
     winners = SEL.choose(quotes, ["quote_time"], order, ["market", "bid", "ask"])
     return winners.select("quote_time", "market", C.spread_pct("bid", "ask").alias("spread_pct"))
+
+
+def rebuild_depth_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each okcoin session's full book replayed; true best bid and ask after every frame."""
+    from venuespread.operators.depth_book import rebuild_depth_book as rebuild
+
+    return rebuild(_feeds(spark, data_dir))
