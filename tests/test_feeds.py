@@ -74,3 +74,17 @@ def test_rebuild_depth_book(spark, data_dir):
     cols = ["session_id", "seq", "best_bid", "best_ask", "bid_levels", "ask_levels"]
     got = spark_rows(feed_jobs.rebuild_depth_book(spark, data_dir), cols)
     assert_same(got, _expected(ref.rebuild_books(data_dir), cols), cols, "depth book")
+
+
+def test_every_message_is_ingested_or_quarantined(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from venuespread.sources.tables import read_table
+
+    quoted = {r.seq for r in feed_jobs.ingest_venue_feeds(spark, data_dir).select("seq").distinct().collect()}
+    rejected = feed_jobs.feed_rejects(spark, data_dir)
+    assert rejected.groupBy("seq").count().where(F.col("count") > 1).count() == 0
+    rejected_seqs = {r.seq for r in rejected.select("seq").collect()}
+    landed = {r.seq for r in read_table(spark, data_dir, "feed_messages").select("seq").distinct().collect()}
+    assert not (quoted & rejected_seqs)
+    assert quoted | rejected_seqs == landed

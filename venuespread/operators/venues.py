@@ -225,6 +225,19 @@ def reject_reason(snapshot) -> object:
             .when(F.coalesce(F.array_size("quotes"), F.lit(0)) == 0, F.lit("no_quote")))
 
 
+def depth_snapshots(landed: DataFrame) -> DataFrame:
+    """Per depth session, its snapshot seq, parsing only the depth frames of ``landed``.
+
+    The market and channel filter reaches the Parquet scan, so only okcoin
+    depth payloads are parsed; a minimum is unchanged by copies, so no
+    de-duplication is needed.
+    """
+    depth = landed.where((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL))
+    flags = S.with_parsed_payload(depth).select(
+        "session_id", "seq", frame_is_parsed("_v", F.lit(S.DEPTH_CHANNEL)).alias("parsed"))
+    return session_snapshots(flags)
+
+
 def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: DataFrame | None = None) -> DataFrame:
     """Every landed message with its quotes (an array) or the reason it yields none.
 
@@ -233,26 +246,26 @@ def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: Data
     (ticker without best_bid or best_ask), snapshot (a depth session's first
     parsed frame), no_quote (no element with a book).  ``snapshot_frames`` is the
     landed data to find depth snapshots in; by default ``feeds`` itself, but a
-    caller that ingests a time slice passes the whole depth feed of its sessions.
-    Only depth messages take part in the snapshot join; the other feeds bypass it.
+    caller that ingests a time slice passes the whole feed, of which only the
+    depth frames of the slice's sessions (up to the slice's last seq) are read.
+
+    Payloads are parsed once; the snapshot table (one row per depth session)
+    comes from a second, selective read of the depth frames and is joined on
+    session_id, which AQE turns into a broadcast join when it is small.
     """
     msgs = feeds.join(listing_routes(listings), ["market", "symbol", "channel"], "left")
     # Copies of a message stage identically, so de-duplicate the small staged rows, not payloads.
     staged = S.distinct_messages(stage_messages(S.with_parsed_payload(msgs)))
-    depth = staged.where(F.col("feed") == "depth")
     if snapshot_frames is None:
-        snaps = session_snapshots(depth)
+        snaps = depth_snapshots(feeds)
     else:
-        # A minimum is unchanged by copies, so the snapshot source needs no de-duplication.
-        source = S.with_parsed_payload(
-            snapshot_frames.where((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL))
-            .join(depth.select("session_id").distinct(), "session_id", "left_semi"))
-        snaps = session_snapshots(source.select(
-            "session_id", "seq", frame_is_parsed("_v", F.lit(S.DEPTH_CHANNEL)).alias("parsed")))
-    depth = depth.join(snaps, "session_id", "left").withColumn(
-        "_snapshot", F.coalesce(F.col("seq") == F.col("snapshot_seq"), F.lit(False))).drop("snapshot_seq")
-    other = staged.where(F.col("feed").isNull() | (F.col("feed") != "depth")).withColumn("_snapshot", F.lit(False))
-    merged = other.unionByName(depth)
+        depth = feeds.where((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL))
+        sessions = depth.groupBy("session_id").agg(F.max("seq").alias("_last"))
+        last = sessions.agg(F.max("_last")).first()[0]
+        source = snapshot_frames if last is None else snapshot_frames.where(F.col("seq") <= F.lit(last))
+        snaps = depth_snapshots(source.join(sessions.select("session_id"), "session_id", "left_semi"))
+    merged = staged.join(snaps, "session_id", "left").withColumn(
+        "_snapshot", F.coalesce((F.col("feed") == "depth") & (F.col("seq") == F.col("snapshot_seq")), F.lit(False)))
     return merged.select("seq", "session_id", "market", "channel", "product", "topic", "key",
                          "received_at", reject_reason("_snapshot").alias("reason"), "quotes")
 

@@ -16,7 +16,7 @@ from venuespread.sources.tables import read_table
 
 def _quotes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     ensure_utc(spark)
-    return D.quotes(read_table(spark, data_dir, "quote_log"), distinct=distinct)
+    return D.quotes(read_table(spark, data_dir, "quote_log", spread=True), distinct=distinct)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def approx_active_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_quotes_per_venue(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible random sample of decoded quotes from every venue."""
     ensure_utc(spark)
-    decoded = D.decode_messages(read_table(spark, data_dir, "quote_log"))
+    decoded = D.decode_messages(read_table(spark, data_dir, "quote_log", spread=True))
     sampled = SK.sample_quotes(decoded.where("ok"), fraction, seed)
     return D.distinct_messages(sampled).select("topic", "partition", "offset", "market", "product",
                                                "quote_time", "bid", "ask")

@@ -20,7 +20,7 @@ from venuespread.sources.tables import read_table
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, data_dir, "feed_messages")
+    return read_table(spark, data_dir, "feed_messages", spread=True)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

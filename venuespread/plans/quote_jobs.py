@@ -16,7 +16,7 @@ from venuespread.sources.tables import read_table
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, data_dir, "quote_log")
+    return read_table(spark, data_dir, "quote_log", spread=True)
 
 
 def decode_quote(spark: SparkSession, data_dir: str) -> DataFrame:

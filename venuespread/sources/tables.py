@@ -13,11 +13,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table; a fixed schema skips inference and pins types."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of one table; a fixed schema skips inference and pins types.
+
+    ``spread`` is for tables whose rows are parsed (payloads, wire quotes); see
+    :func:`spread_small_input`.
+    """
     schema = TABLES.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return spread_small_input(reader.parquet(table_path(data_dir, name)))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if spread else df
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
