@@ -55,5 +55,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | N
 
 
 def stream_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream one landed table file of a data folder, as a replay of its rows."""
-    return stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
+    """Stream one landed table file of a data folder, as a replay of its rows.
+
+    A single file arrives as one micro-batch split, so its rows are dealt to all
+    cores before any payload is parsed.
+    """
+    stream = stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
+    return stream.repartition(spark.sparkContext.defaultParallelism)

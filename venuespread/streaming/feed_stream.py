@@ -48,7 +48,10 @@ def distinct_feed(feed_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame
 def skip_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per depth session: drop the first parsed frame and repeated frames, keep later quotes."""
     seen, last_seq = (state.get if state.exists else (False, -1))
-    frames = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "element"], na_position="first")
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    frames = pd.concat(parts, ignore_index=True).sort_values(["seq", "element"], na_position="first")
     keep = []
     for seq, rows in frames.groupby("seq", sort=True):
         if seq <= last_seq:
@@ -67,15 +70,21 @@ def skip_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def ingest_stream(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
-    """Listed messages as routed quotes, with okcoin snapshots skipped once per session."""
-    staged = _staged_messages(feed_stream, listings)
-    others = staged.where(F.col("feed") != "depth").where(F.col("reason").isNull())
-    other_quotes = distinct_feed(others).select(
+    """Listed messages as routed quotes, with okcoin snapshots skipped once per session.
+
+    The stream is split on its raw columns before parsing, so each payload is
+    parsed once: depth frames go through the per-session state, all other
+    messages through a watermarked de-duplication.
+    """
+    is_depth = (F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL)
+    others = _staged_messages(distinct_feed(feed_stream.where(~is_depth)), listings).where(
+        F.col("reason").isNull())
+    other_quotes = others.select(
         "seq", "market", "product", "topic", "key", C.cut_to_second("received_at").alias("quote_time"),
         F.explode("quotes").alias("q")).select(
         "seq", F.col("q.element").alias("element"), "market", "product", "quote_time",
         "q.bid", "q.ask", "q.bid_levels", "q.ask_levels", "topic", "key")
-    depth = staged.where(F.col("feed") == "depth").select(
+    depth = _staged_messages(feed_stream.where(is_depth), listings).where(F.col("feed") == "depth").select(
         "session_id", "seq", "parsed", "reason", "market", "product", "topic", "key",
         C.cut_to_second("received_at").alias("quote_time"),
         F.posexplode_outer("quotes").alias("_pos", "q")).select(
@@ -89,10 +98,8 @@ def ingest_stream(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
 def _staged_messages(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
     """Per message: listing, parse flags, quote array and reason (snapshot handling left to state)."""
     msgs = feed_stream.join(V.listing_routes(listings), ["market", "symbol", "channel"], "left")
-    parsed = S.with_parsed_payload(msgs)
-    staged = V.stage_messages(parsed)
-    reason = V.reject_reason(snapshot=F.lit(False))
-    return staged.withColumn("reason", reason)
+    staged = V.stage_messages(S.with_parsed_payload(msgs))
+    return staged.withColumn("reason", V.reject_reason(snapshot=F.lit(False)))
 
 
 def start_ingest_feeds(feed_stream: DataFrame, listings: DataFrame, out: str, checkpoint: str,
@@ -106,7 +113,10 @@ def track_depth_health(key, batches: Iterator[pd.DataFrame], state: GroupState)
     """Per depth session: count frames, quotes and bad frames in seq order; note the trip."""
     (seen, last_seq, frames, bad, quotes, streak, max_streak, trip_seq) = (
         state.get if state.exists else (False, -1, 0, 0, 0, 0, 0, None))
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True).sort_values("seq")
     for seq, parsed, has_book in zip(rows["seq"], rows["parsed"], rows["has_book"]):
         if seq <= last_seq:
             continue
