@@ -201,3 +201,50 @@ def rebuild_books(data_dir: str) -> list[tuple]:
         bids, asks = books[sid]["bid"], books[sid]["ask"]
         rows.append((sid, m["seq"], max(bids) if bids else None, min(asks) if asks else None, len(bids), len(asks)))
     return rows
+
+
+def book_depth_stats(data_dir: str) -> list[tuple]:
+    groups = {}
+    for m in messages(data_dir):
+        if m["market"] in ("Bitstamp", "Cex") and m["channel"] == "order_book":
+            p = parse(m["payload"])
+            if not isinstance(p, dict) or not isinstance(p.get("bids"), list) or not isinstance(p.get("asks"), list):
+                continue
+            bids, asks = p["bids"], p["asks"]
+            bp = [x for x in (price(lvl[0]) if isinstance(lvl, list) and lvl else None for lvl in bids) if x is not None]
+            ap = [x for x in (price(lvl[0]) if isinstance(lvl, list) and lvl else None for lvl in asks) if x is not None]
+            g = groups.setdefault((m["market"], m["symbol"]), [])
+            g.append((len(bids), len(asks), any(a < b for a, b in zip(bp, bp[1:])),
+                      bool(bp and ap and bp[0] > ap[0])))
+    rows = []
+    for (market, symbol), g in groups.items():
+        rows.append((market, symbol, len(g), sum(x[0] for x in g) / len(g), sum(x[1] for x in g) / len(g),
+                     max(max(x[0], x[1]) for x in g), sum(1 for x in g if x[0] == 0 or x[1] == 0),
+                     sum(1 for x in g if x[2]), sum(1 for x in g if x[3])))
+    return rows
+
+
+def venue_latency(data_dir: str) -> list[tuple]:
+    groups = {}
+    for m in messages(data_dir):
+        p = parse(m["payload"])
+        venue = None
+        try:
+            if m["market"] == "Bitstamp" and isinstance(p, dict) and p.get("microtimestamp") is not None:
+                venue = pd.Timestamp(int(str(p["microtimestamp"])), unit="us", tz="UTC")
+            elif m["market"] == "Cex" and isinstance(p, dict) and p.get("timestamp") is not None:
+                venue = pd.Timestamp(float(str(p["timestamp"])), unit="s", tz="UTC")
+            elif m["market"] == "Coinbase" and isinstance(p, dict) and isinstance(p.get("time"), str):
+                venue = pd.Timestamp(p["time"])
+            elif (m["market"] == "okcoin" and isinstance(p, list) and p and isinstance(p[0], dict)
+                  and isinstance(p[0].get("data"), dict) and p[0]["data"].get("timestamp") is not None):
+                venue = pd.Timestamp(int(str(p[0]["data"]["timestamp"])), unit="ms", tz="UTC")
+        except (ValueError, TypeError):
+            venue = None
+        if venue is None:
+            continue
+        received = pd.Timestamp(m["received_at"]).tz_convert("UTC")
+        lat = (received - venue) / pd.Timedelta(microseconds=1) / 1000.0
+        minute = received.floor("min").tz_localize(None).to_pydatetime()
+        groups.setdefault((m["market"], minute), []).append(lat)
+    return [(k[0], k[1], len(v), sum(v) / len(v), max(v)) for k, v in groups.items()]

@@ -88,3 +88,16 @@ def test_every_message_is_ingested_or_quarantined(spark, data_dir):
     landed = {r.seq for r in read_table(spark, data_dir, "feed_messages").select("seq").distinct().collect()}
     assert not (quoted & rejected_seqs)
     assert quoted | rejected_seqs == landed
+
+
+def test_book_depth_stats(spark, data_dir):
+    cols = ["market", "symbol", "books", "avg_bid_levels", "avg_ask_levels", "max_levels", "empty_sides",
+            "unsorted_bids", "crossed"]
+    got = spark_rows(feed_jobs.book_depth_stats(spark, data_dir), cols)
+    assert_same(got, _expected(ref.book_depth_stats(data_dir), cols), cols, "book depth")
+
+
+def test_venue_latency(spark, data_dir):
+    cols = ["market", "minute", "messages", "avg_latency_ms", "max_latency_ms"]
+    got = spark_rows(feed_jobs.venue_latency(spark, data_dir), cols)
+    assert_same(got, _expected(ref.venue_latency(data_dir), cols), cols, "latency")
