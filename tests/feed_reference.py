@@ -248,3 +248,89 @@ def venue_latency(data_dir: str) -> list[tuple]:
         minute = received.floor("min").tz_localize(None).to_pydatetime()
         groups.setdefault((m["market"], minute), []).append(lat)
     return [(k[0], k[1], len(v), sum(v) / len(v), max(v)) for k, v in groups.items()]
+
+
+def _levels(side):
+    if not isinstance(side, list):
+        return None
+    out = []
+    for lvl in side:
+        if not isinstance(lvl, list):
+            return None
+        out.append((price(lvl[0]) if lvl else None, price(lvl[1]) if len(lvl) > 1 else None))
+    return out
+
+
+def _epoch_seconds(value):
+    if value is None or isinstance(value, bool):
+        return None
+    try:
+        return pd.Timestamp(float(str(value)), unit="s").to_pydatetime()
+    except ValueError:
+        return None
+
+
+def scan_order_books(data_dir: str) -> list[tuple]:
+    rows = []
+    for m in messages(data_dir):
+        if m["market"] in ("Bitstamp", "Cex") and m["channel"] == "order_book":
+            p = parse(m["payload"])
+            ok = isinstance(p, dict)
+            received = pd.Timestamp(m["received_at"]).tz_convert("UTC").tz_localize(None).to_pydatetime()
+            rows.append((m["seq"], m["session_id"], m["market"], m["symbol"], received, ok,
+                         ok and "timestamp" in p, _epoch_seconds(p.get("timestamp")) if ok else None,
+                         _levels(p.get("bids")) if ok else None, _levels(p.get("asks")) if ok else None))
+    return rows
+
+
+def _text(value):
+    if value is None:
+        return None
+    return value if isinstance(value, str) else json.dumps(value)
+
+
+def scan_ticker_feed(data_dir: str) -> list[tuple]:
+    rows = []
+    for m in messages(data_dir):
+        if m["market"] != "Coinbase":
+            continue
+        p = parse(m["payload"])
+        ok = isinstance(p, dict)
+        g = p.get if ok else (lambda k: None)
+        venue_time = None
+        if ok and isinstance(g("time"), str):
+            try:
+                venue_time = pd.Timestamp(g("time")).tz_convert("UTC").tz_localize(None).to_pydatetime()
+            except ValueError:
+                venue_time = None
+        seq_no = g("sequence")
+        received = pd.Timestamp(m["received_at"]).tz_convert("UTC").tz_localize(None).to_pydatetime()
+        rows.append((m["seq"], m["session_id"], m["channel"], m["symbol"], received, ok, _text(g("type")),
+                     _text(g("product_id")), price(g("best_bid")), price(g("best_ask")), ok and "time" in p,
+                     venue_time, int(seq_no) if isinstance(seq_no, int) and not isinstance(seq_no, bool) else None))
+    return rows
+
+
+def scan_depth_feed(data_dir: str) -> list[tuple]:
+    rows = []
+    for m in messages(data_dir):
+        if m["market"] != "okcoin":
+            continue
+        p = parse(m["payload"])
+        received = pd.Timestamp(m["received_at"]).tz_convert("UTC").tz_localize(None).to_pydatetime()
+        base = (m["seq"], m["session_id"], received, m["channel"])
+        if isinstance(p, list) and p and all(isinstance(e, dict) for e in p):
+            for i, e in enumerate(p):
+                data = e.get("data")
+
+                def text_levels(side):
+                    if not isinstance(data, dict) or not isinstance(data.get(side), list):
+                        return None
+                    if not all(isinstance(lvl, list) for lvl in data[side]):
+                        return None
+                    return [[x if isinstance(x, str) else json.dumps(x) for x in lvl] for lvl in data[side]]
+
+                rows.append(base + (i, False, _text(e.get("channel")), text_levels("bids"), text_levels("asks")))
+        else:
+            rows.append(base + (None, True, None, None, None))
+    return rows

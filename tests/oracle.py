@@ -25,6 +25,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, tuple) or (isinstance(value, list)) or type(value).__name__ == "ndarray":
+        return tuple(_norm(v) for v in value)
+    if type(value).__name__ == "Row":
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         return None if math.isnan(value) else value
     if isinstance(value, pd.Timestamp):

@@ -101,3 +101,14 @@ def test_venue_latency(spark, data_dir):
     cols = ["market", "minute", "messages", "avg_latency_ms", "max_latency_ms"]
     got = spark_rows(feed_jobs.venue_latency(spark, data_dir), cols)
     assert_same(got, _expected(ref.venue_latency(data_dir), cols), cols, "latency")
+
+
+@pytest.mark.parametrize("job,reference", [
+    (feed_jobs.scan_order_books, ref.scan_order_books),
+    (feed_jobs.scan_ticker_feed, ref.scan_ticker_feed),
+    (feed_jobs.scan_depth_feed, ref.scan_depth_feed),
+], ids=["order_books", "ticker", "depth"])
+def test_scans(spark, data_dir, job, reference):
+    df = job(spark, data_dir)
+    cols = df.columns
+    assert_same(spark_rows(df, cols), _expected(reference(data_dir), cols), cols, job.__name__)
