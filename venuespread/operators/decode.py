@@ -24,8 +24,14 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "log_time", "ok"] + QUOTE_FIE
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies of a message are identical."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset).
+
+    Copies of a message are identical rows, and so are the rows derived from
+    them, so removing repeated whole rows is the same as keeping one row per
+    key; it plans as a hash aggregate with map-side reduction rather than the
+    sort-based aggregate that keeping the first row per key needs.
+    """
+    return df.distinct()
 
 
 def decode_messages(log: DataFrame) -> DataFrame:

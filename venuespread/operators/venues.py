@@ -136,7 +136,7 @@ def normalize_depth(feeds: DataFrame) -> DataFrame:
                          F.explode(depth_quotes("_v", F.lit(S.DEPTH_CHANNEL))).alias("q"))
     return S.distinct_messages(rows.select("seq", "q.element", F.lit("BTC-USD").alias("product"),
                        C.cut_to_second("received_at").alias("quote_time"),
-                       "q.bid", "q.ask", "q.bid_levels", "q.ask_levels"), ["seq", "element"])
+                       "q.bid", "q.ask", "q.bid_levels", "q.ask_levels"))
 
 
 def fill_empty_side(quotes: DataFrame, empty_side: str = "zero") -> DataFrame:

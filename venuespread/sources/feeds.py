@@ -27,9 +27,10 @@ TIME_KEYS = {"Bitstamp": "timestamp", "Cex": "timestamp", "Coinbase": "time"}
 LEVEL_TYPE = "array<struct<price:decimal(18,8),size:decimal(18,8)>>"
 
 
-def distinct_messages(feeds: DataFrame, key=("seq",)) -> DataFrame:
-    """One row per seq (or per key); copies of a landed message are identical."""
-    return feeds.dropDuplicates(list(key))
+def distinct_messages(feeds: DataFrame) -> DataFrame:
+    """One row per seq: copies of a landed message are identical rows (as are rows derived
+    from them), so repeated whole rows are removed, as a hash aggregate."""
+    return feeds.distinct()
 
 
 def with_parsed_payload(feeds: DataFrame, name: str = "_v") -> DataFrame:
