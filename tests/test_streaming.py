@@ -75,17 +75,29 @@ def test_depth_health_stream_across_batches(spark, sf_mid):
 def test_ingest_stream_across_batches(spark, sf_mid):
     folder, files = split_table(sf_mid, "feed_messages", "seq", 4)
     run = tempfile.mkdtemp(prefix="ingest-")
-    out, checkpoint = runner.paths(run, "quotes", "checkpoint")
+    out, log, checkpoint = runner.paths(run, "quotes", "log", "checkpoint")
     listings = read_table(spark, sf_mid, "listings")
     for upto in (2, 4):
         landing = staged_source(folder, files, upto)
         stream = stream_table(spark, landing, "feed_messages", max_files_per_trigger=1)
-        runner.run_to_end(FS.start_ingest_feeds(stream, listings, out, checkpoint, available_now=True))
+        runner.run_to_end(FS.start_ingest_feeds(stream, listings, out, checkpoint, available_now=True,
+                                                log_path=log))
     cols = ["seq", "element", "market", "product", "quote_time", "bid", "ask", "bid_levels", "ask_levels",
             "topic", "key"]
     got = spark.read.parquet(out).select(*cols)
     expected = V.ingest_venue_feeds(read_table(spark, sf_mid, "feed_messages"), listings)
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "ingest stream")
+    # The published log decodes back to the same quotes, one message per quote.
+    from pyspark.sql import functions as F
+
+    from venuespread.operators import decode as D
+
+    wire = spark.read.parquet(log)
+    assert wire.count() == expected.count()
+    decoded = D.decode_messages(wire.select(
+        "key", "value", "topic", F.lit(0).alias("partition"),
+        (F.col("seq") * 1000 + F.col("element")).alias("offset"), F.current_timestamp().alias("timestamp")))
+    assert decoded.where(~F.col("ok")).count() == 0
 
 
 @pytest.mark.parametrize("parts", [3])

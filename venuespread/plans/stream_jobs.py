@@ -64,10 +64,10 @@ def stream_venue_win_counts(spark: SparkSession, data_dir: str, run_dir: str | N
 def stream_ingest_feeds(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Landed messages normalised continuously into routed quotes."""
     run_dir = _run_dir(spark, "ingest", run_dir)
-    out, checkpoint = runner.paths(run_dir, "quotes", "checkpoint")
+    out, log, checkpoint = runner.paths(run_dir, "quotes", "log", "checkpoint")
     listings = read_table(spark, data_dir, "listings")
     runner.run_to_end(FS.start_ingest_feeds(stream_landed_table(spark, data_dir, "feed_messages"),
-                                            listings, out, checkpoint, available_now=True))
+                                            listings, out, checkpoint, available_now=True, log_path=log))
     cols = ["seq", "element", "market", "product", "quote_time", "bid", "ask", "bid_levels", "ask_levels",
             "topic", "key"]
     return spark.read.parquet(out).select(*cols)

@@ -22,6 +22,7 @@ from venuespread.functions import columns as C
 from venuespread.operators import venues as V
 from venuespread.operators.depth_feed import TRIP_AT
 from venuespread.sources import feeds as S
+from venuespread.sources import quote_log as QL
 from venuespread.streaming import runner
 
 DEDUP_DELAY = "1 hour"
@@ -103,10 +104,29 @@ def _staged_messages(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def start_ingest_feeds(feed_stream: DataFrame, listings: DataFrame, out: str, checkpoint: str,
-                       available_now: bool = False):
-    """Normalise landed messages continuously into quotes (the quote log's source rows)."""
-    return runner.start_parquet_sink(ingest_stream(feed_stream, listings), out, checkpoint, available_now,
-                                     partition_by=["topic"])
+                       available_now: bool = False, log_path: str | None = None):
+    """Normalise landed messages continuously into quotes and publish them to the quote log.
+
+    Each micro-batch writes its quotes (and, with ``log_path``, their keyed JSON
+    wire form by topic) under its batch id, replacing an earlier attempt of the
+    same batch, so a restart neither loses nor repeats a quote.
+    """
+    quotes = ingest_stream(feed_stream, listings)
+
+    def process(df, batch_id):
+        if df.isEmpty():
+            return
+        df = df.persist()
+        try:
+            runner.write_batch_partition(df, out, batch_id)
+            if log_path:
+                wire = QL.as_log_rows(V.encode_quotes(df)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                (wire.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("topic", "batch_id").parquet(log_path))
+        finally:
+            df.unpersist()
+
+    return runner.start_foreach_batch(quotes, process, checkpoint, available_now)
 
 
 def track_depth_health(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
