@@ -161,3 +161,13 @@ def fence(df):
     from pyspark.sql import functions as F
 
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+# okcoin channel names: prefix, symbol (such as btc_usd), then the feed kind.
+OKCOIN_CHANNEL_PREFIX = "ok_sub_spotusd_"
+OKCOIN_CHANNEL_KINDS = {"book": "_depth", "trades": "_trades"}
+
+
+def channel_name(symbol, kind: str = "book") -> Column:
+    """The okcoin channel a symbol is subscribed on: depth for books, trades for trades."""
+    return F.concat(F.lit(OKCOIN_CHANNEL_PREFIX), col(symbol), F.lit(OKCOIN_CHANNEL_KINDS[kind]))
