@@ -87,23 +87,28 @@ def second_winners(stored: DataFrame) -> DataFrame:
 
 
 def serve_view_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each request's spread series: the winners of the 49 whole seconds before its hi.
-
-    A request is expanded to the second buckets its lookback can touch, then
-    equi-joined with per-second winners on (product, second): no range join, no
-    skew on a popular product, and AQE broadcasts the request side when its size
-    turns out small at run time.
+    """Each request's spread series: the winners of the seconds in its lookback.
+
+    A request is expanded to the 50 second buckets its lookback can touch.  The
+    stored table is first cut down to the (product, date, second) buckets some
+    request needs (a semi-join that AQE broadcasts when the requests are few, and
+    whose date key lets Spark prune date partitions), winners are chosen only
+    there, and buckets are equi-joined back to winners: no range join, and no
+    skew on a popular product, because the second is part of every key.
     """
     hi = F.date_trunc("second", F.col("requested_at"))
     req = requests.where(F.col("product").isNotNull() & (F.col("product") != "")).select(
         "request_id", "product", hi.alias("_hi"))
     offsets = F.sequence(F.lit(1), F.lit(LOOKBACK_SECONDS))
-    buckets = req.select("request_id", "product", "_hi",
-                         F.explode(offsets).alias("_back")).select(
+    buckets = req.select("request_id", "product", "_hi", F.explode(offsets).alias("_back")).select(
         "request_id", "product", "_hi",
         F.timestamp_seconds(F.unix_seconds("_hi") - F.col("_back")).alias("_bucket"))
-    winners = second_winners(stored).withColumn("_bucket", F.date_trunc("second", "quote_time"))
-    joined = buckets.join(winners, ["product", "_bucket"])
+    buckets = buckets.withColumn("quote_date", F.to_date("_bucket"))
+    needed = buckets.select("product", "quote_date", "_bucket").distinct()
+    candidates = stored.withColumn("_bucket", F.date_trunc("second", "quote_time")).join(
+        needed, ["product", "quote_date", "_bucket"], "left_semi")
+    winners = second_winners(candidates).withColumn("_bucket", F.date_trunc("second", "quote_time"))
+    joined = buckets.drop("quote_date").join(winners, ["product", "_bucket"])
     in_range = joined.where(
         (F.col("quote_time") > F.col("_hi") - F.expr(f"INTERVAL {LOOKBACK_SECONDS} SECONDS"))
         & (F.col("quote_time") < F.col("_hi")))
