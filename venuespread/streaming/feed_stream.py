@@ -78,8 +78,9 @@ def ingest_stream(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
     messages through a watermarked de-duplication.
     """
     is_depth = (F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL)
-    others = _staged_messages(distinct_feed(feed_stream.where(~is_depth)), listings).where(
-        F.col("reason").isNull())
+    # Copies are removed after staging, so the de-duplication shuffle moves small rows, not payloads.
+    others = distinct_feed(_staged_messages(feed_stream.where(~is_depth), listings).where(
+        F.col("reason").isNull()))
     other_quotes = others.select(
         "seq", "market", "product", "topic", "key", C.cut_to_second("received_at").alias("quote_time"),
         F.explode("quotes").alias("q")).select(
