@@ -8,6 +8,8 @@ number of venues however busy a product or second is.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,36 +147,48 @@ def conversion_rates(quotes: DataFrame) -> DataFrame:
     return edges.groupBy("quote_time", "src", "dst").agg(F.max("rate").alias("rate"))
 
 
+def simple_cycles(currencies, max_length: int | None = None) -> list[list[str]]:
+    """Every closed path over the currencies visiting none twice, written once from its smallest member."""
+    nodes = sorted(currencies)
+    limit = len(nodes) if max_length is None else min(max_length, len(nodes))
+    cycles = []
+    for k in range(2, limit + 1):
+        for path in itertools.permutations(nodes, k):
+            if path[0] == min(path):
+                cycles.append(list(path))
+    return cycles
+
+
 def currency_cycle_arbitrage(quotes: DataFrame, max_length: int | None = None) -> DataFrame:
     """Per second, the most profitable closed loop of conversions and its gain.
 
-    Cycles are grown by joins over the per-second rate graph, each written once
-    from its smallest currency, so no cycle is produced in several rotations.
-    Paths are extended at most (number of currencies - 1) times; that count is
-    read from the data unless ``max_length`` is given.
+    Each second's best rates become one small map keyed "X>Y" (at most one entry
+    per ordered currency pair), and every candidate cycle over the currencies
+    seen in the data is priced against it with array functions inside the JVM:
+    one grouping per second, no joins and no per-second Python.  Candidate cycles
+    are listed once from the distinct currencies, a set bounded by the listings.
     """
     rates = conversion_rates(quotes)
-    if max_length is None:
-        max_length = rates.select(F.explode(F.array("src", "dst"))).distinct().count()
-    edges = rates.select("quote_time", "src", "dst", "rate")
-    paths = edges.where(F.col("dst") > F.col("src")).select(
-        "quote_time", F.col("src").alias("start"), F.col("dst").alias("cur"),
-        F.array("src", "dst").alias("path"), F.col("rate").alias("gain"))
-    cycles = None
-    for _ in range(max(int(max_length) - 1, 0)):
-        step = paths.join(edges.withColumnRenamed("src", "cur"), ["quote_time", "cur"])
-        closed = step.where(F.col("dst") == F.col("start")).select(
-            "quote_time", (F.col("gain") * F.col("rate")).alias("gain"),
-            F.array_join(F.concat("path", F.array("start")), ">").alias("cycle"))
-        cycles = closed if cycles is None else cycles.unionByName(closed)
-        paths = step.where((F.col("dst") > F.col("start")) & ~F.array_contains("path", F.col("dst"))).select(
-            "quote_time", "start", F.col("dst").alias("cur"),
-            F.concat("path", F.array("dst")).alias("path"), (F.col("gain") * F.col("rate")).alias("gain"))
-    if cycles is None:
-        return quotes.sparkSession.createDataFrame([], "quote_time timestamp, best_gain double, cycle string")
-    best = cycles.groupBy("quote_time").agg(
-        F.min(F.struct((-F.col("gain")).alias("neg"), F.col("cycle"))).alias("_b"))
-    return best.select("quote_time", (-F.col("_b.neg")).alias("best_gain"), F.col("_b.cycle").alias("cycle"))
+    currencies = [r[0] for r in rates.select(F.explode(F.array("src", "dst"))).distinct().collect()]
+    cycles = simple_cycles(currencies, max_length)
+    schema = "quote_time timestamp, best_gain double, cycle string"
+    if not cycles:
+        return quotes.sparkSession.createDataFrame([], schema)
+    per_second = rates.groupBy("quote_time").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.concat_ws(">", "src", "dst"), F.col("rate")))).alias("m"))
+    candidates = F.array(*[F.struct(
+        F.lit(">".join(c + [c[0]])).alias("cycle"),
+        F.array(*[F.lit(f"{a}>{b}") for a, b in zip(c, c[1:] + c[:1])]).alias("edges")) for c in cycles])
+    priced = F.transform(candidates, lambda c: F.struct(
+        F.aggregate(c["edges"], F.lit(1.0), lambda acc, e: acc * F.col("m")[e]).alias("gain"),
+        c["cycle"].alias("cycle")))
+    found = F.filter(priced, lambda c: c["gain"].isNotNull())
+    ranked = F.array_sort(found, lambda left, right: F.when(left["gain"] > right["gain"], -1)
+                          .when(left["gain"] < right["gain"], 1)
+                          .when(left["cycle"] < right["cycle"], -1)
+                          .when(left["cycle"] > right["cycle"], 1).otherwise(0))
+    best = per_second.select("quote_time", F.get(ranked, 0).alias("b")).where(F.col("b").isNotNull())
+    return best.select("quote_time", F.col("b.gain").alias("best_gain"), F.col("b.cycle").alias("cycle"))
 
 
 def venue_win_share(winners: DataFrame) -> DataFrame:
