@@ -132,7 +132,12 @@ def spread_pct(bid, ask) -> Column:
     """(bid / ask - 1) * 100 as a double; null when a side is null or ask is 0."""
     b = col(bid).cast("double")
     a = col(ask).cast("double")
-    return F.when(a != 0, (b / a - 1.0) * 100.0)
+    return F.when(a != 0, (F.try_divide(b, a) - 1.0) * 100.0)
+
+
+def relative_pct(value, base) -> Column:
+    """(value / base - 1) * 100; null when base is 0 (ANSI division would raise)."""
+    return (F.try_divide(col(value), col(base)) - 1.0) * 100.0
 
 
 def mid_price(bid, ask) -> Column:
@@ -140,6 +145,22 @@ def mid_price(bid, ask) -> Column:
     return (col(bid).cast("double") + col(ask).cast("double")) / 2.0
 
 
+# Epoch values beyond this many seconds (about the year 5138) are read as unreadable.
+MAX_EPOCH_SECONDS = 100_000_000_000
+
+
+def epoch_to_timestamp(value, unit: str = "s") -> Column:
+    """Epoch text or number in seconds, milliseconds or microseconds to a timestamp.
+
+    Null when not numeric or out of range, so odd values never raise.
+    """
+    scale = {"s": 1, "ms": 1_000, "us": 1_000_000}[unit]
+    number = col(value).try_cast("double")
+    in_range = F.abs(number) < F.lit(float(MAX_EPOCH_SECONDS * scale))
+    micros = F.when(in_range, F.round(number * (1_000_000 // scale))).cast("long")
+    return F.timestamp_micros(micros)
+
+
 def epoch_seconds(ts) -> Column:
     return F.unix_micros(col(ts)) / 1_000_000.0
 

@@ -60,10 +60,10 @@ def feed_gaps(quotes: DataFrame, min_gap_seconds: int = 30) -> DataFrame:
 def venue_time(market, v):
     """The venue's own timestamp in a payload, by venue; null when unreadable."""
     m = F.col(market) if isinstance(market, str) else market
-    bitstamp = F.timestamp_micros(C.json_text(v, "$.microtimestamp").try_cast("bigint"))
-    cex = F.timestamp_seconds(C.json_text(v, "$.timestamp").try_cast("double"))
+    bitstamp = C.epoch_to_timestamp(C.json_text(v, "$.microtimestamp"), "us")
+    cex = C.epoch_to_timestamp(C.json_text(v, "$.timestamp"), "s")
     coinbase = C.json_text(v, "$.time").try_cast("timestamp")
-    okcoin = F.timestamp_millis(C.json_text(v, "$[0].data.timestamp").try_cast("bigint"))
+    okcoin = C.epoch_to_timestamp(C.json_text(v, "$[0].data.timestamp"), "ms")
     return (F.when(m == "Bitstamp", bitstamp).when(m == "Cex", cex)
             .when(m == "Coinbase", coinbase).when(m == "okcoin", okcoin))
 

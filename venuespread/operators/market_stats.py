@@ -101,7 +101,7 @@ def triangular_parity(quotes: DataFrame) -> DataFrame:
                                for c in PARITY_COINS]))
     out = mids.select("quote_time", "market", rows.alias("r")).select("quote_time", "market", "r.*")
     out = out.where(F.col("usd_mid").isNotNull() & F.col("implied_mid").isNotNull())
-    return out.withColumn("deviation_pct", (F.col("usd_mid") / F.col("implied_mid") - 1.0) * 100.0)
+    return out.withColumn("deviation_pct", C.relative_pct("usd_mid", "implied_mid"))
 
 
 def mid_price_bars(quotes: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def venue_price_deviation(quotes: DataFrame) -> DataFrame:
     rows = grouped.where(F.col("_n") >= 2).select(
         "quote_time", "product", "median_mid", F.explode("_venues").alias("v"))
     return rows.select("quote_time", "product", "v.market", "v.mid", "median_mid",
-                       ((F.col("v.mid") / F.col("median_mid") - 1.0) * 100.0).alias("deviation_pct"))
+                       C.relative_pct("v.mid", "median_mid").alias("deviation_pct"))
 
 
 def conversion_rates(quotes: DataFrame) -> DataFrame:
@@ -142,7 +142,8 @@ def conversion_rates(quotes: DataFrame) -> DataFrame:
         "quote_time", parts[0].alias("x"), parts[1].alias("y"), "bid", "ask")
     edges = usable.select("quote_time", F.explode(F.array(
         F.struct(F.col("x").alias("src"), F.col("y").alias("dst"), F.col("bid").cast("double").alias("rate")),
-        F.struct(F.col("y").alias("src"), F.col("x").alias("dst"), (1.0 / F.col("ask").cast("double")).alias("rate")),
+        F.struct(F.col("y").alias("src"), F.col("x").alias("dst"),
+                 F.try_divide(F.lit(1.0), F.col("ask").cast("double")).alias("rate")),
     )).alias("e")).select("quote_time", "e.*")
     return edges.groupBy("quote_time", "src", "dst").agg(F.max("rate").alias("rate"))
 

@@ -99,8 +99,8 @@ def spread_anomaly_scores(quotes: DataFrame, baseline_minutes: int = BASELINE_MI
                                                            for c in ("n_s", "s_s", "q_s", "n_m", "s_m", "q_m")])
 
     def stats(n, s, q):
-        mean = F.col(s) / F.col(n)
-        var = (F.col(q) - F.col(n) * mean * mean) / (F.col(n) - 1)
+        mean = F.try_divide(F.col(s), F.col(n))
+        var = F.try_divide(F.col(q) - F.col(n) * mean * mean, F.col(n) - 1)
         return F.when(F.col(n) >= 2, mean), F.when(F.col(n) >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
     ms, ss = stats("b_n_s", "b_s_s", "b_q_s")
@@ -110,7 +110,7 @@ def spread_anomaly_scores(quotes: DataFrame, baseline_minutes: int = BASELINE_MI
     scored = priced.join(base, ["market", "product", "minute"], "left")
 
     def z(x, mean, std):
-        return F.when(F.col(std) > 0, F.abs(F.col(x) - F.col(mean)) / F.col(std))
+        return F.when(F.col(std) > 0, F.try_divide(F.abs(F.col(x) - F.col(mean)), F.col(std)))
 
     score = F.greatest(z("spread_pct", "mean_spread", "std_spread"), z("mid", "mean_mid", "std_mid"))
     return scored.select("topic", "partition", "offset", "market", "product", "quote_time", "spread_pct", "mid",

@@ -70,7 +70,7 @@ def scan_order_books(feeds: DataFrame) -> DataFrame:
                                           & (F.col("channel") == BOOK_CHANNEL)))
     parsed = with_parsed_payload(books).withColumn("_obj", is_object("_v"))
     obj = F.col("_obj")
-    book_time = F.timestamp_seconds(C.json_text("_v", "$.timestamp").try_cast("double"))
+    book_time = C.epoch_to_timestamp(C.json_text("_v", "$.timestamp"), "s")
     return parsed.select(
         "seq", "session_id", "market", "symbol", "received_at",
         obj.alias("parsed"),
