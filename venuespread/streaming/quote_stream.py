@@ -2,9 +2,9 @@
 
 The log is read as a stream of Parquet appends (on a cluster, the same code
 reads a Kafka source with the same columns).  Copies of a message are removed
-with a watermarked de-duplication on (topic, partition, offset, timestamp):
-copies are identical, so they share the log timestamp, and state is kept only
-for the watermark delay.
+after decoding with a watermarked de-duplication on (topic, partition, offset,
+log time): copies are identical, so they share the log timestamp, and state is
+kept only for the watermark delay.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ WINNER_FIELDS = ["market", "bid", "ask", "bid_levels", "ask_levels", "log_time",
 SELECT_COLUMNS = ["id", "quote_time", "product", "market", "bid", "ask", "bid_levels", "ask_levels", "quote_date"]
 
 
-def distinct_log(log_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Copies of a message removed across micro-batches, state bounded by the delay."""
-    return log_stream.withWatermark("timestamp", delay).dropDuplicates(
-        ["topic", "partition", "offset", "timestamp"])
+def distinct_decoded(log_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Decode the stream, then remove copies of a message across micro-batches.
+
+    Decoding first means the de-duplication shuffle moves typed quotes rather
+    than raw values; state is bounded by the watermark delay on log time.
+    """
+    decoded = D.decode_messages(log_stream)
+    return decoded.withWatermark("log_time", delay).dropDuplicates(["topic", "partition", "offset", "log_time"])
 
 
 def batch_winners(decoded: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def start_select_best_quotes(log_stream: DataFrame, table: str, rejects: str, ch
     absorbs, so the final table does not depend on batch boundaries or restarts.
     """
     kept = log_stream.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    decoded = D.decode_messages(distinct_log(kept))
+    decoded = distinct_decoded(kept)
 
     def process(df, batch_id):
         select_best_quotes_batch(df, batch_id, table, rejects)
@@ -79,7 +83,7 @@ def start_select_best_quotes(log_stream: DataFrame, table: str, rejects: str, ch
 def start_stream_quotes(log_stream: DataFrame, out: str, rejects: str, checkpoint: str,
                         available_now: bool = False):
     """Decode the log continuously: typed quotes to one sink, rejects to the quarantine."""
-    decoded = D.decode_messages(distinct_log(log_stream))
+    decoded = distinct_decoded(log_stream)
 
     def process(df, batch_id):
         if df.isEmpty():
@@ -134,7 +138,7 @@ def merge_late_quote_partials(partials: DataFrame) -> DataFrame:
 def start_late_quote_monitor(log_stream: DataFrame, partials_path: str, checkpoint: str,
                              available_now: bool = False):
     """Per minute and venue, how late quotes reach the log; batch partials merged on read."""
-    decoded = D.decode_messages(distinct_log(log_stream))
+    decoded = distinct_decoded(log_stream)
 
     def process(df, batch_id):
         if df.isEmpty():
@@ -154,7 +158,7 @@ def start_venue_win_counts(log_stream: DataFrame, winners_path: str, counts_path
     the count to the new winner.
     """
     kept = log_stream.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    decoded = D.decode_messages(distinct_log(kept))
+    decoded = distinct_decoded(kept)
 
     def process(df, batch_id):
         if df.isEmpty():
