@@ -65,3 +65,55 @@ def depth_feed_health(feeds: DataFrame) -> DataFrame:
     max_streak = F.coalesce(F.col("_max"), F.lit(0)).cast("int")
     return out.select("session_id", "frames", "bad_frames", "quotes", max_streak.alias("max_streak"),
                       (max_streak >= TRIP_AT).alias("tripped"), "trip_seq")
+
+
+# Reference SQL (DuckDB dialect): depth frames classified in one pass with session windows.
+_CLASSIFIED_FRAMES_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (seq) seq, session_id, payload FROM feed_messages
+  WHERE market = 'okcoin' AND channel = 'ok_sub_spotusd_btc_usd_depth'
+),
+p AS (
+  SELECT seq, session_id,
+    CASE WHEN json_valid(payload) THEN coalesce(json_type(payload) = 'ARRAY'
+      AND json_type(payload, '$[0]') = 'OBJECT'
+      AND json_extract_string(payload, '$[0].channel') = 'ok_sub_spotusd_btc_usd_depth', false) ELSE false END AS parsed,
+    CASE WHEN json_valid(payload) THEN coalesce(json_type(payload, '$[0].data.bids') = 'ARRAY'
+      AND json_type(payload, '$[0].data.asks') = 'ARRAY', false) ELSE false END AS has_book
+  FROM f
+),
+s AS (
+  SELECT *, coalesce(seq = min(seq) FILTER (WHERE parsed) OVER (PARTITION BY session_id), false) AS snapshot FROM p
+)
+SELECT *, parsed AND NOT snapshot AND has_book AS quote, NOT parsed OR (NOT snapshot AND NOT has_book) AS bad,
+  sum(CASE WHEN parsed AND NOT snapshot AND has_book THEN 1 ELSE 0 END)
+    OVER (PARTITION BY session_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS streak
+FROM s
+"""
+
+_STREAKS_SQL = f"""
+WITH k AS ({_CLASSIFIED_FRAMES_SQL}),
+b AS (SELECT *, row_number() OVER (PARTITION BY session_id, streak ORDER BY seq) AS pos FROM k WHERE bad)
+SELECT session_id, streak, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS bad_frames,
+  min(seq) FILTER (WHERE pos = 11) AS trip_seq
+FROM b GROUP BY session_id, streak
+"""
+
+# Each run of bad depth frames between quotes.
+FEED_ERROR_STREAKS_SQL = f"""
+SELECT session_id, first_seq, last_seq, bad_frames, bad_frames >= 11 AS tripped FROM ({_STREAKS_SQL}) r
+"""
+
+# Per depth session: counts, longest streak and the frame that first reaches the stop.
+DEPTH_FEED_HEALTH_SQL = f"""
+WITH k AS ({_CLASSIFIED_FRAMES_SQL}), r AS ({_STREAKS_SQL})
+SELECT t.session_id, t.frames, t.bad_frames, t.quotes, CAST(coalesce(m.max_streak, 0) AS INTEGER) AS max_streak,
+  coalesce(m.max_streak, 0) >= 11 AS tripped, m.trip_seq
+FROM (SELECT session_id, count(*) AS frames, count(*) FILTER (WHERE bad) AS bad_frames,
+        count(*) FILTER (WHERE quote) AS quotes FROM k GROUP BY session_id) t
+LEFT JOIN (SELECT session_id, max(bad_frames) AS max_streak, min(trip_seq) AS trip_seq FROM r GROUP BY session_id) m
+USING (session_id)
+"""
+
+# Parsed depth frames other than each session's snapshot.
+SKIP_FIRST_SNAPSHOT_SQL = f"SELECT seq, session_id FROM ({_CLASSIFIED_FRAMES_SQL}) k WHERE parsed AND NOT snapshot"

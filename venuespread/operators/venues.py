@@ -324,3 +324,32 @@ JOIN (SELECT DISTINCT market, symbol, product FROM listings) l USING (market, sy
 FILTER_CHANNEL_SQL = """
 SELECT DISTINCT seq, market, session_id, symbol, received_at FROM feed_messages WHERE channel = 'ticker'
 """
+
+# Book and ticker messages carrying the venue's time key, and whether its value is null.
+REQUIRE_TIME_KEY_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (seq) seq, market, payload,
+    CASE market WHEN 'Coinbase' THEN '$.time' ELSE '$.timestamp' END AS path
+  FROM feed_messages WHERE market IN ('Bitstamp', 'Cex', 'Coinbase')
+)
+SELECT seq, market, json_type(payload, path) = 'NULL' AS time_null FROM m
+WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' AND json_exists(payload, path) ELSE false END
+"""
+
+# Coinbase tickers with time, product_id and both best prices, one level each side.
+NORMALIZE_TICKER_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (seq) seq, received_at, payload FROM feed_messages
+  WHERE market = 'Coinbase' AND channel = 'ticker'
+)
+SELECT seq, json_extract_string(payload, '$.product_id') AS product, date_trunc('second', received_at) AS quote_time,
+  CASE WHEN json_type(payload, '$.best_bid') <> 'BOOLEAN'
+       THEN TRY_CAST(json_extract_string(payload, '$.best_bid') AS DECIMAL(18,8)) END AS bid,
+  CASE WHEN json_type(payload, '$.best_ask') <> 'BOOLEAN'
+       THEN TRY_CAST(json_extract_string(payload, '$.best_ask') AS DECIMAL(18,8)) END AS ask,
+  1 AS bid_levels, 1 AS ask_levels
+FROM m
+WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' AND json_exists(payload, '$.time')
+  AND json_exists(payload, '$.product_id') AND json_exists(payload, '$.best_bid')
+  AND json_exists(payload, '$.best_ask') ELSE false END
+"""

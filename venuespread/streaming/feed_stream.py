@@ -206,3 +206,11 @@ def start_feed_volume(feed_stream: DataFrame, partials_path: str, checkpoint: st
         runner.write_batch_partition(feed_volume_partials(df), partials_path, batch_id)
 
     return runner.start_foreach_batch(msgs, process, checkpoint, available_now)
+
+
+# Reference SQL (DuckDB dialect): landed messages and blank payloads per minute, market and channel.
+STREAM_FEED_VOLUME_SQL = """
+SELECT date_trunc('minute', received_at) AS minute, market, channel, count(*) AS messages,
+  count(*) FILTER (WHERE payload IS NULL OR length(payload) = 0) AS blank
+FROM (SELECT DISTINCT ON (seq) * FROM feed_messages) m GROUP BY ALL
+"""

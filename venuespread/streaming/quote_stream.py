@@ -192,3 +192,40 @@ def win_counts(winners: DataFrame) -> DataFrame:
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the final results of the stream jobs.
+def _decoded_sql() -> str:
+    return D.DECODED_MESSAGES_SQL
+
+
+# The selection job's final table: one winner per (quote_time, product).
+SELECT_BEST_QUOTES_SQL = f"""
+SELECT strftime(quote_time, '%Y-%m-%dT%H:%M:%S+0000') || product AS id, quote_time, product, market, bid, ask,
+  bid_levels, ask_levels, CAST(quote_time AS DATE) AS quote_date
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY quote_time, product ORDER BY ask IS NOT NULL DESC,
+    ask - bid DESC NULLS LAST, log_time DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM ({_decoded_sql()}) d WHERE ok
+) WHERE rn = 1
+"""
+
+# Decoded quotes of the whole log, once per message.
+STREAM_QUOTES_SQL = f"""
+SELECT topic, "partition", "offset", market, product, quote_time, bid, ask, bid_levels, ask_levels
+FROM ({_decoded_sql()}) d WHERE ok
+"""
+
+# Per minute of log time and venue: quotes, late quotes and the largest lag.
+STREAM_LATE_QUOTE_MONITOR_SQL = f"""
+SELECT date_trunc('minute', log_time) AS minute, market, count(*) AS quotes,
+  count(*) FILTER (WHERE (epoch_us(log_time) - epoch_us(quote_time)) / 1000000.0 > 10) AS late,
+  max((epoch_us(log_time) - epoch_us(quote_time)) / 1000000.0) AS max_lag_seconds
+FROM ({_decoded_sql()}) d WHERE ok GROUP BY ALL
+"""
+
+# Seconds won per minute, product and venue over the final winners.
+STREAM_VENUE_WIN_COUNTS_SQL = f"""
+SELECT date_trunc('minute', quote_time) AS minute, product, market, count(*) AS seconds_won
+FROM ({SELECT_BEST_QUOTES_SQL}) w GROUP BY ALL
+"""
