@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from venuespread.operators import depth_feed as DFH
+from venuespread.operators import feed_quality as FQ
 from venuespread.operators import venues as V
 from venuespread.plans import feed_jobs, store_jobs, stream_jobs
 from venuespread.streaming import feed_stream as FS
@@ -13,6 +14,8 @@ from venuespread.streaming import quote_stream as QS
 from tests.oracle import check_against_sql
 
 CASES = [
+    ("normalize_order_book", feed_jobs.normalize_order_book, V.NORMALIZE_ORDER_BOOK_SQL),
+    ("venue_latency", feed_jobs.venue_latency, FQ.VENUE_LATENCY_SQL),
     ("require_time_key", feed_jobs.require_time_key, V.REQUIRE_TIME_KEY_SQL),
     ("normalize_ticker", feed_jobs.normalize_ticker, V.NORMALIZE_TICKER_SQL),
     ("skip_first_snapshot", feed_jobs.skip_first_snapshot, DFH.SKIP_FIRST_SNAPSHOT_SQL),

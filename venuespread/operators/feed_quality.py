@@ -147,3 +147,23 @@ SELECT session_id, max(market) AS market, count(*) AS messages,
   min(received_at) AS first_received, max(received_at) AS last_received
 FROM (SELECT DISTINCT ON (seq) * FROM feed_messages) m GROUP BY session_id
 """
+
+# Per venue and minute of receipt: delay from the venue's own clock, in milliseconds.
+VENUE_LATENCY_SQL = """
+WITH m AS (SELECT DISTINCT ON (seq) seq, market, received_at, payload FROM feed_messages),
+v AS (
+  SELECT market, received_at, CASE WHEN json_valid(payload) THEN CASE market
+      WHEN 'Bitstamp' THEN make_timestamp(TRY_CAST(json_extract_string(payload, '$.microtimestamp') AS BIGINT))
+      WHEN 'Cex' THEN make_timestamp(CAST(round(
+        TRY_CAST(json_extract_string(payload, '$.timestamp') AS DOUBLE) * 1000000) AS BIGINT))
+      WHEN 'Coinbase' THEN CAST(TRY_CAST(json_extract_string(payload, '$.time') AS TIMESTAMPTZ) AS TIMESTAMP)
+      WHEN 'okcoin' THEN make_timestamp(
+        TRY_CAST(json_extract_string(payload, '$[0].data.timestamp') AS BIGINT) * 1000)
+    END END AS venue_time
+  FROM m
+)
+SELECT market, date_trunc('minute', received_at) AS minute, count(*) AS messages,
+  avg((epoch_us(received_at) - epoch_us(venue_time)) / 1000.0) AS avg_latency_ms,
+  max((epoch_us(received_at) - epoch_us(venue_time)) / 1000.0) AS max_latency_ms
+FROM v WHERE venue_time IS NOT NULL GROUP BY ALL
+"""

@@ -353,3 +353,23 @@ WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' AND json_
   AND json_exists(payload, '$.product_id') AND json_exists(payload, '$.best_bid')
   AND json_exists(payload, '$.best_ask') ELSE false END
 """
+
+# Bitstamp and Cex snapshots with their time key, as first-level quotes.
+NORMALIZE_ORDER_BOOK_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (seq) seq, market, symbol, received_at, payload FROM feed_messages
+  WHERE market IN ('Bitstamp', 'Cex') AND channel = 'order_book'
+)
+SELECT seq, market, replace(symbol, '/', '-') AS product, date_trunc('second', received_at) AS quote_time,
+  CASE WHEN json_type(payload, '$.bids[0][0]') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY')
+       THEN TRY_CAST(json_extract_string(payload, '$.bids[0][0]') AS DECIMAL(18,8)) END AS bid,
+  CASE WHEN json_type(payload, '$.asks[0][0]') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY')
+       THEN TRY_CAST(json_extract_string(payload, '$.asks[0][0]') AS DECIMAL(18,8)) END AS ask,
+  CAST(CASE WHEN json_type(payload, '$.bids') = 'ARRAY' THEN json_array_length(payload, '$.bids') ELSE 0 END
+       AS INTEGER) AS bid_levels,
+  CAST(CASE WHEN json_type(payload, '$.asks') = 'ARRAY' THEN json_array_length(payload, '$.asks') ELSE 0 END
+       AS INTEGER) AS ask_levels
+FROM m
+WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' AND json_exists(payload, '$.timestamp')
+  ELSE false END
+"""
