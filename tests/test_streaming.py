@@ -118,3 +118,21 @@ def test_late_quote_monitor_equals_batch(spark, sf_mid, parts):
     cols = ["minute", "market", "quotes", "late", "max_lag_seconds"]
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "late quotes")
     assert got.agg(F.sum("quotes")).first()[0] == decoded.where("ok").count()
+
+
+def test_select_keeps_messages_arriving_out_of_time_order(spark, sf_mid):
+    """Log files landing newest first still give the batch answer: nothing is dropped as late."""
+    folder, files = split_table(sf_mid, "quote_log", "timestamp", 4)
+    run = tempfile.mkdtemp(prefix="select-reversed-")
+    table, rejects, checkpoint = runner.paths(run, "table", "rejects", "checkpoint")
+    landing = os.path.join(folder, "reversed")
+    os.makedirs(landing)
+    for upto in range(1, len(files) + 1):
+        source = files[len(files) - upto]
+        os.link(source, os.path.join(landing, f"arrival-{upto:03d}.parquet"))
+        stream = stream_table(spark, landing, "quote_log", max_files_per_trigger=1)
+        runner.run_to_end(QS.start_select_best_quotes(stream, table, rejects, checkpoint, available_now=True))
+    got = QS.choose_on_read(spark.read.parquet(table))
+    expected = quote_jobs.select_best_quotes_batch(spark, sf_mid)
+    cols = expected.columns
+    assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "select, newest files first")

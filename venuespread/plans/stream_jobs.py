@@ -29,8 +29,7 @@ def stream_quotes(spark: SparkSession, data_dir: str, run_dir: str | None = None
     out, rejects, checkpoint = runner.paths(run_dir, "quotes", "rejects", "checkpoint")
     runner.run_to_end(QS.start_stream_quotes(stream_landed_table(spark, data_dir, "quote_log"),
                                              out, rejects, checkpoint, available_now=True))
-    quotes = spark.read.parquet(out).drop("batch_id")
-    return D.distinct_messages(quotes).select("topic", "partition", "offset", *D.QUOTE_FIELDS)
+    return QS.read_distinct(spark, out).select("topic", "partition", "offset", *D.QUOTE_FIELDS)
 
 
 def stream_best_quote(spark: SparkSession, data_dir: str, run_dir: str | None = None,

@@ -1,10 +1,12 @@
 """Stream jobs over the quote log: decoding, best-quote selection and monitors.
 
 The log is read as a stream of Parquet appends (on a cluster, the same code
-reads a Kafka source with the same columns).  Copies of a message are removed
-after decoding with a watermarked de-duplication on (topic, partition, offset,
-log time): copies are identical, so they share the log timestamp, and state is
-kept only for the watermark delay.
+reads a Kafka source with the same columns).  Copies of a message (offsets read
+twice, batches replayed after a failure) are identical rows: jobs whose result
+is a maximum ignore them, sinks read back with ``read_distinct`` drop them, and
+only the counting monitors remove them in the stream, with a watermarked
+de-duplication on (topic, partition, offset, log time) whose state is kept for
+the watermark delay.
 """
 
 from __future__ import annotations
@@ -72,7 +74,9 @@ def start_select_best_quotes(log_stream: DataFrame, table: str, rejects: str, ch
     absorbs, so the final table does not depend on batch boundaries or restarts.
     """
     kept = log_stream.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    decoded = distinct_decoded(kept)
+    # No de-duplication here: copies cannot change a maximum, and a watermark
+    # would drop messages whose log time arrives behind it.
+    decoded = D.decode_messages(kept)
 
     def process(df, batch_id):
         select_best_quotes_batch(df, batch_id, table, rejects)
@@ -82,8 +86,12 @@ def start_select_best_quotes(log_stream: DataFrame, table: str, rejects: str, ch
 
 def start_stream_quotes(log_stream: DataFrame, out: str, rejects: str, checkpoint: str,
                         available_now: bool = False):
-    """Decode the log continuously: typed quotes to one sink, rejects to the quarantine."""
-    decoded = distinct_decoded(log_stream)
+    """Decode the log continuously: typed quotes to one sink, rejects to the quarantine.
+
+    Each batch writes under its batch id; a message read in two batches is
+    written twice and appears once when the sink is read with :func:`read_distinct`.
+    """
+    decoded = D.decode_messages(log_stream)
 
     def process(df, batch_id):
         if df.isEmpty():
@@ -158,7 +166,7 @@ def start_venue_win_counts(log_stream: DataFrame, winners_path: str, counts_path
     the count to the new winner.
     """
     kept = log_stream.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    decoded = distinct_decoded(kept)
+    decoded = D.decode_messages(kept)
 
     def process(df, batch_id):
         if df.isEmpty():
@@ -190,8 +198,9 @@ def win_counts(winners: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("seconds_won"))
 
 
-def read_sink(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_distinct(spark: SparkSession, path: str) -> DataFrame:
+    """A per-batch sink read back once per row: replayed batches and copies repeat identical rows."""
+    return spark.read.parquet(path).drop("batch_id").distinct()
 
 
 # Reference SQL (DuckDB dialect) for the final results of the stream jobs.
