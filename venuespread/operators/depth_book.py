@@ -16,10 +16,11 @@ to the root.  Everything is joins and grouped aggregates on small keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespread.functions import columns as C
+from venuespread.operators.prefix import next_in_order
 from venuespread.operators import venues as V
 from venuespread.sources import feeds as S
 
@@ -61,8 +62,7 @@ def level_updates(frames: DataFrame) -> DataFrame:
 
 def live_intervals(updates: DataFrame, session_end: DataFrame) -> DataFrame:
     """Half-open seq ranges [start, stop) during which a price level is in the book."""
-    w = Window.partitionBy("session_id", "side", "price").orderBy("seq")
-    spans = updates.withColumn("stop", F.lead("seq").over(w)).join(session_end, "session_id")
+    spans = next_in_order(updates, ["session_id", "side", "price"], "seq", "stop").join(session_end, "session_id")
     return spans.where(F.coalesce(F.col("size"), F.lit(0)) != 0).select(
         "session_id", "side", "price", F.col("seq").alias("start"),
         F.coalesce(F.col("stop"), F.col("end_seq") + 1).alias("stop"))

@@ -35,3 +35,23 @@ def counts_before(df: DataFrame, part: str, order: str, flags: Sequence[str],
     for f in flags:
         joined = joined.withColumn(f"{f}_before", F.col(f"_{f}_local") + F.col(f"_{f}_offset"))
     return joined.drop("_range", *[f"_{f}_local" for f in flags], *[f"_{f}_offset" for f in flags])
+
+
+def next_in_order(df: DataFrame, parts: Sequence[str], order: str, name: str,
+                  range_size: int = DEFAULT_RANGE) -> DataFrame:
+    """Add ``name``: the next larger ``order`` value among rows with the same ``parts`` (null for the last).
+
+    Like :func:`counts_before`, a window runs only inside one range of the
+    ordering key; a row that is last in its range takes the first value of the
+    next range where its group appears, found with a window over one summary row
+    per (group, range).  ``order`` must be unique within a group.
+    """
+    staged = df.withColumn("_range", F.floor(F.col(order) / F.lit(range_size)))
+    local_w = Window.partitionBy(*parts, "_range").orderBy(order)
+    staged = staged.withColumn("_local_next", F.lead(order).over(local_w))
+    firsts = staged.groupBy(*parts, "_range").agg(F.min(order).alias("_first"))
+    outer_w = Window.partitionBy(*parts).orderBy("_range")
+    following = firsts.select(*parts, "_range", F.lead("_first").over(outer_w).alias("_next_range_first"))
+    joined = staged.join(following, [*parts, "_range"])
+    return joined.withColumn(name, F.coalesce("_local_next", "_next_range_first")).drop(
+        "_range", "_local_next", "_next_range_first")
