@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
+
 from venuespread.operators import decode as D
 
 T = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -54,3 +56,16 @@ def test_reasons_and_fields(spark):
     assert okc.bid is None and okc.bid_levels == 0 and okc.ask == decimal.Decimal("6200.4")
     assert okc.quote_time.replace(tzinfo=None) == dt.datetime(2024, 1, 1)
     assert odd.bid is None and odd.ask is None and odd.bid_levels == 1 and odd.ask_levels is None
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_decoder_matches_plain_python(spark, request, which):
+    from tests import quote_reference as qref
+    from tests.oracle import assert_same, rows_of, spark_rows
+    from venuespread.plans import quote_jobs
+
+    data_dir = request.getfixturevalue(which)
+    cols = ["topic", "partition", "offset", "log_time", "ok", "market", "product", "quote_time", "bid", "ask",
+            "bid_levels", "ask_levels"]
+    expected = rows_of([dict(zip(cols, r)) for r in qref.decode_quote(data_dir)], cols)
+    assert_same(spark_rows(quote_jobs.decode_quote(spark, data_dir), cols), expected, cols, "decode")
