@@ -334,3 +334,24 @@ def scan_depth_feed(data_dir: str) -> list[tuple]:
         else:
             rows.append(base + (None, True, None, None, None))
     return rows
+
+
+def normalize_depth(data_dir: str) -> list[tuple]:
+    rows = []
+    for m in messages(data_dir):
+        if m["market"] == "okcoin" and m["channel"] == DEPTH_CHANNEL:
+            p = parse(m["payload"])
+            if isinstance(p, list):
+                for i, e in enumerate(p):
+                    if isinstance(e, dict) and e.get("channel") == DEPTH_CHANNEL and has_book(e):
+                        (bid, nb), (ask, na) = side(e["data"]["bids"]), side(e["data"]["asks"])
+                        rows.append((m["seq"], i, "BTC-USD", second(m["received_at"]), bid, ask, nb, na))
+    return rows
+
+
+def fill_empty_side(data_dir: str, empty_side: str = "zero") -> list[tuple]:
+    fill = decimal.Decimal(0).quantize(EIGHT) if empty_side == "zero" else None
+    quotes = [(r[0], 0, r[4], r[5], r[6], r[7]) for r in normalize_order_book(data_dir)]
+    quotes += [(r[0], r[1], r[4], r[5], r[6], r[7]) for r in normalize_depth(data_dir)]
+    return [(seq, el, fill if nb == 0 else bid, fill if na == 0 else ask, nb, na)
+            for seq, el, bid, ask, nb, na in quotes]

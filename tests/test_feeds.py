@@ -112,3 +112,20 @@ def test_scans(spark, data_dir, job, reference):
     df = job(spark, data_dir)
     cols = df.columns
     assert_same(spark_rows(df, cols), _expected(reference(data_dir), cols), cols, job.__name__)
+
+
+def test_normalize_depth(spark, data_dir):
+    cols = ["seq", "element", "product", "quote_time", "bid", "ask", "bid_levels", "ask_levels"]
+    got = spark_rows(feed_jobs.normalize_depth(spark, data_dir), cols)
+    assert_same(got, _expected(ref.normalize_depth(data_dir), cols), cols, "depth quotes")
+
+
+@pytest.mark.parametrize("rule", ["zero", "null"])
+def test_fill_empty_side(spark, data_dir, rule):
+    cols = ["seq", "element", "bid", "ask", "bid_levels", "ask_levels"]
+    filled = feed_jobs.fill_empty_side(spark, data_dir, rule)
+    assert_same(spark_rows(filled, cols), _expected(ref.fill_empty_side(data_dir, rule), cols), cols, "fill")
+    from venuespread.operators import venues as V
+
+    again = V.fill_empty_side(filled, rule)
+    assert_same(spark_rows(again, cols), spark_rows(filled, cols), cols, "fill twice")
