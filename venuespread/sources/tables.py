@@ -33,10 +33,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     rows are dealt round-robin to all cores; a large table already scans in
     many splits and is returned untouched, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes neither; leave the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
@@ -61,4 +63,8 @@ def stream_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     cores before any payload is parsed.
     """
     stream = stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # a remote (Spark Connect) session has no context to ask
+        return stream
+    return stream.repartition(cores)
