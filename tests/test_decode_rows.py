@@ -69,3 +69,15 @@ def test_decoder_matches_plain_python(spark, request, which):
             "bid_levels", "ask_levels"]
     expected = rows_of([dict(zip(cols, r)) for r in qref.decode_quote(data_dir)], cols)
     assert_same(spark_rows(quote_jobs.decode_quote(spark, data_dir), cols), expected, cols, "decode")
+
+
+def test_scan_quote_topics_reads_only_chosen_topics(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from venuespread.plans import quote_jobs
+
+    both = quote_jobs.scan_quote_topics(spark, sf_mid)
+    bids = quote_jobs.scan_quote_topics(spark, sf_mid, topics=["bids"])
+    assert bids.where(F.col("topic") != "bids").count() == 0
+    assert bids.count() == both.where(F.col("topic") == "bids").count()
+    assert both.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0

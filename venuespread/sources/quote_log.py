@@ -30,3 +30,14 @@ def write_wire_quotes_kafka(encoded: DataFrame, bootstrap_servers: str) -> None:
     """Publish wire quotes to Kafka topics, each write acknowledged by all in-sync replicas."""
     (as_log_rows(encoded).select("topic", "key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).option("kafka.acks", "all").save())
+
+
+def read_quote_log_stream_kafka(spark, bootstrap_servers: str, topics=("bids", "asks"),
+                                starting_offsets: str = "earliest"):
+    """The quote log as a stream from Kafka, with the same columns as the Parquet log.
+
+    One subscription covers all topics; needs the Kafka connector on the classpath.
+    """
+    stream = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load())
+    return stream.select("key", "value", "topic", "partition", "offset", "timestamp")
