@@ -136,3 +136,30 @@ def test_select_keeps_messages_arriving_out_of_time_order(spark, sf_mid):
     expected = quote_jobs.select_best_quotes_batch(spark, sf_mid)
     cols = expected.columns
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "select, newest files first")
+
+
+def test_unlisted_first_frame_is_the_snapshot_in_batch_and_stream(spark, sf_small):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up depth frames for the test: the session's first parsed frame has an unlisted symbol.
+    frame = '[{"channel":"ok_sub_spotusd_btc_usd_depth","data":{"bids":[["10.5","1"]],"asks":[["11","2"]]}}]'
+    t0 = dt.datetime(2025, 2, 17, 9, 0, tzinfo=dt.timezone.utc)
+    folder = tempfile.mkdtemp(prefix="snapshot-")
+    feeds = pq.read_table(os.path.join(sf_small, "feed_messages.parquet")).schema
+    rows = pa.table({
+        "seq": pa.array([1, 2, 3], pa.int64()), "market": ["okcoin"] * 3,
+        "session_id": pa.array([7, 7, 7], pa.int64()), "channel": ["ok_sub_spotusd_btc_usd_depth"] * 3,
+        "symbol": ["eth_usd", "btc_usd", "btc_usd"],
+        "received_at": pa.array([t0, t0 + dt.timedelta(seconds=1), t0 + dt.timedelta(seconds=2)],
+                                feeds.field("received_at").type),
+        "payload": [frame] * 3}).cast(feeds)
+    pq.write_table(rows, os.path.join(folder, "feed_messages.parquet"))
+    listings = read_table(spark, sf_small, "listings")
+    batch = sorted(r.seq for r in V.ingest_venue_feeds(read_table(spark, folder, "feed_messages"), listings).collect())
+    out, checkpoint = runner.paths(tempfile.mkdtemp(prefix="snapshot-run-"), "quotes", "checkpoint")
+    runner.run_to_end(FS.start_ingest_feeds(stream_table(spark, folder, "feed_messages"), listings, out, checkpoint,
+                                            available_now=True))
+    streamed = sorted(r.seq for r in spark.read.parquet(out).collect())
+    assert batch == streamed == [2, 3]

@@ -209,7 +209,10 @@ def stage_messages(parsed: DataFrame) -> DataFrame:
         (S.is_object("_v") | S.is_array("_v")).alias("_json"),
         F.when(feed.isin("book", "ticker"), time_key_present("market", "_v")).alias("_time_key"),
         F.when(feed == "ticker", ticker_has_prices("_v")).alias("_ticker_ok"),
-        F.coalesce(F.when(feed == "depth", frame_is_parsed("_v", F.col("channel"))), F.lit(False)).alias("parsed"),
+        # Depth frames count as parsed whether or not their symbol is listed: any of them can be the
+        # session's snapshot.
+        F.coalesce(F.when((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL),
+                          frame_is_parsed("_v", F.lit(S.DEPTH_CHANNEL))), F.lit(False)).alias("parsed"),
         quotes.alias("quotes"),
     )
 

@@ -86,7 +86,8 @@ def ingest_stream(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
         F.explode("quotes").alias("q")).select(
         "seq", F.col("q.element").alias("element"), "market", "product", "quote_time",
         "q.bid", "q.ask", "q.bid_levels", "q.ask_levels", "topic", "key")
-    depth = _staged_messages(feed_stream.where(is_depth), listings).where(F.col("feed") == "depth").select(
+    # Unlisted depth frames stay in: they yield no quote but may be their session's snapshot.
+    depth = _staged_messages(feed_stream.where(is_depth), listings).select(
         "session_id", "seq", "parsed", "reason", "market", "product", "topic", "key",
         C.cut_to_second("received_at").alias("quote_time"),
         F.posexplode_outer("quotes").alias("_pos", "q")).select(
