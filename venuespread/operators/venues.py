@@ -267,23 +267,37 @@ def ingest_messages(feeds: DataFrame, listings: DataFrame, snapshot_frames: Data
         last = sessions.agg(F.max("_last")).first()[0]
         source = snapshot_frames if last is None else snapshot_frames.where(F.col("seq") <= F.lit(last))
         snaps = depth_snapshots(source.join(sessions.select("session_id"), "session_id", "left_semi"))
+    return with_snapshot_reason(staged, snaps)
+
+
+def with_snapshot_reason(staged: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Staged messages with their reject reason, depth snapshots (session_id, snapshot_seq) marked.
+
+    The snapshot table holds one row per session; joined on session_id, it is
+    broadcast by AQE when small and skew-split when a session is hot.
+    """
     merged = staged.join(snaps, "session_id", "left").withColumn(
         "_snapshot", F.coalesce((F.col("feed") == "depth") & (F.col("seq") == F.col("snapshot_seq")), F.lit(False)))
     return merged.select("seq", "session_id", "market", "channel", "product", "topic", "key",
                          "received_at", reject_reason("_snapshot").alias("reason"), "quotes")
 
 
+def quote_rows(messages: DataFrame) -> DataFrame:
+    """One row per (seq, element) of the messages that yield quotes."""
+    msgs = messages.where(F.col("reason").isNull())
+    rows = msgs.select("seq", "market", "product", "topic", "key",
+                       C.cut_to_second("received_at").alias("quote_time"), F.explode("quotes").alias("q"))
+    return rows.select("seq", F.col("q.element").alias("element"), "market", "product", "quote_time",
+                       "q.bid", "q.ask", "q.bid_levels", "q.ask_levels", "topic", "key")
+
+
 def ingest_venue_feeds(feeds: DataFrame, listings: DataFrame, snapshot_frames: DataFrame | None = None) -> DataFrame:
     """Typed top-of-book quotes of every listed message, routed by its listing.
 
     One row per (seq, element); element is the position in an okcoin frame and 0
     elsewhere.  An empty side gives a null price and count 0.
     """
-    msgs = ingest_messages(feeds, listings, snapshot_frames).where(F.col("reason").isNull())
-    rows = msgs.select("seq", "market", "product", "topic", "key",
-                       C.cut_to_second("received_at").alias("quote_time"), F.explode("quotes").alias("q"))
-    return rows.select("seq", F.col("q.element").alias("element"), "market", "product", "quote_time",
-                       "q.bid", "q.ask", "q.bid_levels", "q.ask_levels", "topic", "key")
+    return quote_rows(ingest_messages(feeds, listings, snapshot_frames))
 
 
 def feed_rejects(feeds: DataFrame, listings: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Stream jobs over landed venue messages: ingestion, depth-feed health and volume.
 
-okcoin depth sessions carry state across micro-batches: whether the snapshot
-has been seen, the last seq handled, and the running counts of frames, quotes
-and bad frames.  That state lives in ``applyInPandasWithState`` keyed by
-session; only a few small columns per frame reach Python, the payload parsing
-and quote extraction stay in the JVM.  Frames of a session arrive in seq order.
+Ingestion keeps one fact per okcoin depth session across micro-batches, the seq
+of its snapshot, in a small Parquet table written per batch id; each batch
+joins its frames to that table in the JVM, so a busy session is split like any
+other join key.  Depth-feed health needs the frames of a session in order
+(streaks), so its state (snapshot seen, last seq, running counts) lives in
+``applyInPandasWithState`` keyed by session, and only a few small columns per
+frame reach Python.  Frames of a session arrive in seq order.
 """
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Iterator
 
@@ -18,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from venuespread.functions import columns as C
 from venuespread.operators import venues as V
 from venuespread.operators.depth_feed import TRIP_AT
 from venuespread.sources import feeds as S
@@ -27,14 +29,10 @@ from venuespread.streaming import runner
 
 DEDUP_DELAY = "1 hour"
 
-# The state functions below run on executors; ship them by value so that
+# The state function below runs on executors; ship it by value so that
 # executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEPTH_ROW = ("session_id long, seq long, element int, market string, product string, quote_time timestamp, "
-             "bid decimal(18,8), ask decimal(18,8), bid_levels int, ask_levels int, topic string, key string")
-DEPTH_ROW_STATE = "snapshot_seen boolean, last_seq long"
-
 HEALTH_ROW = ("session_id long, frames long, bad_frames long, quotes long, max_streak int, "
               "tripped boolean, trip_seq long, last_seq long")
 HEALTH_STATE = ("snapshot_seen boolean, last_seq long, frames long, bad_frames long, quotes long, "
@@ -46,89 +44,76 @@ def distinct_feed(feed_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame
     return feed_stream.withWatermark("received_at", delay).dropDuplicates(["seq", "received_at"])
 
 
-def skip_snapshots(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per depth session: drop the first parsed frame and repeated frames, keep later quotes."""
-    seen, last_seq = (state.get if state.exists else (False, -1))
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    frames = pd.concat(parts, ignore_index=True).sort_values(["seq", "element"], na_position="first")
-    keep = []
-    for seq, rows in frames.groupby("seq", sort=True):
-        if seq <= last_seq:
-            continue
-        last_seq = seq
-        if not seen and bool(rows["parsed"].iloc[0]):
-            seen = True
-            continue
-        if rows["reason"].iloc[0] is None or pd.isna(rows["reason"].iloc[0]):
-            # Copies of a frame in the same batch share the seq: keep each element once.
-            keep.append(rows[rows["element"].notna()].drop_duplicates(["seq", "element"]))
-    state.update((seen, int(last_seq)))
-    out = pd.concat(keep, ignore_index=True) if keep else frames.iloc[0:0]
-    cols = [c.split(" ")[0] for c in DEPTH_ROW.split(", ")]
-    yield out[cols]
-
-
-def ingest_stream(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
-    """Listed messages as routed quotes, with okcoin snapshots skipped once per session.
+def staged_stream(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
+    """Landed messages parsed once and staged, copies removed within the watermark delay.
 
-    The stream is split on its raw columns before parsing, so each payload is
-    parsed once: depth frames go through the per-session state, all other
-    messages through a watermarked de-duplication.
+    Messages that can neither yield a quote nor be a depth snapshot (unlisted
+    and not a depth frame) are dropped here; copies are removed after staging,
+    so the de-duplication shuffle moves small rows, not payloads.
     """
-    is_depth = (F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL)
-    # Copies are removed after staging, so the de-duplication shuffle moves small rows, not payloads.
-    others = distinct_feed(_staged_messages(feed_stream.where(~is_depth), listings).where(
-        F.col("reason").isNull()))
-    other_quotes = others.select(
-        "seq", "market", "product", "topic", "key", C.cut_to_second("received_at").alias("quote_time"),
-        F.explode("quotes").alias("q")).select(
-        "seq", F.col("q.element").alias("element"), "market", "product", "quote_time",
-        "q.bid", "q.ask", "q.bid_levels", "q.ask_levels", "topic", "key")
-    # Unlisted depth frames stay in: they yield no quote but may be their session's snapshot.
-    depth = _staged_messages(feed_stream.where(is_depth), listings).select(
-        "session_id", "seq", "parsed", "reason", "market", "product", "topic", "key",
-        C.cut_to_second("received_at").alias("quote_time"),
-        F.posexplode_outer("quotes").alias("_pos", "q")).select(
-        "session_id", "seq", "parsed", "reason", F.col("q.element").alias("element"), "market", "product",
-        "quote_time", "q.bid", "q.ask", "q.bid_levels", "q.ask_levels", "topic", "key")
-    depth_quotes = depth.groupBy("session_id").applyInPandasWithState(
-        skip_snapshots, DEPTH_ROW, DEPTH_ROW_STATE, "append", GroupStateTimeout.NoTimeout)
-    return other_quotes.unionByName(depth_quotes.drop("session_id"))
-
-
-def _staged_messages(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per message: listing, parse flags, quote array and reason (snapshot handling left to state)."""
     msgs = feed_stream.join(V.listing_routes(listings), ["market", "symbol", "channel"], "left")
     staged = V.stage_messages(S.with_parsed_payload(msgs))
-    return staged.withColumn("reason", V.reject_reason(snapshot=F.lit(False)))
+    useful = staged.where(F.col("feed").isNotNull() | F.col("parsed"))
+    return distinct_feed(useful)
+
+
+def snapshot_state(staged: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """Snapshot seqs of the batch's depth sessions; records sessions first seen in this batch.
+
+    The state table holds (session_id, snapshot_seq) per batch id.  Reading only
+    earlier batches and overwriting this batch's partition makes a replayed
+    batch give the same answer as its first attempt.
+    """
+    spark = staged.sparkSession
+    found = staged.where(F.col("parsed")).groupBy("session_id").agg(F.min("seq").alias("snapshot_seq"))
+    try:
+        prior = spark.read.parquet(state_path).where(F.col("batch_id") < F.lit(batch_id)).select(
+            "session_id", "snapshot_seq")
+    except Exception as err:  # no batch has recorded a snapshot yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        prior = found.limit(0)
+    new = found.join(prior, "session_id", "left_anti")
+    if not new.isEmpty():
+        runner.write_batch_partition(new, state_path, batch_id)
+    sessions = staged.select("session_id").distinct()
+    return prior.join(sessions, "session_id", "left_semi").unionByName(new)
+
+
+def ingest_batch(staged: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """One micro-batch's quotes: staged messages with snapshots marked from the state table."""
+    return V.quote_rows(V.with_snapshot_reason(staged, snapshot_state(staged, state_path, batch_id)))
 
 
 def start_ingest_feeds(feed_stream: DataFrame, listings: DataFrame, out: str, checkpoint: str,
-                       available_now: bool = False, log_path: str | None = None):
+                       available_now: bool = False, log_path: str | None = None,
+                       state_path: str | None = None):
     """Normalise landed messages continuously into quotes and publish them to the quote log.
 
     Each micro-batch writes its quotes (and, with ``log_path``, their keyed JSON
     wire form by topic) under its batch id, replacing an earlier attempt of the
-    same batch, so a restart neither loses nor repeats a quote.
+    same batch, so a restart neither loses nor repeats a quote.  Snapshot state
+    goes to ``state_path`` (by default beside ``out``).
     """
-    quotes = ingest_stream(feed_stream, listings)
+    state_path = state_path or os.path.join(os.path.dirname(out.rstrip("/")), "snapshot_state")
+    staged = staged_stream(feed_stream, listings)
 
     def process(df, batch_id):
         if df.isEmpty():
             return
         df = df.persist()
         try:
-            runner.write_batch_partition(df, out, batch_id)
+            quotes = ingest_batch(df, state_path, batch_id).persist()
+            runner.write_batch_partition(quotes, out, batch_id)
             if log_path:
-                wire = QL.as_log_rows(V.encode_quotes(df)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                wire = QL.as_log_rows(V.encode_quotes(quotes)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 (wire.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("topic", "batch_id").parquet(log_path))
+            quotes.unpersist()
         finally:
             df.unpersist()
 
-    return runner.start_foreach_batch(quotes, process, checkpoint, available_now)
+    return runner.start_foreach_batch(staged, process, checkpoint, available_now)
 
 
 def track_depth_health(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
