@@ -129,3 +129,36 @@ def test_fill_empty_side(spark, data_dir, rule):
 
     again = V.fill_empty_side(filled, rule)
     assert_same(spark_rows(again, cols), spark_rows(filled, cols), cols, "fill twice")
+
+
+def test_rebuild_depth_book_removes_levels(spark, sf_small, tmp_path):
+    import datetime as dt
+    import decimal
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up depth frames for the test: a snapshot, then updates that remove levels with size 0.
+    def frame(bids, asks):
+        import json
+        return json.dumps([{"channel": "ok_sub_spotusd_btc_usd_depth", "data": {"bids": bids, "asks": asks}}])
+
+    payloads = [frame([["10", "1"], ["9", "1"]], [["11", "1"], ["12", "1"]]),
+                frame([["10", "0"]], [["10.5", "2"]]),
+                "{truncated",
+                frame([], [["10.5", "0"], ["11", "0"]])]
+    schema = pq.read_table(f"{sf_small}/feed_messages.parquet").schema
+    t0 = dt.datetime(2025, 2, 17, 9, 0, tzinfo=dt.timezone.utc)
+    rows = pa.table({
+        "seq": pa.array([5, 6, 7, 8], pa.int64()), "market": ["okcoin"] * 4,
+        "session_id": pa.array([1] * 4, pa.int64()), "channel": ["ok_sub_spotusd_btc_usd_depth"] * 4,
+        "symbol": ["btc_usd"] * 4,
+        "received_at": pa.array([t0 + dt.timedelta(seconds=i) for i in range(4)], schema.field("received_at").type),
+        "payload": payloads}).cast(schema)
+    pq.write_table(rows, str(tmp_path / "feed_messages.parquet"))
+    got = {r.seq: (r.best_bid, r.best_ask, r.bid_levels, r.ask_levels)
+           for r in feed_jobs.rebuild_depth_book(spark, str(tmp_path)).collect()}
+    d = decimal.Decimal
+    assert got == {5: (d("10"), d("11"), 2, 2), 6: (d("9"), d("10.5"), 1, 3), 8: (d("9"), d("12"), 1, 1)}
+    expected = {r[1]: r[2:] for r in ref.rebuild_books(str(tmp_path))}
+    assert got == expected
