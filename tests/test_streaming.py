@@ -163,3 +163,20 @@ def test_unlisted_first_frame_is_the_snapshot_in_batch_and_stream(spark, sf_smal
                                             available_now=True))
     streamed = sorted(r.seq for r in spark.read.parquet(out).collect())
     assert batch == streamed == [2, 3]
+
+
+def test_stream_best_quote_emits_closed_seconds_like_batch(spark, sf_mid):
+    """Replayed in one batch, nothing is late; every second the watermark closed equals the batch winner."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from venuespread.plans import stream_jobs
+
+    got = stream_jobs.stream_best_quote(spark, sf_mid, delay="20 seconds")
+    batch = quote_jobs.best_quote(spark, sf_mid)
+    last = batch.agg(F.max("quote_time")).first()[0]
+    closed = batch.where(F.col("quote_time") + F.expr("INTERVAL 1 SECOND") <= F.lit(last - dt.timedelta(seconds=20)))
+    cols = ["quote_time", "product", "topic", "partition", "offset", "market", "bid", "ask"]
+    assert got.count() > 0
+    assert_same(spark_rows(got, cols), spark_rows(closed, cols), cols, "closed seconds")
