@@ -81,3 +81,18 @@ def test_stream_quotes_equal_decoded(spark, sf_mid):
     expected = D.decode_quote(read_table(spark, sf_mid, "quote_log")).where("ok").drop("ok", "log_time")
     cols = got.columns
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "stream quotes")
+
+
+def test_scan_best_quotes_bounds_are_exclusive(spark, sf_mid):
+    import datetime as dt
+
+    rows = read_table(spark, sf_mid, "batch_winners")
+    t = rows.where(F.col("product") == "BTC-USD").agg(F.min("quote_time")).first()[0]
+    lo, hi = t, t + dt.timedelta(seconds=30)
+    got = store_jobs.scan_best_quotes(spark, sf_mid, "BTC-USD", lo, hi)
+    expected = rows.where((F.col("product") == "BTC-USD") & (F.col("quote_time") > F.lit(lo))
+                          & (F.col("quote_time") < F.lit(hi)))
+    cols = rows.columns
+    assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "scan bounds")
+    assert got.where(F.col("quote_time") == F.lit(lo)).count() == 0
+    assert store_jobs.scan_best_quotes(spark, sf_mid, "NO-SUCH").count() == 0

@@ -176,5 +176,5 @@ FROM ({_winners_sql()}) w, range(1, 6) t(k)
 WHERE (floor(epoch(quote_time) / 10) + k) * 10 - 50 < epoch(quote_time)
 """
 
-# All stored BTC-USD rows (no time bounds).
-SCAN_BEST_QUOTES_SQL = "SELECT * FROM batch_winners WHERE product = 'BTC-USD'"
+# All stored rows: no product and no time bounds given.
+SCAN_BEST_QUOTES_SQL = "SELECT * FROM batch_winners"

@@ -49,9 +49,9 @@ def rolling_spread_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rolling_spread_series(_stored(spark, data_dir))
 
 
-def scan_best_quotes(spark: SparkSession, data_dir: str, product: str | None = R.DEFAULT_PRODUCT,
+def scan_best_quotes(spark: SparkSession, data_dir: str, product: str | None = None,
                      lo=None, hi=None) -> DataFrame:
-    """Stored rows of one product and time range, with all their columns."""
+    """Stored rows of one product and time range, with all their columns (None: no restriction)."""
     return R.scan_best_quotes(_stored(spark, data_dir), product, lo, hi)
 
 
