@@ -31,6 +31,8 @@ MESSAGES = [
     (b'{"product": "BTC-USD", "time": "2024-02-30T00:00:00+0000", "market": "Cex"}', "bad_time"),
     (b'{"product": "BTC-USD", "time": "2024-01-01T00:00:01+0000", "market": "Bitstamp", "bids": "x", '
      b'"asks": 12345678901, "len_bids": 1}', None),
+    (b'{"product": "BTC-USD", "time": "2024-01-01T00:00:00+0000", "market": "Cex"} trailing', "not_json"),
+    (b'{"market": "Bitstamp", "product": "BTC-USD", "time": "2024-01-01T00:00:02+0000", "market": "Cex"}', None),
 ]
 
 
@@ -56,6 +58,7 @@ def test_reasons_and_fields(spark):
     assert okc.bid is None and okc.bid_levels == 0 and okc.ask == decimal.Decimal("6200.4")
     assert okc.quote_time.replace(tzinfo=None) == dt.datetime(2024, 1, 1)
     assert odd.bid is None and odd.ask is None and odd.bid_levels == 1 and odd.ask_levels is None
+    assert got[15].market == "Cex"  # a repeated key keeps its last value
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])

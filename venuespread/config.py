@@ -16,6 +16,15 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+# Session settings the jobs' semantics depend on.
+REQUIRED_SETTINGS = {
+    # Second, minute, hour and date cuts are UTC.
+    "spark.sql.session.timeZone": UTC,
+    # A JSON object that repeats a key keeps its last value instead of failing to parse.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "venuespread",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
@@ -28,7 +37,7 @@ def build_session(master: str | None = None, app_name: str = "venuespread",
     if master:
         builder = builder.master(master)
     settings = {
-        "spark.sql.session.timeZone": UTC,
+        **REQUIRED_SETTINGS,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -45,10 +54,11 @@ def build_session(master: str | None = None, app_name: str = "venuespread",
     return builder.getOrCreate()
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; second, minute, hour and date cuts depend on it."""
-    if spark.conf.get("spark.sql.session.timeZone") != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the settings the jobs' results depend on (UTC cuts, JSON repeated keys)."""
+    for key, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -64,8 +64,9 @@ def venue_time(market, v):
     cex = C.epoch_to_timestamp(C.json_text(v, "$.timestamp"), "s")
     coinbase = C.json_text(v, "$.time").try_cast("timestamp")
     okcoin = C.epoch_to_timestamp(C.json_text(v, "$[0].data.timestamp"), "ms")
-    return (F.when(m == "Bitstamp", bitstamp).when(m == "Cex", cex)
-            .when(m == "Coinbase", coinbase).when(m == "okcoin", okcoin))
+    obj, arr = S.is_object(v), S.is_array(v)
+    return (F.when((m == "Bitstamp") & obj, bitstamp).when((m == "Cex") & obj, cex)
+            .when((m == "Coinbase") & obj, coinbase).when((m == "okcoin") & arr, okcoin))
 
 
 def venue_latency(feeds: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def depth_quotes(v, channel) -> object:
     Returns an array of (element, bid, ask, bid_levels, ask_levels); elements of
     other channels (such as an addChannel acknowledgement) are skipped.
     """
-    elems = F.transform(C.json_array(v), lambda e, i: F.struct(
+    elems = F.transform(F.when(S.is_array(v), C.json_array(v)), lambda e, i: F.struct(
         i.alias("element"), C.json_text(e, "$.channel").alias("channel"),
         C.json_levels(e, "$.data.bids").alias("b"), C.json_levels(e, "$.data.asks").alias("a")))
     usable = F.filter(elems, lambda e: (e["channel"] == C.col(channel)) & e["b"].isNotNull() & e["a"].isNotNull())
@@ -118,7 +118,7 @@ def depth_quotes(v, channel) -> object:
 def frame_is_parsed(v, channel) -> object:
     """A depth frame is parsed when it is a JSON array whose first element is an object on the channel."""
     first = F.try_variant_get(C.col(v), "$[0]", "variant")
-    return F.coalesce(C.json_text(first, "$.channel") == C.col(channel), F.lit(False))
+    return F.coalesce(S.is_array(v) & (C.json_text(first, "$.channel") == C.col(channel)), F.lit(False))
 
 
 def frame_has_book(v) -> object:

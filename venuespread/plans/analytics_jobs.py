@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuespread.config import ensure_utc
+from venuespread.config import prepare_session
 from venuespread.operators import compaction as CP
 from venuespread.operators import decode as D
 from venuespread.operators import feed_quality as FQ
@@ -15,12 +15,12 @@ from venuespread.sources.tables import read_table
 
 
 def _quotes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return D.quotes(read_table(spark, data_dir, "quote_log", spread=True), distinct=distinct)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, "view_requests")
 
 
@@ -87,7 +87,7 @@ def approx_active_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_quotes_per_venue(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible random sample of decoded quotes from every venue."""
-    ensure_utc(spark)
+    prepare_session(spark)
     decoded = D.decode_messages(read_table(spark, data_dir, "quote_log", spread=True))
     sampled = SK.sample_quotes(decoded.where("ok"), fraction, seed)
     return D.distinct_messages(sampled).select("topic", "partition", "offset", "market", "product",
@@ -105,7 +105,7 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, "batch_winners")
 
 

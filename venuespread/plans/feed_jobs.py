@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespread.config import ensure_utc
+from venuespread.config import prepare_session
 from venuespread.functions import columns as C
 from venuespread.operators import depth_feed as DF
 from venuespread.operators import feed_quality as FQ
@@ -19,7 +19,7 @@ from venuespread.sources.tables import read_table
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, "feed_messages", spread=True)
 
 

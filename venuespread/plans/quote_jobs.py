@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespread.config import ensure_utc
+from venuespread.config import prepare_session
 from venuespread.operators import decode as D
 from venuespread.operators import selection as SEL
 from venuespread.sources.tables import read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, "quote_log", spread=True)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespread.config import ensure_utc, new_run_dir
+from venuespread.config import prepare_session, new_run_dir
 from venuespread.operators import reports as R
 from venuespread.plans import quote_jobs as QJ
 from venuespread.sources import best_quote_store as store
@@ -15,7 +15,7 @@ from venuespread.streaming import runner
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, "batch_winners")
 
 
@@ -76,7 +76,7 @@ def select_best_quotes(spark: SparkSession, data_dir: str, run_dir: str | None =
     The job appends per-batch winners; the read chooses again, which makes the
     result independent of batch boundaries, late messages and restarts.
     """
-    ensure_utc(spark)
+    prepare_session(spark)
     run_dir = run_dir or new_run_dir(spark, "select_best_quotes")
     table, rejects, checkpoint = runner.paths(run_dir, "best_quotes", "rejects", "checkpoint")
     query = QS.start_select_best_quotes(stream_landed_table(spark, data_dir, "quote_log"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuespread.config import ensure_utc, new_run_dir
+from venuespread.config import prepare_session, new_run_dir
 from venuespread.operators import decode as D
 from venuespread.sources.tables import read_table, stream_landed_table
 from venuespread.streaming import feed_stream as FS
@@ -19,7 +19,7 @@ from venuespread.streaming import runner
 
 
 def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
-    ensure_utc(spark)
+    prepare_session(spark)
     return run_dir or new_run_dir(spark, name)
 
 
