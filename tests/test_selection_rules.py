@@ -20,6 +20,7 @@ SCHEMA = ("quote_time timestamp, product string, topic string, partition int, of
 
 def quotes_df(spark, book):
     """One second of one product; book is a list of (bid, ask), None for a missing price, in arrival order."""
+    # Made-up quotes for the test, from venues named venue1, venue2, ...
     rows = []
     for i, (bid, ask) in enumerate(book):
         rows.append((T0, "BTC-USD", "asks", 0, i, T0 + dt.timedelta(milliseconds=i), f"venue{i + 1}",
