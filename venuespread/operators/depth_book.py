@@ -86,7 +86,9 @@ def rebuild_depth_book(feeds: DataFrame) -> DataFrame:
     frames = applied_frames(feeds)
     updates = level_updates(frames)
     session_end = frames.groupBy("session_id").agg(F.max("seq").alias("end_seq"))
-    max_seq = session_end.agg(F.max("end_seq")).first()[0]
+    # The tree's depth only needs an upper bound on seq: read it from the seq column alone.
+    max_seq = feeds.where((F.col("market") == S.DEPTH_MARKET) & (F.col("channel") == S.DEPTH_CHANNEL)).agg(
+        F.max("seq")).first()[0]
     if max_seq is None:
         return frames.sparkSession.createDataFrame(
             [], "session_id bigint, seq bigint, received_at timestamp, best_bid decimal(18,8), "

@@ -13,6 +13,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuespread.config import work_dir
 from venuespread.functions import columns as C
 from venuespread.operators.decode import LATEST_ORDER
 from venuespread.operators.selection import choose, ordering_struct
@@ -169,7 +170,11 @@ def currency_cycle_arbitrage(quotes: DataFrame, max_length: int | None = None) -
     one grouping per second, no joins and no per-second Python.  Candidate cycles
     are listed once from the distinct currencies, a set bounded by the listings.
     """
-    rates = conversion_rates(quotes)
+    # The per-second rates are small (one row per second and currency pair); checkpointing them to
+    # the shared folder lets the currency listing and the pricing both read them without decoding
+    # the quote log twice.
+    work_dir(quotes.sparkSession)
+    rates = conversion_rates(quotes).checkpoint(eager=True)
     currencies = [r[0] for r in rates.select(F.explode(F.array("src", "dst"))).distinct().collect()]
     cycles = simple_cycles(currencies, max_length)
     schema = "quote_time timestamp, best_gain double, cycle string"
