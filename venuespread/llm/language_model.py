@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .text import shingle_hashes, word_hashes, words_of
-from .text_runs import bucket_count, by_bucket, read_run, with_answers, write_runs
+from .text_runs import bucket_count, by_bucket, read_run, spread, with_answers, write_runs
 
 ORDER = 2
 BACKOFF = 0.4
@@ -78,9 +78,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         ends = np.cumsum([len(x) // 4 for x in table["low"].to_pylist()])
         return pa.table({"bucket": table["bucket"], "run": table["run"], "totals": pa.array([t.tobytes() for t in np.split(totals, ends[:-1])], pa.binary())})
 
-    asked = texts.repartition("run").mapInArrow(ask, "bucket bigint, run bigint, high binary, low binary, counts binary")
+    asked = spread(texts).mapInArrow(ask, "bucket bigint, run bigint, high binary, low binary, counts binary")
     answers = asked.groupBy("bucket").applyInArrow(add_up, "bucket bigint, run bigint, totals binary")
-    sizes = texts.repartition("run").mapInArrow(count_words, "n bigint")
+    sizes = spread(texts).mapInArrow(count_words, "n bigint")
     corpus_words = sizes.agg(F.sum("n")).first()[0] or 0
 
     def score(table: pa.Table) -> pa.Table:

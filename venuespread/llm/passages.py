@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .suffix_array import repeated_windows
 from .text import BASE, BASE_INVERSE, BYTE_VALUES, mixed, offsets_of, powers
-from .text_runs import bucket_count, by_bucket, read_run, with_answers, write_runs
+from .text_runs import bucket_count, by_bucket, read_run, spread, with_answers, write_runs
 
 PASSAGE_BYTES = 200
 MARK_BYTES = 32            # a passage is known by the least hash of its 32-byte pieces
@@ -138,9 +138,9 @@ def removed_ranges(texts: DataFrame, size: int) -> DataFrame:
         return pa.table({"run": pa.array(list(found), pa.int64()), "starts": pa.array([s for s, _ in found.values()], pa.list_(pa.int32())),
                          "ends": pa.array([e for _, e in found.values()], pa.list_(pa.int32()))})
 
-    asked = texts.repartition("run").mapInArrow(ask, "bucket bigint, run bigint, marks binary, often binary")
+    asked = spread(texts).mapInArrow(ask, "bucket bigint, run bigint, marks binary, often binary")
     answers = asked.groupBy("bucket").applyInArrow(compare, "bucket bigint, run bigint, often binary")
-    sent = texts.join(answers, "run").groupBy("run").applyInArrow(send, "bucket bigint, run bigint, texts array<binary>, places array<array<int>>")
+    sent = with_answers(texts, answers).where("bucket IS NOT NULL").groupBy("run").applyInArrow(send, "bucket bigint, run bigint, texts array<binary>, places array<array<int>>")
     return sent.groupBy("bucket").applyInArrow(sort, "run bigint, starts array<int>, ends array<int>")
 
 

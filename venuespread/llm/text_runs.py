@@ -62,5 +62,13 @@ def by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
 
 
 def with_answers(texts: DataFrame, answers: DataFrame) -> DataFrame:
-    """Every run with each of its answers, or with nulls; grouped by run next."""
-    return texts.join(answers, "run", "left")
+    """Every run with each of its answers, or with nulls; grouped by run next.
+
+    Answers grow with the corpus, so they are merged, never sent to every machine.
+    """
+    return texts.join(answers.hint("merge"), "run", "left")
+
+
+def spread(manifest: DataFrame, rows_each: int = 4) -> DataFrame:
+    """Deal the few small rows of a manifest to tasks by how much each stands for, not by their own size."""
+    return manifest.repartition(max(1, manifest.count() // rows_each))

@@ -21,6 +21,7 @@ from ..sources.tables import read_table
 from .range_coder import Block, Decoder, encode, frequency_table
 from .storage import SegmentWriter, read_segment, saved
 from .text import as_strings, runs
+from .text_runs import spread
 from .tokens import text_tokens, tokenizer_path
 
 SEGMENT_TOKENS = 4_000_000
@@ -131,7 +132,7 @@ def read_token_files(manifest: DataFrame, with_ids: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
-    return segments.select("path", "offset", "length", "start").repartition("path", "offset").mapInArrow(read, schema)
+    return spread(segments.select("path", "offset", "length", "start"), 1).mapInArrow(read, schema)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

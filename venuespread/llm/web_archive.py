@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import new_run_dir
 from ..sources.tables import read_table
 from .storage import SegmentWriter, read_segment, saved
+from .text_runs import spread
 
 SMALLEST_REVISIT = 100       # bytes of a payload that is worth referring to
 SEGMENT_BYTES = 8_000_000    # compressed bytes that one reader takes
@@ -121,7 +122,7 @@ def read_records(manifest: DataFrame, with_payload: bool = True) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
                         found, held = [], 0
 
-    return manifest.select("path", "offset", "length").repartition("path", "offset").mapInArrow(read, RECORDS)
+    return spread(manifest.select("path", "offset", "length"), 1).mapInArrow(read, RECORDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
