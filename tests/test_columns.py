@@ -69,3 +69,18 @@ def test_fence_keeps_rows_and_columns(spark):
     fenced = C.fence(df)
     assert fenced.columns == ["id", "y"]
     assert sorted(tuple(r) for r in fenced.where("y > 4").collect()) == [(3, 6), (4, 8)]
+
+
+def test_only_one_whole_json_value_is_accepted(spark):
+    """Deliberately malformed texts, made up for this test, beside valid ones."""
+    good = ['{"a":1}', ' {"a":[1,2]} ', "[]", '[{"a":1},{"b":2}]']
+    bad = ['{"a":1}{"b":2}', '{"a":1}}', '{"a":1} x }', "[1][2]", "[1],[2]", "", "{", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "p string").select(C.parse_json("p").isNotNull().alias("ok"))
+    assert [r.ok for r in df.collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_times_without_a_date_or_beyond_a_timestamp_are_null(spark):
+    df = spark.createDataFrame([("09:00",), ("2024",), ("2024-05-01T09:00:00.5Z",), ("2024-05-01",)], "t string")
+    assert [r[0] is not None for r in df.select(C.iso_to_timestamp("t")).collect()] == [False, False, True, False]
+    df = spark.createDataFrame([("253402300799",), ("253402300800",), ("1e99",), ("soon",), ("0",)], "t string")
+    assert [r[0] for r in df.select(C.epoch_to_timestamp("t").isNotNull()).collect()] == [True, False, False, False, True]

@@ -11,7 +11,6 @@ from venuespread.operators import compaction as CP
 from venuespread.plans import quote_jobs, store_jobs, stream_jobs
 from venuespread.sources import best_quote_store as store
 from venuespread.sources.tables import read_table
-from venuespread.streaming import feed_stream as FS
 from venuespread.streaming import quote_stream as QS
 
 from tests.oracle import assert_same, spark_rows
@@ -69,7 +68,8 @@ def test_stream_win_counts_equal_batch_counts(spark, sf_mid):
 def test_stream_feed_volume_equals_batch(spark, sf_mid):
     got = stream_jobs.stream_feed_volume(spark, sf_mid)
     feeds = read_table(spark, sf_mid, "feed_messages").dropDuplicates(["seq"])
-    expected = FS.merge_feed_volume(FS.feed_volume_partials(feeds))
+    expected = feeds.groupBy(F.date_trunc("minute", "received_at").alias("minute"), "market", "channel").agg(
+        F.count("*").alias("messages"), F.count_if(F.coalesce(F.length("payload"), F.lit(0)) == 0).alias("blank"))
     cols = ["minute", "market", "channel", "messages", "blank"]
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "feed volume")
 

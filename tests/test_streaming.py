@@ -84,7 +84,7 @@ def test_ingest_stream_across_batches(spark, sf_mid):
                                                 log_path=log))
     cols = ["seq", "element", "market", "product", "quote_time", "bid", "ask", "bid_levels", "ask_levels",
             "topic", "key"]
-    got = spark.read.parquet(out).select(*cols)
+    got = FS.ingested_quotes(spark, out).select(*cols)
     expected = V.ingest_venue_feeds(read_table(spark, sf_mid, "feed_messages"), listings)
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "ingest stream")
     # The published log decodes back to the same quotes, one message per quote.
@@ -100,24 +100,61 @@ def test_ingest_stream_across_batches(spark, sf_mid):
     assert decoded.where(~F.col("ok")).count() == 0
 
 
-@pytest.mark.parametrize("parts", [3])
-def test_late_quote_monitor_equals_batch(spark, sf_mid, parts):
+def newest_first(spark, src_dir: str, name: str, order: str, start, parts: int = 4) -> None:
+    """Land a table's files one by one, the newest first and the newest once more at the end, each in a run of its own."""
+    folder, files = split_table(src_dir, name, order, parts)
+    landing = os.path.join(folder, "reversed")
+    os.makedirs(landing)
+    for number, source in enumerate([*reversed(files), files[-1]]):
+        os.link(source, os.path.join(landing, f"arrival-{number:03d}.parquet"))
+        runner.run_to_end(start(stream_table(spark, landing, name, max_files_per_trigger=1)))
+
+
+def test_late_quotes_landing_newest_first(spark, sf_mid):
     from pyspark.sql import functions as F
 
     from venuespread.operators import decode as D
 
-    folder, files = split_table(sf_mid, "quote_log", "timestamp", parts)
-    run = tempfile.mkdtemp(prefix="late-")
-    partials, checkpoint = runner.paths(run, "partials", "checkpoint")
-    landing = staged_source(folder, files, parts)
-    stream = stream_table(spark, landing, "quote_log", max_files_per_trigger=1)
-    runner.run_to_end(QS.start_late_quote_monitor(stream, partials, checkpoint, available_now=True))
-    got = QS.merge_late_quote_partials(spark.read.parquet(partials))
-    decoded = D.decode_messages(read_table(spark, sf_mid, "quote_log")).dropDuplicates(["topic", "partition", "offset"])
-    expected = QS.merge_late_quote_partials(QS.late_quote_partials(decoded))
+    out, checkpoint = runner.paths(tempfile.mkdtemp(prefix="late-"), "lags", "checkpoint")
+    newest_first(spark, sf_mid, "quote_log", "timestamp", lambda s: QS.start_late_quote_monitor(s, out, checkpoint, available_now=True))
+    decoded = D.decode_messages(read_table(spark, sf_mid, "quote_log")).where("ok").dropDuplicates(["topic", "partition", "offset"])
+    lag = (F.unix_micros("log_time") - F.unix_micros("quote_time")) / 1e6
+    expected = decoded.groupBy(F.date_trunc("minute", "log_time").alias("minute"), "market").agg(
+        F.count("*").alias("quotes"), F.count(F.when(lag > 10, 1)).alias("late"), F.max(lag).alias("max_lag_seconds"))
     cols = ["minute", "market", "quotes", "late", "max_lag_seconds"]
-    assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "late quotes")
-    assert got.agg(F.sum("quotes")).first()[0] == decoded.where("ok").count()
+    assert_same(spark_rows(QS.late_quotes(spark, out), cols), spark_rows(expected, cols), cols, "late quotes")
+
+
+def test_feed_volume_landing_newest_first(spark, sf_small):
+    out, checkpoint = runner.paths(tempfile.mkdtemp(prefix="volume-"), "landed", "checkpoint")
+    newest_first(spark, sf_small, "feed_messages", "received_at", lambda s: FS.start_feed_volume(s, out, checkpoint, available_now=True))
+    got = FS.feed_volume(spark, out).groupBy().sum("messages").first()[0]
+    assert got == read_table(spark, sf_small, "feed_messages").select("seq").distinct().count()
+
+
+def test_ingest_landing_newest_first(spark, sf_small):
+    """Every landed message is either a quote of the batch job or in the quarantine, whatever order it came in."""
+    listings = read_table(spark, sf_small, "listings")
+    out, checkpoint = runner.paths(tempfile.mkdtemp(prefix="ingest-"), "messages", "checkpoint")
+    newest_first(spark, sf_small, "feed_messages", "seq", lambda s: FS.start_ingest_feeds(s, listings, out, checkpoint, available_now=True))
+    feeds = read_table(spark, sf_small, "feed_messages")
+    for got, expected in ((FS.ingested_quotes(spark, out), V.ingest_venue_feeds(feeds, listings)), (FS.ingest_rejects(spark, out), V.feed_rejects(feeds, listings))):
+        cols = expected.columns
+        assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "ingest")
+
+
+def test_streams_without_quotes_are_empty(spark, sf_small):
+    """Made-up logs for this test: one without rows, one that holds rejects only."""
+    from pyspark.sql import functions as F
+
+    from venuespread.plans import store_jobs, stream_jobs
+
+    log = read_table(spark, sf_small, "quote_log")
+    for rows in (log.limit(0), log.limit(5).withColumn("value", F.encode(F.lit("{"), "UTF-8"))):
+        folder = tempfile.mkdtemp(prefix="no-quotes-")
+        rows.coalesce(1).write.parquet(os.path.join(folder, "quote_log.parquet"))
+        for job in (store_jobs.select_best_quotes, stream_jobs.stream_quotes, stream_jobs.stream_late_quote_monitor, stream_jobs.stream_venue_win_counts):
+            assert job(spark, folder).count() == 0, job.__name__
 
 
 def test_select_keeps_messages_arriving_out_of_time_order(spark, sf_mid):
@@ -161,7 +198,7 @@ def test_unlisted_first_frame_is_the_snapshot_in_batch_and_stream(spark, sf_smal
     out, checkpoint = runner.paths(tempfile.mkdtemp(prefix="snapshot-run-"), "quotes", "checkpoint")
     runner.run_to_end(FS.start_ingest_feeds(stream_table(spark, folder, "feed_messages"), listings, out, checkpoint,
                                             available_now=True))
-    streamed = sorted(r.seq for r in spark.read.parquet(out).collect())
+    streamed = sorted(r.seq for r in FS.ingested_quotes(spark, out).collect())
     assert batch == streamed == [2, 3]
 
 

@@ -48,8 +48,14 @@ def to_price(value) -> Column:
 
 
 def parse_json(text) -> Column:
-    """Text to a semi-structured value; null when the text is not valid JSON."""
-    return F.try_parse_json(col(text))
+    """Text to a semi-structured value; null when the text is not exactly one JSON value.
+
+    The parser stops after a first complete value.  Put in a list before a zero,
+    a text with anything behind its value no longer gives a list of two.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(",0]")))
+    alone = F.array_size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(value, path: str | None = None) -> Column:
@@ -154,8 +160,14 @@ def mid_price(bid, ask) -> Column:
     return (col(bid).cast("double") + col(ask).cast("double")) / 2.0
 
 
-# Epoch values beyond this many seconds (about the year 5138) are read as unreadable.
-MAX_EPOCH_SECONDS = 100_000_000_000
+# The first and the last second that a timestamp can hold (years 1 to 9999).
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def iso_to_timestamp(text) -> Column:
+    """Full ISO-8601 date and time to a timestamp; null for anything else, such as a time without a date."""
+    return F.when(col(text).rlike(ISO_TIME_REGEX), col(text).try_cast("timestamp"))
 
 
 def epoch_to_timestamp(value, unit: str = "s") -> Column:
@@ -165,7 +177,7 @@ def epoch_to_timestamp(value, unit: str = "s") -> Column:
     """
     scale = {"s": 1, "ms": 1_000, "us": 1_000_000}[unit]
     number = col(value).try_cast("double")
-    in_range = F.abs(number) < F.lit(float(MAX_EPOCH_SECONDS * scale))
+    in_range = number.between(*[F.lit(float(bound * scale)) for bound in EPOCH_SECONDS])
     micros = F.when(in_range, F.round(number * (1_000_000 // scale))).cast("long")
     return F.timestamp_micros(micros)
 

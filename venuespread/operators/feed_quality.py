@@ -62,7 +62,7 @@ def venue_time(market, v):
     m = F.col(market) if isinstance(market, str) else market
     bitstamp = C.epoch_to_timestamp(C.json_text(v, "$.microtimestamp"), "us")
     cex = C.epoch_to_timestamp(C.json_text(v, "$.timestamp"), "s")
-    coinbase = C.json_text(v, "$.time").try_cast("timestamp")
+    coinbase = C.iso_to_timestamp(C.json_text(v, "$.time"))
     okcoin = C.epoch_to_timestamp(C.json_text(v, "$[0].data.timestamp"), "ms")
     obj, arr = S.is_object(v), S.is_array(v)
     return (F.when((m == "Bitstamp") & obj, bitstamp).when((m == "Cex") & obj, cex)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespread.functions import columns as C
-from venuespread.operators.joins import broadcast_if_small
 from venuespread.sources import feeds as S
 
 QUOTE_COLUMNS = ["seq", "element", "market", "product", "quote_time", "bid", "ask",
@@ -20,12 +19,12 @@ QUOTE_COLUMNS = ["seq", "element", "market", "product", "quote_time", "bid", "as
 
 EMPTY_SIDE_RULES = ("zero", "null")
 
-_SIDE = "struct<element:int,bid:decimal(18,8),ask:decimal(18,8),bid_levels:int,ask_levels:int>"
+SIDE = "struct<element:int,bid:decimal(18,8),ask:decimal(18,8),bid_levels:int,ask_levels:int>"
 
 
 def filter_listings(feeds: DataFrame, listings: DataFrame) -> DataFrame:
     """Messages of subscribed products: market and symbol match a listing exactly."""
-    subs = broadcast_if_small(listings.select("market", "symbol", "product").dropDuplicates(["market", "symbol"]))
+    subs = listings.select("market", "symbol", "product").dropDuplicates(["market", "symbol"])
     msgs = S.distinct_messages(feeds.select("seq", "market", "symbol"))
     return msgs.join(subs, ["market", "symbol"]).select("seq", "market", "symbol", "product")
 
@@ -183,9 +182,9 @@ def skip_first_snapshot(feeds: DataFrame) -> DataFrame:
 
 def listing_routes(listings: DataFrame) -> DataFrame:
     """Listings keyed by (market, symbol, channel) with the product, feed kind, topic and key."""
-    return broadcast_if_small(listings.select(
+    return listings.select(
         "market", "symbol", "channel", F.col("product").alias("_product"), "feed",
-        "topic", F.col("msg_key").alias("key")).dropDuplicates(["market", "symbol", "channel"]))
+        "topic", F.col("msg_key").alias("key")).dropDuplicates(["market", "symbol", "channel"])
 
 
 def stage_messages(parsed: DataFrame) -> DataFrame:
@@ -201,7 +200,7 @@ def stage_messages(parsed: DataFrame) -> DataFrame:
     feed = F.col("feed")
     quotes = (F.when(feed == "book", book_quote)
               .when(feed == "ticker", ticker_quote)
-              .when(feed == "depth", depth_quotes("_v", "channel"))).cast(f"array<{_SIDE}>")
+              .when(feed == "depth", depth_quotes("_v", "channel"))).cast(f"array<{SIDE}>")
     return parsed.select(
         "seq", "session_id", "market", "channel", "feed", F.col("_product").alias("product"),
         "topic", "key", "received_at",

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespread.config import prepare_session
+from venuespread.config import new_run_dir, prepare_session
 from venuespread.functions import columns as C
 from venuespread.operators import depth_feed as DF
 from venuespread.operators import feed_quality as FQ
@@ -15,12 +17,13 @@ from venuespread.operators import reports as R
 from venuespread.operators import selection as SEL
 from venuespread.operators import venues as V
 from venuespread.sources import feeds as S
+from venuespread.sources import quote_log as QL
 from venuespread.sources.tables import read_table
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, data_dir, "feed_messages", spread=True)
+    return read_table(spark, data_dir, "feed_messages")
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +89,15 @@ def route_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.route_quotes(ingest_venue_feeds(spark, data_dir))
 
 
-def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingested quotes encoded as keyed JSON wire quotes."""
-    return V.encode_quotes(ingest_venue_feeds(spark, data_dir))
+def publish_quotes(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Write ingested quotes to the quote log as keyed JSON, and read back what this run wrote.
+
+    Without ``log_path`` a fresh log under the shared work folder is used.
+    """
+    path = os.path.join(log_path or new_run_dir(spark, "quote_log"), f"run={uuid.uuid4().hex}")
+    encoded = V.encode_quotes(ingest_venue_feeds(spark, data_dir))
+    QL.write_wire_quotes(encoded, path)
+    return QL.read_wire_quotes(spark, path).select(encoded.columns)
 
 
 def scan_order_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def select_best_quotes(spark: SparkSession, data_dir: str, run_dir: str | None =
     query = QS.start_select_best_quotes(stream_landed_table(spark, data_dir, "quote_log"),
                                         table, rejects, checkpoint, available_now=True)
     runner.run_to_end(query)
-    return QS.choose_on_read(spark.read.parquet(table))
+    return QS.choose_on_read(QS.stored_winners(spark, table))
 
 
 def backfill_best_quotes(spark: SparkSession, data_dir: str, date_from=None, date_to=None,

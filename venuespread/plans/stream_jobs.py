@@ -29,7 +29,7 @@ def stream_quotes(spark: SparkSession, data_dir: str, run_dir: str | None = None
     out, rejects, checkpoint = runner.paths(run_dir, "quotes", "rejects", "checkpoint")
     runner.run_to_end(QS.start_stream_quotes(stream_landed_table(spark, data_dir, "quote_log"),
                                              out, rejects, checkpoint, available_now=True))
-    return QS.read_distinct(spark, out).select("topic", "partition", "offset", *D.QUOTE_FIELDS)
+    return QS.decoded_quotes(spark, out).select("topic", "partition", "offset", *D.QUOTE_FIELDS)
 
 
 def stream_best_quote(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -48,7 +48,7 @@ def stream_late_quote_monitor(spark: SparkSession, data_dir: str, run_dir: str |
     partials, checkpoint = runner.paths(run_dir, "partials", "checkpoint")
     runner.run_to_end(QS.start_late_quote_monitor(stream_landed_table(spark, data_dir, "quote_log"),
                                                   partials, checkpoint, available_now=True))
-    return QS.merge_late_quote_partials(spark.read.parquet(partials))
+    return QS.late_quotes(spark, partials)
 
 
 def stream_venue_win_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_venue_win_counts(spark: SparkSession, data_dir: str, run_dir: str | N
     winners, counts, checkpoint = runner.paths(run_dir, "winners", "counts", "checkpoint")
     runner.run_to_end(QS.start_venue_win_counts(stream_landed_table(spark, data_dir, "quote_log"),
                                                 winners, counts, checkpoint, available_now=True))
-    return spark.read.parquet(counts).select("minute", "product", "market", "seconds_won")
+    return runner.read_partitions(spark, counts, "minute timestamp, product string, market string, seconds_won bigint", "minute_id bigint").drop("minute_id")
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str, run_dir: str | None
                                             listings, out, checkpoint, available_now=True, log_path=log))
     cols = ["seq", "element", "market", "product", "quote_time", "bid", "ask", "bid_levels", "ask_levels",
             "topic", "key"]
-    return spark.read.parquet(out).select(*cols)
+    return FS.ingested_quotes(spark, out).select(*cols)
 
 
 def stream_depth_feed_health(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -87,4 +87,4 @@ def stream_feed_volume(spark: SparkSession, data_dir: str, run_dir: str | None =
     partials, checkpoint = runner.paths(run_dir, "partials", "checkpoint")
     runner.run_to_end(FS.start_feed_volume(stream_landed_table(spark, data_dir, "feed_messages"),
                                            partials, checkpoint, available_now=True))
-    return FS.merge_feed_volume(spark.read.parquet(partials))
+    return FS.feed_volume(spark, partials)

@@ -99,7 +99,7 @@ def scan_ticker_feed(feeds: DataFrame) -> DataFrame:
         field(C.json_price("_v", "$.best_bid")).alias("best_bid"),
         field(C.json_price("_v", "$.best_ask")).alias("best_ask"),
         (obj & C.json_has("_v", "$.time")).alias("has_time"),
-        field(C.json_text("_v", "$.time").try_cast("timestamp")).alias("venue_time"),
+        field(C.iso_to_timestamp(C.json_text("_v", "$.time"))).alias("venue_time"),
         field(C.json_text("_v", "$.sequence").try_cast("bigint")).alias("sequence"),
     )
 

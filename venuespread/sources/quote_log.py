@@ -26,6 +26,12 @@ def write_wire_quotes(encoded: DataFrame, path: str) -> None:
     as_log_rows(encoded).write.mode("append").partitionBy("topic").parquet(path)
 
 
+def read_wire_quotes(spark, path: str) -> DataFrame:
+    """The wire quotes of a log written by :func:`write_wire_quotes`, key and value as text."""
+    log = spark.read.schema("key binary, value binary, seq bigint, element int, topic string").parquet(path)
+    return log.withColumn("key", F.decode("key", "UTF-8")).withColumn("value", F.decode("value", "UTF-8"))
+
+
 def write_wire_quotes_kafka(encoded: DataFrame, bootstrap_servers: str) -> None:
     """Publish wire quotes to Kafka topics, each write acknowledged by all in-sync replicas."""
     (as_log_rows(encoded).select("topic", "key", "value").write.format("kafka")

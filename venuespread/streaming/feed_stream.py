@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -27,8 +27,6 @@ from venuespread.sources import feeds as S
 from venuespread.sources import quote_log as QL
 from venuespread.streaming import runner
 
-DEDUP_DELAY = "1 hour"
-
 # The state function below runs on executors; ship it by value so that
 # executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,22 +37,38 @@ HEALTH_STATE = ("snapshot_seen boolean, last_seq long, frames long, bad_frames l
                 "streak long, max_streak long, trip_seq long")
 
 
-def distinct_feed(feed_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Copies of a landed message (same seq, identical row) removed within the delay."""
-    return feed_stream.withWatermark("received_at", delay).dropDuplicates(["seq", "received_at"])
+STAGED = f"""seq bigint, session_id bigint, market string, channel string, feed string, product string, topic string,
+             key string, received_at timestamp, _blank boolean, _json boolean, _time_key boolean, _ticker_ok boolean,
+             parsed boolean, quotes array<{V.SIDE}>"""
+LANDED = "seq bigint, minute timestamp, market string, channel string, blank boolean"
 
 
 def staged_stream(feed_stream: DataFrame, listings: DataFrame) -> DataFrame:
-    """Landed messages parsed once and staged, copies removed within the watermark delay.
+    """Landed messages parsed once and staged as small rows, one per message, copies included."""
+    msgs = feed_stream.join(V.listing_routes(listings), ["market", "symbol", "channel"], "left")
+    return V.stage_messages(S.with_parsed_payload(msgs))
+
+
+def ingested_messages(spark: SparkSession, path: str) -> DataFrame:
+    """All messages that the ingest stream has stored, once each, with the reason why one yields no quote.
 
-    Messages that can neither yield a quote nor be a depth snapshot (unlisted
-    and not a depth frame) are dropped here; copies are removed after staging,
-    so the de-duplication shuffle moves small rows, not payloads.
+    A depth session's snapshot is its first parsed frame by seq.  It is looked for
+    here, among all stored frames, so frames may arrive late and in any order.
     """
-    msgs = feed_stream.join(V.listing_routes(listings), ["market", "symbol", "channel"], "left")
-    staged = V.stage_messages(S.with_parsed_payload(msgs))
-    useful = staged.where(F.col("feed").isNotNull() | F.col("parsed"))
-    return distinct_feed(useful)
+    staged = runner.read_sink(spark, path, STAGED)
+    snapshots = staged.where("parsed").groupBy("session_id").agg(F.min("seq").alias("snapshot_seq"))
+    return V.with_snapshot_reason(staged, snapshots)
+
+
+def ingested_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """The quotes of the ingest stream."""
+    return V.quote_rows(ingested_messages(spark, path))
+
+
+def ingest_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine of the ingest stream: every message without a quote, with its reason."""
+    messages = ingested_messages(spark, path).where(F.col("reason").isNotNull())
+    return messages.select("seq", "session_id", "market", "channel", "received_at", "reason")
 
 
 def snapshot_state(staged: DataFrame, state_path: str, batch_id: int) -> DataFrame:
@@ -88,28 +102,30 @@ def ingest_batch(staged: DataFrame, state_path: str, batch_id: int) -> DataFrame
 def start_ingest_feeds(feed_stream: DataFrame, listings: DataFrame, out: str, checkpoint: str,
                        available_now: bool = False, log_path: str | None = None,
                        state_path: str | None = None):
-    """Normalise landed messages continuously into quotes and publish them to the quote log.
-
-    Each micro-batch writes its quotes (and, with ``log_path``, their keyed JSON
-    wire form by topic) under its batch id, replacing an earlier attempt of the
-    same batch, so a restart neither loses nor repeats a quote.  Snapshot state
-    goes to ``state_path`` (by default beside ``out``).
+    """Normalise landed messages continuously and publish their quotes to the quote log.
+
+    Each micro-batch writes its staged messages, quotes and rejects alike, under
+    its batch id, replacing an earlier attempt of the same batch, so a restart
+    neither loses nor repeats one; read them with :func:`ingested_quotes` and
+    :func:`ingest_rejects`.  With ``log_path`` the batch's quotes also go to the
+    log as keyed JSON by topic.  The log cannot be changed later: it leaves out the
+    first depth frame of a session that has arrived so far, kept in ``state_path``
+    (by default beside ``out``).
     """
     state_path = state_path or os.path.join(os.path.dirname(out.rstrip("/")), "snapshot_state")
     staged = staged_stream(feed_stream, listings)
 
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         df = df.persist()
         try:
-            quotes = ingest_batch(df, state_path, batch_id).persist()
-            runner.write_batch_partition(quotes, out, batch_id)
+            if df.isEmpty():
+                return
+            runner.write_batch_partition(df, out, batch_id)
             if log_path:
+                quotes = ingest_batch(S.distinct_messages(df), state_path, batch_id)
                 wire = QL.as_log_rows(V.encode_quotes(quotes)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 (wire.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("topic", "batch_id").parquet(log_path))
-            quotes.unpersist()
         finally:
             df.unpersist()
 
@@ -172,26 +188,21 @@ def start_depth_feed_health(feed_stream: DataFrame, out: str, checkpoint: str, a
     return runner.start_parquet_sink(depth_health_stream(feed_stream), out, checkpoint, available_now)
 
 
-def feed_volume_partials(feeds: DataFrame) -> DataFrame:
-    return feeds.groupBy(F.date_trunc("minute", "received_at").alias("minute"), "market", "channel").agg(
-        F.count(F.lit(1)).alias("messages"), F.count(F.when(S.is_blank("payload"), 1)).alias("blank"))
-
-
-def merge_feed_volume(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("minute", "market", "channel").agg(
-        F.sum("messages").cast("bigint").alias("messages"), F.sum("blank").cast("bigint").alias("blank"))
+def start_feed_volume(feed_stream: DataFrame, out: str, checkpoint: str, available_now: bool = False):
+    """Note the minute, market and channel of every landed message, for :func:`feed_volume`."""
+    landed = feed_stream.select("seq", F.date_trunc("minute", "received_at").alias("minute"), "market", "channel",
+                                S.is_blank("payload").alias("blank"))
 
+    def process(df, batch_id):
+        runner.write_batch_partition(df, out, batch_id)
 
-def start_feed_volume(feed_stream: DataFrame, partials_path: str, checkpoint: str, available_now: bool = False):
-    """Messages and blank payloads per minute, market and channel; batch partials merged on read."""
-    msgs = distinct_feed(feed_stream)
+    return runner.start_foreach_batch(landed, process, checkpoint, available_now)
 
-    def process(df, batch_id):
-        if df.isEmpty():
-            return
-        runner.write_batch_partition(feed_volume_partials(df), partials_path, batch_id)
 
-    return runner.start_foreach_batch(msgs, process, checkpoint, available_now)
+def feed_volume(spark: SparkSession, path: str) -> DataFrame:
+    """Messages and blank payloads per minute, market and channel, each message once however late it landed."""
+    return runner.read_sink(spark, path, LANDED).groupBy("minute", "market", "channel").agg(
+        F.count("*").alias("messages"), F.count_if("blank").alias("blank"))
 
 
 # Reference SQL (DuckDB dialect): landed messages and blank payloads per minute, market and channel.

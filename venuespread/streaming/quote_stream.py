@@ -3,10 +3,8 @@
 The log is read as a stream of Parquet appends (on a cluster, the same code
 reads a Kafka source with the same columns).  Copies of a message (offsets read
 twice, batches replayed after a failure) are identical rows: jobs whose result
-is a maximum ignore them, sinks read back with ``read_distinct`` drop them, and
-only the counting monitors remove them in the stream, with a watermarked
-de-duplication on (topic, partition, offset, log time) whose state is kept for
-the watermark delay.
+is a maximum ignore them, and sinks are read back with each row once, however late
+a copy came.
 """
 
 from __future__ import annotations
@@ -19,19 +17,14 @@ from venuespread.operators import decode as D
 from venuespread.operators import selection as SEL
 from venuespread.streaming import runner
 
-DEDUP_DELAY = "10 minutes"
 WINNER_FIELDS = ["market", "bid", "ask", "bid_levels", "ask_levels", "log_time", "topic", "partition", "offset"]
 SELECT_COLUMNS = ["id", "quote_time", "product", "market", "bid", "ask", "bid_levels", "ask_levels", "quote_date"]
 
 
-def distinct_decoded(log_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Decode the stream, then remove copies of a message across micro-batches.
-
-    Decoding first means the de-duplication shuffle moves typed quotes rather
-    than raw values; state is bounded by the watermark delay on log time.
-    """
-    decoded = D.decode_messages(log_stream)
-    return decoded.withWatermark("log_time", delay).dropDuplicates(["topic", "partition", "offset", "log_time"])
+DECODED = f"topic string, partition int, offset bigint, market string, product string, quote_time timestamp, bid decimal(18,8), ask decimal(18,8), bid_levels int, ask_levels int"
+LAGS = "topic string, partition int, offset bigint, minute timestamp, market string, lag double"
+WINNERS = """quote_time timestamp, product string, market string, bid decimal(18,8), ask decimal(18,8), bid_levels int, ask_levels int,
+             log_time timestamp, topic string, partition int, offset bigint, id string"""
 
 
 def batch_winners(decoded: DataFrame) -> DataFrame:
@@ -51,10 +44,10 @@ def choose_on_read(stored: DataFrame) -> DataFrame:
 
 def select_best_quotes_batch(decoded: DataFrame, batch_id: int, table: str, rejects: str) -> None:
     """One micro-batch of the selection job: quarantine rejects, append the batch's winners."""
-    if decoded.isEmpty():
-        return
     decoded = decoded.persist()
     try:
+        if decoded.isEmpty():
+            return
         bad = decoded.where(~F.col("ok")).select("topic", "partition", "offset",
                                                  F.col("log_time").alias("timestamp"), "reason")
         runner.write_batch_partition(bad, rejects, batch_id)
@@ -89,15 +82,15 @@ def start_stream_quotes(log_stream: DataFrame, out: str, rejects: str, checkpoin
     """Decode the log continuously: typed quotes to one sink, rejects to the quarantine.
 
     Each batch writes under its batch id; a message read in two batches is
-    written twice and appears once when the sink is read with :func:`read_distinct`.
+    written twice and appears once when the sink is read with :func:`decoded_quotes`.
     """
     decoded = D.decode_messages(log_stream)
 
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         df = df.persist()
         try:
+            if df.isEmpty():
+                return
             runner.write_batch_partition(
                 df.where(F.col("ok")).select("topic", "partition", "offset", *D.QUOTE_FIELDS), out, batch_id)
             runner.write_batch_partition(
@@ -126,34 +119,22 @@ def start_stream_best_quote(log_stream: DataFrame, out: str, checkpoint: str, de
     return runner.start_parquet_sink(rows, out, checkpoint, available_now)
 
 
-def late_quote_partials(decoded: DataFrame, late_after: float = 10.0) -> DataFrame:
-    """Per (minute of log time, venue): quotes, late quotes and the largest lag, for one batch."""
-    quotes = decoded.where(F.col("ok"))
+def start_late_quote_monitor(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = False):
+    """Note how far every accepted message reached the log behind its quote time, for :func:`late_quotes`."""
+    quotes = D.decode_messages(log_stream).where(F.col("ok"))
     lag = (F.unix_micros("log_time") - F.unix_micros("quote_time")) / 1_000_000.0
-    return quotes.select(F.date_trunc("minute", "log_time").alias("minute"), "market", lag.alias("lag")) \
-        .groupBy("minute", "market").agg(
-            F.count(F.lit(1)).alias("quotes"),
-            F.count(F.when(F.col("lag") > late_after, 1)).alias("late"),
-            F.max("lag").alias("max_lag_seconds"))
-
-
-def merge_late_quote_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("minute", "market").agg(
-        F.sum("quotes").cast("bigint").alias("quotes"), F.sum("late").cast("bigint").alias("late"),
-        F.max("max_lag_seconds").alias("max_lag_seconds"))
+    lags = quotes.select("topic", "partition", "offset", F.date_trunc("minute", "log_time").alias("minute"), "market", lag.alias("lag"))
 
+    def process(df, batch_id):
+        runner.write_batch_partition(df, out, batch_id)
 
-def start_late_quote_monitor(log_stream: DataFrame, partials_path: str, checkpoint: str,
-                             available_now: bool = False):
-    """Per minute and venue, how late quotes reach the log; batch partials merged on read."""
-    decoded = distinct_decoded(log_stream)
+    return runner.start_foreach_batch(lags, process, checkpoint, available_now)
 
-    def process(df, batch_id):
-        if df.isEmpty():
-            return
-        runner.write_batch_partition(late_quote_partials(df), partials_path, batch_id)
 
-    return runner.start_foreach_batch(decoded, process, checkpoint, available_now)
+def late_quotes(spark: SparkSession, path: str, late_after: float = 10.0) -> DataFrame:
+    """Quotes, late quotes and the largest lag per minute of log time and venue, each message once however late it came."""
+    return runner.read_sink(spark, path, LAGS).groupBy("minute", "market").agg(
+        F.count("*").alias("quotes"), F.count_if(F.col("lag") > late_after).alias("late"), F.max("lag").alias("max_lag_seconds"))
 
 
 def start_venue_win_counts(log_stream: DataFrame, winners_path: str, counts_path: str, checkpoint: str,
@@ -169,15 +150,17 @@ def start_venue_win_counts(log_stream: DataFrame, winners_path: str, counts_path
     decoded = D.decode_messages(kept)
 
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         spark = df.sparkSession
         winners = batch_winners(df).withColumn("minute_id", minute_id("quote_time"))
         winners = winners.persist()
         try:
+            first, last = winners.agg(F.min("minute_id"), F.max("minute_id")).first()
+            if first is None:  # no message of the batch is a quote
+                return
             winners.write.mode("append").partitionBy("minute_id").parquet(winners_path)
             touched = winners.select("minute_id").distinct()
-            stored = spark.read.parquet(winners_path).join(touched, "minute_id", "left_semi")
+            # The literal bounds let Spark skip the folders of all other minutes.
+            stored = spark.read.parquet(winners_path).where(F.col("minute_id").between(first, last)).join(touched, "minute_id", "left_semi")
             counts = win_counts(choose_on_read(stored)).withColumn("minute_id", minute_id("minute"))
             (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("minute_id").parquet(counts_path))
@@ -198,9 +181,14 @@ def win_counts(winners: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("seconds_won"))
 
 
-def read_distinct(spark: SparkSession, path: str) -> DataFrame:
-    """A per-batch sink read back once per row: replayed batches and copies repeat identical rows."""
-    return spark.read.parquet(path).drop("batch_id").distinct()
+def stored_winners(spark: SparkSession, path: str) -> DataFrame:
+    """The live table of :func:`start_select_best_quotes`; empty before the first winner."""
+    return runner.read_partitions(spark, path, WINNERS, "quote_date date, batch_id bigint")
+
+
+def decoded_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """The quotes of :func:`start_stream_quotes`, once each."""
+    return runner.read_sink(spark, path, DECODED)
 
 
 # Reference SQL (DuckDB dialect) for the final results of the stream jobs.

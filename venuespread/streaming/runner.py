@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 PROCESSING_INTERVAL = "10 seconds"
@@ -51,3 +52,19 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def read_partitions(spark: SparkSession, path: str, columns: str, more: str) -> DataFrame:
+    """A partitioned sink with a fixed schema; empty when no batch has written anything yet."""
+    schema = f"{columns}, {more}"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_sink(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A sink written per batch, its rows once each: replayed batches and copies repeat identical rows."""
+    return read_partitions(spark, path, columns, "batch_id bigint").drop("batch_id").distinct()
