@@ -21,7 +21,7 @@ KINDS = ("assign", "access", "hex", "learned")
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 SAMPLE_TEXTS = 20_000   # that the field learns from, about
-WINDOWS = 6_000         # stretches of tokens kept of them at most
+WINDOWS = 3_000         # stretches of tokens kept of them at most
 REACH = 12              # tokens on either side of a stretch's middle
 BUCKETS = 1024          # hashed words
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -89,7 +89,7 @@ def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def train(features: np.ndarray, labels: np.ndarray, rounds: int = 120) -> Field:
+def train(features: np.ndarray, labels: np.ndarray, rounds: int = 60) -> Field:
     """Maximum likelihood with a penalty on large weights; features: stretches x tokens x features, labels: stretches x tokens."""
     n, length, _ = features.shape
     size = sum(GROUPS)
