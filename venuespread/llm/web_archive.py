@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import uuid
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from .text_runs import spread
 
 SMALLEST_REVISIT = 100       # bytes of a payload that is worth referring to
 SEGMENT_BYTES = 8_000_000    # compressed bytes that one reader takes
+STEP_BYTES = 8192            # compressed bytes unpacked at a time
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard's namespace for URLs
 MANIFEST = "path string, offset bigint, length bigint, n_records bigint"
 RECORDS = """record_id string, record_type string, concurrent_to string, target_uri string, refers_to string,
@@ -88,6 +90,22 @@ def write_archives(pages: DataFrame, folder: str, captured_at: dt.datetime | Non
     return saved(known.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(write, MANIFEST), "archives")
 
 
+def members(data: bytes) -> Iterator[bytes]:
+    """The contents of the gzip members that stand one after another in data."""
+    view, at = memoryview(data), 0
+    while at < len(view):
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            # Small steps: what a step holds beyond its member is copied.
+            step = view[at:at + STEP_BYTES]
+            if not step:
+                raise ValueError("the archive ends inside a record")
+            parts.append(unpacker.decompress(step))
+            at += len(step)
+        at -= len(unpacker.unused_data)
+        yield b"".join(parts)
+
+
 def parse_record(data: bytes, with_block: bool) -> tuple:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
@@ -112,15 +130,14 @@ def read_records(manifest: DataFrame, with_payload: bool = True) -> DataFrame:
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                data, found, held = read_segment(row["path"], row["offset"], row["length"]), [], 0
-                while data:
-                    unpacker = zlib.decompressobj(31)
-                    text = unpacker.decompress(data) + unpacker.flush()
-                    found.append(parse_record(text, with_payload))
-                    data, held = unpacker.unused_data, held + len(text)
-                    if held > SEGMENT_BYTES or not data:
+                found, held = [], 0
+                for text in members(read_segment(row["path"], row["offset"], row["length"])):
+                    if held > SEGMENT_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
                         found, held = [], 0
+                    found.append(parse_record(text, with_payload))
+                    held += len(text)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
     return spread(manifest.select("path", "offset", "length"), 1).mapInArrow(read, RECORDS)
 
