@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("listings", "feed_messages", "quote_log", "batch_winners", "view_requests")
+TABLES = ("listings", "feed_messages", "quote_log", "batch_winners", "view_requests", "depth_updates")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

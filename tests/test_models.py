@@ -56,7 +56,7 @@ def test_anomaly_scores_match_brute_force(spark, quotes):
         for r in grp.sample(min(len(grp), 15), random_state=1).itertuples():
             base = grp[(grp.minute >= r.minute - pd.Timedelta(minutes=10)) & (grp.minute < r.minute)]
             s = base["spread"].dropna().astype(float)
-            if len(s) >= 2 and s.std() > 0 and r.spread is not None and not pd.isna(r.spread):
+            if len(s) >= MD.BASELINE_QUOTES and s.std() > 0 and r.spread is not None and not pd.isna(r.spread):
                 expect = abs(r.spread - s.mean()) / s.std()
                 actual = got.loc[(r.topic, r.partition, r.offset), "spread_z"]
                 assert math.isclose(actual, expect, rel_tol=1e-6, abs_tol=1e-9)

@@ -8,8 +8,6 @@ number of venues however busy a product or second is.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,52 +147,37 @@ def conversion_rates(quotes: DataFrame) -> DataFrame:
     return edges.groupBy("quote_time", "src", "dst").agg(F.max("rate").alias("rate"))
 
 
-def simple_cycles(currencies, max_length: int | None = None) -> list[list[str]]:
-    """Every closed path over the currencies visiting none twice, written once from its smallest member."""
-    nodes = sorted(currencies)
-    limit = len(nodes) if max_length is None else min(max_length, len(nodes))
-    cycles = []
-    for k in range(2, limit + 1):
-        for path in itertools.permutations(nodes, k):
-            if path[0] == min(path):
-                cycles.append(list(path))
-    return cycles
-
-
 def currency_cycle_arbitrage(quotes: DataFrame, max_length: int | None = None) -> DataFrame:
     """Per second, the most profitable closed loop of conversions and its gain.
 
-    Each second's best rates become one small map keyed "X>Y" (at most one entry
-    per ordered currency pair), and every candidate cycle over the currencies
-    seen in the data is priced against it with array functions inside the JVM:
-    one grouping per second, no joins and no per-second Python.  Candidate cycles
-    are listed once from the distinct currencies, a set bounded by the listings.
+    Paths grow by one conversion at a time along the rates that their second
+    really has, each from the smallest of its currencies.  Of the paths that start
+    and end alike and visit the same currencies only the best goes on, as any
+    continuation suits them all.
     """
-    # The per-second rates are small (one row per second and currency pair); checkpointing them to
-    # the shared folder lets the currency listing and the pricing both read them without decoding
-    # the quote log twice.
     work_dir(quotes.sparkSession)
-    rates = conversion_rates(quotes).checkpoint(eager=True)
-    currencies = [r[0] for r in rates.select(F.explode(F.array("src", "dst"))).distinct().collect()]
-    cycles = simple_cycles(currencies, max_length)
-    schema = "quote_time timestamp, best_gain double, cycle string"
-    if not cycles:
-        return quotes.sparkSession.createDataFrame([], schema)
-    per_second = rates.groupBy("quote_time").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.concat_ws(">", "src", "dst"), F.col("rate")))).alias("m"))
-    candidates = F.array(*[F.struct(
-        F.lit(">".join(c + [c[0]])).alias("cycle"),
-        F.array(*[F.lit(f"{a}>{b}") for a, b in zip(c, c[1:] + c[:1])]).alias("edges")) for c in cycles])
-    priced = F.transform(candidates, lambda c: F.struct(
-        F.aggregate(c["edges"], F.lit(1.0), lambda acc, e: acc * F.col("m")[e]).alias("gain"),
-        c["cycle"].alias("cycle")))
-    found = F.filter(priced, lambda c: c["gain"].isNotNull())
-    ranked = F.array_sort(found, lambda left, right: F.when(left["gain"] > right["gain"], -1)
-                          .when(left["gain"] < right["gain"], 1)
-                          .when(left["cycle"] < right["cycle"], -1)
-                          .when(left["cycle"] > right["cycle"], 1).otherwise(0))
-    best = per_second.select("quote_time", F.get(ranked, 0).alias("b")).where(F.col("b").isNotNull())
-    return best.select("quote_time", F.col("b.gain").alias("best_gain"), F.col("b.cycle").alias("cycle"))
+    rates = conversion_rates(quotes).checkpoint()
+    paths = rates.where("src < dst").select(
+        "quote_time", F.col("src").alias("start"), F.col("dst").alias("end"), F.array("src", "dst").alias("visited"),
+        (-F.col("rate")).alias("loss"), F.concat_ws(">", "src", "dst").alias("path"))
+    cycles, length = None, 2
+    while True:
+        back = rates.select("quote_time", F.col("src").alias("end"), F.col("dst").alias("start"), "rate")
+        closed = paths.join(back, ["quote_time", "start", "end"]).groupBy("quote_time").agg(
+            F.min(F.struct((F.col("loss") * F.col("rate")).alias("loss"), F.concat_ws(">", "path", "start").alias("cycle"))).alias("best"))
+        cycles = closed if cycles is None else cycles.unionByName(closed)
+        length += 1
+        if max_length is not None and length > max_length:
+            break
+        onward = rates.select("quote_time", F.col("src").alias("end"), "dst", "rate")
+        longer = paths.join(onward, ["quote_time", "end"]).where((F.col("dst") > F.col("start")) & ~F.array_contains("visited", F.col("dst")))
+        grown = longer.groupBy("quote_time", "start", F.col("dst").alias("end"), F.array_sort(F.array_append("visited", F.col("dst"))).alias("visited")).agg(
+            F.min(F.struct((F.col("loss") * F.col("rate")).alias("loss"), F.concat_ws(">", "path", "dst").alias("path"))).alias("best"))
+        paths = grown.select("quote_time", "start", "end", "visited", "best.loss", "best.path").checkpoint()
+        if paths.isEmpty():
+            break
+    best = cycles.groupBy("quote_time").agg(F.min("best").alias("best"))
+    return best.select("quote_time", (-F.col("best.loss")).alias("best_gain"), F.col("best.cycle").alias("cycle"))
 
 
 def venue_win_share(winners: DataFrame) -> DataFrame:

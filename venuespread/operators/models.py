@@ -16,6 +16,7 @@ from venuespread.functions import columns as C
 # A quote is flagged when its spread or mid is this many standard deviations from its venue's baseline.
 ANOMALY_THRESHOLD = 4.0
 BASELINE_MINUTES = 10
+BASELINE_QUOTES = 30  # fewer say too little about how much a venue's quotes vary
 
 
 def next_second_pairs(winners: DataFrame) -> DataFrame:
@@ -79,34 +80,32 @@ def spread_anomaly_scores(quotes: DataFrame, baseline_minutes: int = BASELINE_MI
                           threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score each quote against its venue's behaviour over the preceding minutes.
 
-    Per (venue, product, minute) the count, sum and sum of squares of spread_pct
-    and mid are aggregated; a window over these minute summaries (not over the
-    quotes) gives each minute a baseline from the ``baseline_minutes`` before
-    it.  A quote's score is the larger absolute z-score of its spread and mid;
-    quotes without a baseline of at least two quotes get a null score.
+    Per (venue, product, minute) the count, mean and variance of spread_pct and mid
+    are aggregated; the summaries of the ``baseline_minutes`` before a minute are
+    merged to its baseline around their common mean, which stays exact when
+    prices are large and vary little.  A quote's score is the larger absolute
+    z-score of its spread and mid; without a baseline of 30 quotes it is null.
     """
     priced = quotes.select(
         "topic", "partition", "offset", "market", "product", "quote_time",
         C.spread_pct("bid", "ask").alias("spread_pct"), C.mid_price("bid", "ask").alias("mid"),
         F.date_trunc("minute", "quote_time").alias("minute"))
-    minutes = priced.groupBy("market", "product", "minute").agg(
-        F.count("spread_pct").alias("n_s"), F.sum("spread_pct").alias("s_s"),
-        F.sum(F.col("spread_pct") * F.col("spread_pct")).alias("q_s"),
-        F.count("mid").alias("n_m"), F.sum("mid").alias("s_m"), F.sum(F.col("mid") * F.col("mid")).alias("q_m"))
+    minutes = priced.groupBy("market", "product", "minute").agg(*[
+        F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"), F.var_pop(c).alias("var")).alias(c) for c in ("spread_pct", "mid")])
     w = (Window.partitionBy("market", "product").orderBy(F.unix_seconds("minute"))
          .rangeBetween(-60 * baseline_minutes, -60))
-    base = minutes.select("market", "product", "minute", *[F.sum(c).over(w).alias(f"b_{c}")
-                                                           for c in ("n_s", "s_s", "q_s", "n_m", "s_m", "q_m")])
-
-    def stats(n, s, q):
-        mean = F.try_divide(F.col(s), F.col(n))
-        var = F.try_divide(F.col(q) - F.col(n) * mean * mean, F.col(n) - 1)
-        return F.when(F.col(n) >= 2, mean), F.when(F.col(n) >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
-
-    ms, ss = stats("b_n_s", "b_s_s", "b_q_s")
-    mm, sm = stats("b_n_m", "b_s_m", "b_q_m")
-    base = base.select("market", "product", "minute", ms.alias("mean_spread"), ss.alias("std_spread"),
-                       mm.alias("mean_mid"), sm.alias("std_mid"))
+    before = minutes.select("market", "product", "minute", *[F.collect_list(c).over(w).alias(c) for c in ("spread_pct", "mid")])
+
+    def total(parts, of):
+        return F.aggregate(F.filter(parts, lambda p: p["n"] > 0), F.lit(0.0), lambda acc, p: acc + of(p))
+
+    for c in ("spread_pct", "mid"):
+        before = before.withColumn("n", total(c, lambda p: p["n"])).withColumn("mean", F.try_divide(total(c, lambda p: p["n"] * p["mean"]), "n"))
+        squares = total(c, lambda p: p["n"] * (p["var"] + (p["mean"] - F.col("mean")) * (p["mean"] - F.col("mean"))))
+        enough = F.col("n") >= BASELINE_QUOTES
+        before = before.withColumn(f"mean_{c}", F.when(enough, F.col("mean"))).withColumn(f"std_{c}", F.when(enough, F.sqrt(squares / (F.col("n") - 1))))
+    base = before.select("market", "product", "minute", F.col("mean_spread_pct").alias("mean_spread"), F.col("std_spread_pct").alias("std_spread"),
+                         "mean_mid", "std_mid")
     scored = priced.join(base, ["market", "product", "minute"], "left")
 
     def z(x, mean, std):

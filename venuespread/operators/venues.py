@@ -299,10 +299,27 @@ def ingest_venue_feeds(feeds: DataFrame, listings: DataFrame, snapshot_frames: D
     return quote_rows(ingest_messages(feeds, listings, snapshot_frames))
 
 
+def rejected(messages: DataFrame) -> DataFrame:
+    """The ingested messages that yield no quote, with the reason."""
+    return messages.where(F.col("reason").isNotNull()).select("seq", "session_id", "market", "channel", "received_at", "reason")
+
+
 def feed_rejects(feeds: DataFrame, listings: DataFrame) -> DataFrame:
     """The quarantine of ingestion: every message that yields no quote, with its reason."""
-    msgs = ingest_messages(feeds, listings).where(F.col("reason").isNotNull())
-    return msgs.select("seq", "session_id", "market", "channel", "received_at", "reason")
+    return rejected(ingest_messages(feeds, listings))
+
+
+def reconcile(landed: DataFrame, log: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per venue and symbol, where landed messages went: the log, the quarantine, neither (lost) or more than once (doubled)."""
+    written = log.groupBy("seq", "element").agg(F.count("*").alias("n")).groupBy("seq").agg(
+        F.sum("n").alias("quotes"), (F.max("n") > 1).alias("repeated"))
+    refused = quarantine.groupBy("seq").agg(F.count("*").alias("refused"))
+    found = S.distinct_messages(landed.select("seq", "market", "symbol")).join(written, "seq", "left").join(refused, "seq", "left")
+    in_log, in_quarantine = F.col("quotes").isNotNull(), F.col("refused").isNotNull()
+    return found.groupBy("market", "symbol").agg(
+        F.count("*").alias("landed"), F.count("quotes").alias("published"), F.coalesce(F.sum("quotes"), F.lit(0)).alias("quotes"),
+        F.count("refused").alias("quarantined"), F.count_if(~in_log & ~in_quarantine).alias("lost"),
+        F.count_if((in_log & in_quarantine) | F.coalesce("repeated", F.lit(False)) | (F.coalesce("refused", F.lit(0)) > 1)).alias("doubled"))
 
 
 def route_quotes(quotes: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from venuespread.operators import compaction as CP
 from venuespread.operators import decode as D
 from venuespread.operators import feed_quality as FQ
 from venuespread.operators import market_stats as M
+from venuespread.operators import order_fill as OF
 from venuespread.operators import selection as SEL
 from venuespread.operators import sketches as SK
+from venuespread.operators import venue_advice as VA
 from venuespread.sources.tables import read_table
 
 
@@ -65,6 +67,22 @@ def currency_cycle_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.currency_cycle_arbitrage(_quotes(spark, data_dir, distinct=False))
 
 
+def backtest_venue_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better the venue advised from the minute before was than the others."""
+    return VA.backtest_venue_advice(_quotes(spark, data_dir, distinct=False))
+
+
+def venue_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which venue's prices move first: correlations of price changes some seconds apart."""
+    return VA.venue_lead_lag(_quotes(spark, data_dir, distinct=False))
+
+
+def best_venue_for_size(spark: SparkSession, data_dir: str, quantity: float = 10) -> DataFrame:
+    """Per minute and product, the venue that fills an order of this size at the best average price."""
+    prepare_session(spark)
+    return OF.best_venue_for_size(read_table(spark, data_dir, "depth_updates"), quantity)
+
+
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue and product, how continuously it was quoted."""
     return FQ.listing_coverage(_quotes(spark, data_dir, distinct=False))

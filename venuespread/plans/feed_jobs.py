@@ -19,6 +19,7 @@ from venuespread.operators import venues as V
 from venuespread.sources import feeds as S
 from venuespread.sources import quote_log as QL
 from venuespread.sources.tables import read_table
+from venuespread.streaming import runner
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,29 @@ def publish_quotes(spark: SparkSession, data_dir: str, log_path: str | None = No
     return QL.read_wire_quotes(spark, path).select(encoded.columns)
 
 
+def reconcile_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish all feeds to a quote log, quarantine the rest, and count from both that nothing was lost or doubled.
+
+    Both tables lie in ``store``, by default a fresh shared folder.  Only what they
+    do not hold yet is written, so a repeated or resumed run adds nothing twice.
+    """
+    log_path, quarantine_path = runner.paths(store or new_run_dir(spark, "reconcile"), "quote_log", "quarantine")
+    feeds = _feeds(spark, data_dir)
+    messages = V.ingest_messages(feeds, _listings(spark, data_dir)).checkpoint()
+
+    def log():
+        return runner.read_partitions(spark, log_path, "key binary, value binary, seq bigint, element int", "topic string")
+
+    def quarantine():
+        return runner.read_partitions(spark, quarantine_path, "seq bigint, session_id bigint, market string, channel string, received_at timestamp", "reason string")
+
+    quotes = V.encode_quotes(V.quote_rows(messages))
+    QL.write_wire_quotes(quotes.join(log().select("seq", "element"), ["seq", "element"], "left_anti"), log_path)
+    rejects = V.rejected(messages)
+    rejects.join(quarantine().select("seq"), "seq", "left_anti").write.mode("append").partitionBy("reason").parquet(quarantine_path)
+    return V.reconcile(feeds, log(), quarantine())
+
+
 def scan_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bitstamp and Cex order books as typed, ordered price levels."""
     return S.scan_order_books(_feeds(spark, data_dir))

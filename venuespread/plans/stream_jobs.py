@@ -88,3 +88,11 @@ def stream_feed_volume(spark: SparkSession, data_dir: str, run_dir: str | None =
     runner.run_to_end(FS.start_feed_volume(stream_landed_table(spark, data_dir, "feed_messages"),
                                            partials, checkpoint, available_now=True))
     return FS.feed_volume(spark, partials)
+
+
+def stream_reject_rates(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per minute, venue and reason, the messages that yield no quote and their share of all landed."""
+    out, checkpoint = runner.paths(_run_dir(spark, "reject_rates", run_dir), "messages", "checkpoint")
+    runner.run_to_end(FS.start_ingest_feeds(stream_landed_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "listings"),
+                                            out, checkpoint, available_now=True))
+    return FS.reject_rates(spark, out)

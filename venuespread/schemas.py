@@ -25,6 +25,17 @@ FEED_MESSAGES = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+DEPTH_UPDATES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("session_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("payload", T.StringType()),
+])
+
 QUOTE_LOG = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -58,6 +69,7 @@ VIEW_REQUESTS = T.StructType([
 TABLES = {
     "listings": LISTINGS,
     "feed_messages": FEED_MESSAGES,
+    "depth_updates": DEPTH_UPDATES,
     "quote_log": QUOTE_LOG,
     "batch_winners": BATCH_WINNERS,
     "view_requests": VIEW_REQUESTS,

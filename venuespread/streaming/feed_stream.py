@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -71,6 +71,14 @@ def ingest_rejects(spark: SparkSession, path: str) -> DataFrame:
     return messages.select("seq", "session_id", "market", "channel", "received_at", "reason")
 
 
+def reject_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Per minute, venue and reason, the messages of the ingest stream that yield no quote and their share of all landed."""
+    counts = ingested_messages(spark, path).groupBy(F.date_trunc("minute", "received_at").alias("minute"), "market", "reason").agg(
+        F.count("*").alias("messages"))
+    landed = counts.withColumn("landed", F.sum("messages").over(Window.partitionBy("minute", "market")))
+    return landed.where("reason IS NOT NULL").withColumn("share", F.col("messages") / F.col("landed"))
+
+
 def snapshot_state(staged: DataFrame, state_path: str, batch_id: int) -> DataFrame:
     """Snapshot seqs of the batch's depth sessions; records sessions first seen in this batch.
 
