@@ -16,7 +16,7 @@ from venuespread.llm.decontamination import contained_items
 from venuespread.llm.language import learn_languages, with_language
 from venuespread.llm.near_copies import near_copy_groups
 from venuespread.llm.packing import pack_documents
-from venuespread.llm.secret_scan import learn_field, masked, with_secrets
+from venuespread.llm.secret_scan import learn_field, with_secrets
 from venuespread.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put a mask in place of every secret; n_chars follows the text."""
-    found = masked(with_secrets(docs, learn_field(docs)))
+    found = with_secrets(docs, learn_field(docs), mask="[SECRET]")
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

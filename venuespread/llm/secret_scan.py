@@ -208,12 +208,23 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Field | None:
     return train(features, np.array([r.labels for r in rows]))
 
 
-def with_secrets(docs: DataFrame, field: Field | None) -> DataFrame:
+def masked(text: str, secrets: list[tuple[str, int, int]], mask: str) -> str:
+    """The text with the mask in place of every secret; secrets that overlap share one mask."""
+    pieces, at = [], 0
+    for _, start, end in secrets:
+        if start >= at:
+            pieces += text[at:start], mask
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
+def with_secrets(docs: DataFrame, field: Field | None, mask: str | None = None) -> DataFrame:
     """docs with `secrets`: kind, start and end (characters, end exclusive) of every secret, by start, then kind.
 
     Matches of the fixed patterns always count; the field adds spans that touch
-    none of them.  Null and empty texts have no secrets.  A column named secrets
-    in docs is replaced.
+    none of them.  With a mask, the text returned has it in place of every secret.
+    Null and empty texts have no secrets.  A column named secrets in docs is
+    replaced.
     """
     kept = docs.drop("secrets")
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields] + [f"secrets {SPANS}"])
@@ -227,6 +238,8 @@ def with_secrets(docs: DataFrame, field: Field | None) -> DataFrame:
                 longest = np.zeros(stop - row, np.int64)
                 np.maximum.at(longest, np.repeat(np.arange(stop - row), np.diff(words.first)), words.ends - words.starts)
                 learned, result, base = learned_spans(words, field) if field else {}, [], 0
+                part = batch.slice(row, stop - row)
+                changed = {}
                 for i in range(stop - row):
                     text = texts[row + i].as_py()
                     spans = pattern_spans(text, longest[i])
@@ -236,23 +249,17 @@ def with_secrets(docs: DataFrame, field: Field | None) -> DataFrame:
                         more = [("learned", a, b) for a, b in more if all(b <= s[1] or a >= s[2] for s in spans)]
                         spans = sorted(spans + more, key=lambda s: (s[1], KINDS.index(s[0])))
                     base += len(data)
+                    if spans and mask is not None:
+                        changed[i] = masked(text, spans, mask)
                     result.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
-                yield pa.RecordBatch.from_arrays([*batch.slice(row, stop - row).columns, pa.array(result, kind)], names=[*batch.schema.names, "secrets"])
+                if changed:
+                    column = [changed.get(i, text) for i, text in enumerate(part.column("text").to_pylist())]
+                    part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(column, part.schema.field("text").type))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(result, kind)], names=[*batch.schema.names, "secrets"])
 
     return kept.mapInArrow(scan, schema)
 
 
-def masked(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """docs with every span of `secrets` in the text replaced by the mask; overlapping spans are replaced once."""
-    joined = F.aggregate(
-        "secrets", F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at")),
-        lambda acc, s: F.struct(
-            F.when(s["start"] >= acc["at"], F.concat(acc["done"], F.substring("text", acc["at"].cast("int") + 1, (s["start"] - acc["at"]).cast("int")), F.lit(mask))).otherwise(acc["done"]).alias("done"),
-            F.greatest(acc["at"], s["end"]).alias("at")),
-        lambda acc: F.concat(acc["done"], F.substring("text", acc["at"].cast("int") + 1, F.length("text"))))
-    return docs.withColumn("text", F.when(F.size("secrets") > 0, joined).otherwise(F.col("text")))
-
-
 def joined_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
