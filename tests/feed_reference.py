@@ -186,18 +186,22 @@ def rebuild_books(data_dir: str) -> list[tuple]:
             books[sid] = {"bid": {}, "ask": {}}
         elif not (parsed and has_book(p[0])):
             continue
+        frame = {"bid": {}, "ask": {}}
         for e in p:
             if isinstance(e, dict) and e.get("channel") == DEPTH_CHANNEL and has_book(e):
                 for side_name, key in (("bid", "bids"), ("ask", "asks")):
                     for lvl in e["data"][key]:
                         px = price(lvl[0]) if isinstance(lvl, list) and lvl else None
-                        if px is None:
-                            continue
-                        size = price(lvl[1]) if len(lvl) > 1 else None
-                        if size is None or size == 0:
-                            books[sid][side_name].pop(px, None)
-                        else:
-                            books[sid][side_name][px] = size
+                        if px is not None:
+                            frame[side_name][px] = price(lvl[1]) if len(lvl) > 1 else None
+        # A new ask removes all bids at or above it, then a new bid the older asks at or below it.
+        book = books[sid]
+        book["bid"] |= frame["bid"]
+        new_asks = [px for px, size in frame["ask"].items() if size]
+        book["bid"] = {px: size for px, size in book["bid"].items() if size and all(px < a for a in new_asks)}
+        new_bids = [px for px in frame["bid"] if px in book["bid"]]
+        book["ask"] = {px: size for px, size in book["ask"].items() if all(px > b for b in new_bids)} | frame["ask"]
+        book["ask"] = {px: size for px, size in book["ask"].items() if size}
         bids, asks = books[sid]["bid"], books[sid]["ask"]
         rows.append((sid, m["seq"], max(bids) if bids else None, min(asks) if asks else None, len(bids), len(asks)))
     return rows

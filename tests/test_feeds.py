@@ -74,6 +74,17 @@ def test_rebuild_depth_book(spark, data_dir):
     cols = ["session_id", "seq", "best_bid", "best_ask", "bid_levels", "ask_levels"]
     got = spark_rows(feed_jobs.rebuild_depth_book(spark, data_dir), cols)
     assert_same(got, _expected(ref.rebuild_books(data_dir), cols), cols, "depth book")
+    books = feed_jobs.rebuild_depth_book(spark, data_dir)
+    assert books.where("best_bid >= best_ask").count() == 0
+
+
+def test_depth_book_does_not_depend_on_the_parts(spark, data_dir):
+    from venuespread.operators.depth_book import rebuild_depth_book
+    from venuespread.sources.tables import read_table
+
+    cols = ["session_id", "seq", "best_bid", "best_ask", "bid_levels", "ask_levels"]
+    got = spark_rows(rebuild_depth_book(read_table(spark, data_dir, "feed_messages"), part_frames=3), cols)
+    assert_same(got, _expected(ref.rebuild_books(data_dir), cols), cols, "depth book in small parts")
 
 
 def test_every_message_is_ingested_or_quarantined(spark, data_dir):

@@ -33,7 +33,7 @@ def test_upsert_equals_compacting_everything(spark, sf_mid):
     CP.upsert_compacted(spark, path, first)
     CP.upsert_compacted(spark, path, second)
     CP.upsert_compacted(spark, path, second)
-    got = spark.read.parquet(path).select(*CP.COMPACT_COLUMNS)
+    got = store.read_best_quotes(spark, path).select(*CP.COMPACT_COLUMNS)
     expected = CP.compact_best_quotes(rows)
     cols = CP.COMPACT_COLUMNS
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "upsert")
@@ -51,13 +51,37 @@ def test_backfill_replaces_only_dates_in_range(spark, sf_mid):
     day = full.select(F.min("quote_date")).first()[0]
     store_jobs.backfill_best_quotes(spark, sf_mid, day, day, table_path=path)
     store_jobs.backfill_best_quotes(spark, sf_mid, day, day, table_path=path)
-    table = spark.read.parquet(path)
+    table = store.read_best_quotes(spark, path, full.schema)
     assert table.where(F.col("quote_date") == F.lit(dt.date(2020, 1, 1))).count() == 1
     cols = full.columns
     assert_same(spark_rows(table.where(F.col("quote_date") == F.lit(day)).select(*cols), cols),
                 spark_rows(full.where(F.col("quote_date") == F.lit(day)), cols), cols, "backfill")
 
 
+def test_backfill_clears_dates_without_quotes(spark, sf_mid, tmp_path):
+    path = str(tmp_path / "t")
+    full = quote_jobs.select_best_quotes_batch(spark, sf_mid)
+    # A made-up stale row on a date that the quote log does not have.
+    stale = full.limit(1).withColumn("quote_time", F.lit(dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)))
+    store.append_best_quotes(stale, path)
+    before = store.read_best_quotes(spark, path, full.schema)
+    store_jobs.backfill_best_quotes(spark, sf_mid, dt.date(2020, 1, 1), dt.date(2020, 1, 2), table_path=path)
+    assert store.read_best_quotes(spark, path, full.schema).count() == 0
+    assert before.count() == 1  # a reader that started earlier keeps its rows
+    store_jobs.backfill_best_quotes(spark, sf_mid, table_path=path)
+    assert store.read_best_quotes(spark, path, full.schema).count() == full.count()
+
+
+def test_unfinished_write_is_not_seen(spark, sf_mid, tmp_path):
+    path = str(tmp_path / "t")
+    rows = read_table(spark, sf_mid, "batch_winners")
+    assert store.read_best_quotes(spark, path).count() == 0
+    store.append_best_quotes(rows, path)
+    # Rows whose writer was lost before it added them to the log.
+    rows.write.partitionBy("quote_date").parquet(path + "/data/written=lost")
+    assert store.read_best_quotes(spark, path).count() == rows.count()
+
+
 def test_stream_win_counts_equal_batch_counts(spark, sf_mid):
     got = stream_jobs.stream_venue_win_counts(spark, sf_mid)
     expected = QS.win_counts(quote_jobs.select_best_quotes_batch(spark, sf_mid))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuespread.config import work_dir
 from venuespread.operators.selection import choose_stored
 from venuespread.sources import best_quote_store as store
 
@@ -26,25 +27,15 @@ def compact_best_quotes(stored: DataFrame) -> DataFrame:
 def upsert_compacted(spark: SparkSession, table_path: str, new_rows: DataFrame) -> DataFrame:
     """Merge new batch rows into a compacted table, replacing only the dates they touch.
 
-    The touched partitions are read, merged with the new rows, compacted, and the
-    result is checkpointed to the shared checkpoint folder before it overwrites
-    the partitions it was read from.
+    The touched dates are read, merged with the new rows and compacted; readers
+    switch from the old rows to the new ones in one step.
     """
-    from venuespread.config import work_dir
-
     work_dir(spark)
     new_rows = store.with_quote_date(new_rows)
-    dates = new_rows.select("quote_date").distinct()
-    try:
-        current = spark.read.parquet(table_path).join(dates, "quote_date", "left_semi")
-        current = current.withColumn("batch_id", F.lit(None).cast("bigint"))
-        merged_in = current.select(*store.BEST_QUOTE_COLUMNS).unionByName(new_rows.select(*store.BEST_QUOTE_COLUMNS))
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged_in = new_rows.select(*store.BEST_QUOTE_COLUMNS)
-    merged = compact_best_quotes(merged_in).checkpoint(eager=True)
-    store.replace_partitions(merged, table_path)
+    touched = new_rows.select(F.col("quote_date").alias("touched")).distinct()
+    current = store.read_best_quotes(spark, table_path).join(touched, F.col("quote_date").eqNullSafe(F.col("touched")), "left_semi")
+    merged = compact_best_quotes(current.unionByName(new_rows.select(*current.columns))).checkpoint()
+    store.replace_dates(merged, table_path)
     return merged
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +91,9 @@ def backfill_best_quotes(spark: SparkSession, data_dir: str, date_from=None, dat
                          table_path: str | None = None) -> DataFrame:
     """Recompute best quotes of a date range from the whole log in one batch.
 
-    With ``table_path`` the result replaces exactly the date partitions in range
-    of that table; the returned rows are the recomputed ones.
+    With ``table_path`` the result replaces exactly the dates in range of that
+    table, those that now have no quote included; the returned rows are the
+    recomputed ones.
     """
     rows = QJ.select_best_quotes_batch(spark, data_dir)
     if date_from is not None:
@@ -98,5 +101,5 @@ def backfill_best_quotes(spark: SparkSession, data_dir: str, date_from=None, dat
     if date_to is not None:
         rows = rows.where(F.col("quote_date") <= F.lit(R.as_instant(f"{date_to}T00:00:00").date()))
     if table_path:
-        store.replace_partitions(rows, table_path)
+        store.replace_dates(rows, table_path, date_from or dt.date.min, date_to)
     return rows

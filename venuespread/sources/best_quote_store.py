@@ -1,20 +1,29 @@
-"""The stored best-quote table: Parquet partitioned by quote_date.
+"""The stored best-quote table: Parquet partitioned by quote_date, with a log of what is live.
 
-Writers append batch winners, replace whole date partitions (compaction,
-backfill) or upsert by (quote_time, product); readers choose again on read, so
-split, late and repeated batch writes still give one winner per second.
-Partition replacement uses Spark's dynamic partition overwrite: only the
-partitions present in the written data are swapped, each in one rename.
+Every write goes to a new folder under ``data``.  It becomes visible when one
+file with a row for each of its dates is added to ``log``, so readers see all of
+a write or nothing, and a date is never missing while it is replaced.  Writers
+append batch winners, replace whole dates (compaction, backfill) or upsert by
+(quote_time, product); readers choose again on read, so split, late and repeated
+batch writes still give one winner per second.
+
+Rows that were replaced stay on disk, for readers that started earlier.  One
+writer at a time may replace dates of a table.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuespread.schemas import BATCH_WINNERS, BEST_QUOTE_COLUMNS
+from venuespread.streaming.runner import read_partitions
 
 PARTITION = "quote_date"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_quote_date(df: DataFrame) -> DataFrame:
@@ -22,21 +31,52 @@ def with_quote_date(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.to_date("quote_time"))
 
 
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitions(spark, os.path.join(path, "log"), "version bigint, date string", "written string, replaces boolean")
+
+
+def _write(rows: DataFrame, path: str, replaces: bool, cleared: DataFrame | None = None) -> None:
+    """Write rows to a new folder, then make its dates live in one step; dates in cleared lose their older rows too."""
+    spark, written = rows.sparkSession, f"written={uuid.uuid4().hex}x"
+    folder = os.path.join(path, "data", written)
+    with_quote_date(rows).write.partitionBy(PARTITION).parquet(folder)
+    date = F.coalesce(F.col(PARTITION).cast("string"), F.lit(NO_DATE)).alias("date")
+    entries = read_partitions(spark, folder, "quote_time timestamp", "quote_date date").select(date).distinct().withColumn("written", F.lit(written))
+    if cleared is not None:
+        entries = entries.join(cleared.select(date).distinct(), "date", "full")
+    version = 1 + (_log(spark, path).agg(F.max("version")).first()[0] or 0)
+    entries = entries.select(F.lit(version).cast("bigint").alias("version"), "date", "written", F.lit(replaces).alias("replaces"))
+    entries.coalesce(1).write.mode("append").parquet(os.path.join(path, "log"))
+
+
 def append_best_quotes(rows: DataFrame, path: str) -> None:
     """Append rows to the table, partitioned by date; never overwrites, never de-duplicates."""
-    with_quote_date(rows).write.mode("append").partitionBy(PARTITION).parquet(path)
+    _write(rows, path, replaces=False)
 
 
 def read_best_quotes(spark: SparkSession, path: str, schema=BATCH_WINNERS) -> DataFrame:
-    """Read the table back with its fixed schema and column order."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[f.name for f in schema.fields])
-
-
-def replace_partitions(rows: DataFrame, path: str) -> None:
-    """Overwrite exactly the date partitions present in rows; other partitions are untouched."""
-    (with_quote_date(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+    """The table's live rows with a fixed schema and column order; empty before the first write."""
+    log = _log(spark, path)
+    replaced = log.where("replaces").groupBy("date").agg(F.max("version").alias("since"))
+    live = log.join(replaced, "date", "left").where("written IS NOT NULL AND version >= coalesce(since, 0)").select("written", "date").collect()
+    if not live:
+        return spark.createDataFrame([], schema)
+    data = os.path.join(path, "data")
+    folders = [os.path.join(data, r.written, f"{PARTITION}={r.date}") for r in live]
+    return spark.read.schema(schema).option("basePath", data).parquet(*folders).select(*schema.fieldNames())
+
+
+def replace_dates(rows: DataFrame, path: str, date_from=None, date_to=None) -> None:
+    """Put rows in place of all rows of their dates, and of every stored date from date_from to date_to.
+
+    A bound of None is open; without both, only the dates of rows are replaced.
+    """
+    cleared = None
+    if date_from is not None or date_to is not None:
+        cleared = _log(rows.sparkSession, path).where(F.col("date") != NO_DATE).select(F.to_date("date").alias(PARTITION))
+        cleared = cleared.where(F.lit(True) if date_from is None else F.col(PARTITION) >= F.lit(str(date_from)).cast("date"))
+        cleared = cleared.where(F.lit(True) if date_to is None else F.col(PARTITION) <= F.lit(str(date_to)).cast("date"))
+    _write(rows, path, True, cleared)
 
 
 def preview_batch(stored: DataFrame, batch_id: int | None = None, n: int = 20) -> DataFrame:
