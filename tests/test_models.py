@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from venuespread.operators import decode as D
 from venuespread.operators import models as MD
@@ -19,29 +23,35 @@ def quotes(spark, sf_mid):
 
 
 def test_forecast_matches_brute_force(spark, quotes):
-    winners = SEL.best_quote(quotes, "tightest")
-    got = MD.forecast_best_venue(winners).toPandas()
-    w = winners.select("product", "quote_time", "market").toPandas()
-    w["quote_time"] = pd.to_datetime(w["quote_time"])
-    cutoff = w["quote_time"].min() + (w["quote_time"].max() - w["quote_time"].min()) * 0.7
-    nxt = w.assign(quote_time=w["quote_time"] - pd.Timedelta(seconds=1)).rename(columns={"market": "next"})
-    pairs = w.merge(nxt, on=["product", "quote_time"])
-    train, test = pairs[pairs.quote_time < cutoff], pairs[pairs.quote_time >= cutoff]
+    got = {(r.product, r.quote_time): (r.predicted_market, r.usual_market, r.actual_market, r.hit, r.usual_hit)
+           for r in MD.forecast_best_venue(quotes).collect()}
+    winners = sorted(((r.product, r.quote_time, r.market) for r in SEL.best_quote(quotes, "tightest").collect()))
+    spreads = defaultdict(lambda: defaultdict(list))
+    for r in quotes.where("bid IS NOT NULL AND ask IS NOT NULL").collect():
+        spreads[r.product, int(r.quote_time.timestamp()) // 60][r.market].append(r.ask - r.bid)
+    expected = {}
+    for product, moment, market in winners:
+        period = int(moment.timestamp()) // 60
+        won = Counter(m for p, t, m in winners if p == product and int(t.timestamp()) // 60 < period)
+        if won:
+            usual = max((n, m) for m, n in won.items())[1]
+            means = [(sum(x) / len(x), m) for m, x in spreads.get((product, period - 1), {}).items()]
+            predicted = min(means)[1] if means else usual
+            expected[product, moment] = predicted, usual, market, predicted == market, usual == market
+    assert got == expected
 
-    def top(df, keys):
-        counts = df.groupby(keys + ["next"]).size().reset_index(name="n")
-        counts = counts.sort_values(keys + ["n", "next"], ascending=[True] * len(keys) + [False, True])
-        return counts.drop_duplicates(keys)
 
-    model = top(train, ["product", "market"]).set_index(["product", "market"])["next"].to_dict()
-    fallback = top(train, ["product"]).set_index("product")["next"].to_dict()
-    expected = {(r.product, r.quote_time): model.get((r.product, r.market), fallback.get(r.product))
-                for r in test.itertuples()}
-    got["quote_time"] = pd.to_datetime(got["quote_time"])
-    actual = {(r.product, r.quote_time): r.predicted_market for r in got.itertuples()}
-    assert actual == expected
-    acc = MD.forecast_accuracy(MD.forecast_best_venue(winners)).toPandas()
-    assert ((acc["accuracy"] >= 0) & (acc["accuracy"] <= 1)).all()
+def test_forecast_follows_venues_that_change(spark):
+    """Made-up quotes: two venues take turns of ten minutes at being the tighter one."""
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(m, "A-B", start + dt.timedelta(seconds=s), Decimal(100), Decimal(101 + (s // 600 + i) % 2), start, "t", 0, 2 * s + i)
+            for s in range(0, 7200, 5) for i, m in enumerate(("x", "y"))]
+    quotes = spark.createDataFrame(rows, "market string, product string, quote_time timestamp, bid decimal(18,8), ask decimal(18,8), "
+                                         "log_time timestamp, topic string, partition int, offset bigint").withColumns(
+        {"bid_levels": F.lit(1), "ask_levels": F.lit(1)})
+    found = MD.forecast_accuracy(MD.forecast_best_venue(quotes)).first()
+    assert found.accuracy > 0.85 > 0.7 > found.usual_accuracy
+    assert MD.forecast_best_venue(quotes.limit(0)).count() == 0
 
 
 def test_anomaly_scores_match_brute_force(spark, quotes):

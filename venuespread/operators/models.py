@@ -1,4 +1,4 @@
-"""Learned and statistical views of venue behaviour: next-second venue forecast, spread anomalies.
+"""Learned and statistical views of venue behaviour: forecast of the best venue, spread anomalies.
 
 Both are built from grouped aggregates and equi-joins on (product, second) or
 (venue, product, minute), so they scale with the quote log.
@@ -6,12 +6,13 @@ Both are built from grouped aggregates and equi-joins on (product, second) or
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuespread.functions import columns as C
+from venuespread.operators.selection import best_quote
+
+PERIOD_SECONDS = 60  # of quotes that a forecast looks back on
 
 # A quote is flagged when its spread or mid is this many standard deviations from its venue's baseline.
 ANOMALY_THRESHOLD = 4.0
@@ -19,61 +20,43 @@ BASELINE_MINUTES = 10
 BASELINE_QUOTES = 30  # fewer say too little about how much a venue's quotes vary
 
 
-def next_second_pairs(winners: DataFrame) -> DataFrame:
-    """Each (product, second) winner paired with the winner of the following second."""
-    cur = winners.select("product", "quote_time", F.col("market").alias("current_market"))
-    nxt = winners.select("product", (F.col("quote_time") - F.expr("INTERVAL 1 SECOND")).alias("quote_time"),
-                         F.col("market").alias("next_market"))
-    return cur.join(nxt, ["product", "quote_time"])
-
-
-def fit_transitions(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Most frequent next venue per (product, current venue), and per product as a fallback.
+def usual_venues(winners: DataFrame) -> DataFrame:
+    """Per product and period, the venue that won most seconds of all earlier periods; null in the first.
 
-    Ties go to the venue name first in byte order.
+    winners: product, period, market.  Ties go to the venue name last in byte order.
     """
-    counts = pairs.groupBy("product", "current_market", "next_market").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.groupBy("product", "current_market").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("next_market").alias("m"))).alias("_t"))
-    model = top.select("product", "current_market", F.col("_t.m").alias("predicted_market"),
-                       (-F.col("_t.neg")).alias("support"))
-    overall = pairs.groupBy("product", "next_market").agg(F.count(F.lit(1)).alias("n")).groupBy("product").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("next_market").alias("m"))).alias("_t")).select(
-        "product", F.col("_t.m").alias("fallback_market"))
-    return model, overall
-
-
-def time_cutoff(winners: DataFrame, train_fraction: float) -> dt.datetime:
-    """The moment splitting the winners' time span into training and held-out parts."""
-    lo, hi = winners.agg(F.min("quote_time"), F.max("quote_time")).first()
-    return lo + (hi - lo) * train_fraction
-
-
-def forecast_best_venue(winners: DataFrame, train_fraction: float = 0.7) -> DataFrame:
-    """Predict each held-out second's next best venue from transitions learned on earlier seconds.
-
-    Seconds before the cutoff train a first-order transition model per product
-    (current winner to next winner); each later second is scored with it.  One
-    row per held-out (product, quote_time) with a following second: the current
-    winner, the prediction for quote_time + 1 s, the actual next winner and hit.
+    venues = winners.groupBy("product").agg(F.collect_set("market").alias("venues"))
+    every = winners.select("product", "period").distinct().join(venues, "product").select("product", "period", F.explode("venues").alias("market"))
+    counts = winners.groupBy("product", "period", "market").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("product", "market").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    won = every.join(counts, ["product", "period", "market"], "left").withColumn("won", F.sum(F.coalesce("n", F.lit(0))).over(earlier))
+    return won.where("won IS NOT NULL").groupBy("product", "period").agg(F.max_by("market", F.struct("won", "market")).alias("usual_market"))
+
+
+def forecast_best_venue(quotes: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """Predict which venue holds the tightest quote of each second from the quotes of earlier periods alone.
+
+    The prediction is the venue with the smallest mean ask - bid in the period
+    before (ties: the name first in byte order), or the usual venue, which won
+    most seconds so far, where that period has no quote.  The usual venue stands
+    beside it: where a venue's spread says nothing about its next one, no forecast
+    beats that guess.  Seconds of a product's first period have no forecast.
     """
-    pairs = next_second_pairs(winners)
-    cutoff = time_cutoff(winners, train_fraction)
-    train = pairs.where(F.col("quote_time") < F.lit(cutoff))
-    test = pairs.where(F.col("quote_time") >= F.lit(cutoff))
-    model, overall = fit_transitions(train)
-    scored = test.join(model, ["product", "current_market"], "left").join(overall, "product", "left")
-    predicted = F.coalesce("predicted_market", "fallback_market")
-    return scored.select(
-        "product", "quote_time", "current_market", predicted.alias("predicted_market"),
-        F.col("next_market").alias("actual_market"),
-        F.coalesce(predicted == F.col("next_market"), F.lit(False)).alias("hit"))
+    period = F.floor(F.unix_seconds("quote_time") / period_seconds).alias("period")
+    winners = best_quote(quotes, "tightest").select("product", "quote_time", "market", period)
+    means = quotes.where("bid IS NOT NULL AND ask IS NOT NULL").groupBy("product", period, "market").agg(F.avg(F.col("ask") - F.col("bid")).alias("mean"))
+    recent = means.groupBy("product", (F.col("period") + 1).alias("period")).agg(F.min_by("market", F.struct("mean", "market")).alias("recent_market"))
+    known = winners.join(usual_venues(winners), ["product", "period"]).join(recent, ["product", "period"], "left")
+    predicted = F.coalesce("recent_market", "usual_market")
+    return known.select("product", "quote_time", predicted.alias("predicted_market"), "usual_market", F.col("market").alias("actual_market"),
+                        (predicted == F.col("market")).alias("hit"), (F.col("usual_market") == F.col("market")).alias("usual_hit"))
 
 
 def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
-    """Held-out hit rate per product."""
+    """Per product, the share of seconds that the forecast and the usual venue get right."""
     return forecasts.groupBy("product").agg(
-        F.count(F.lit(1)).alias("seconds"), F.avg(F.col("hit").cast("double")).alias("accuracy"))
+        F.count(F.lit(1)).alias("seconds"), F.avg(F.col("hit").cast("double")).alias("accuracy"),
+        F.avg(F.col("usual_hit").cast("double")).alias("usual_accuracy"))
 
 
 def spread_anomaly_scores(quotes: DataFrame, baseline_minutes: int = BASELINE_MINUTES,

@@ -137,12 +137,11 @@ def venue_win_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.venue_win_share(CP.compact_best_quotes(_stored(spark, data_dir)))
 
 
-def forecast_best_venue(spark: SparkSession, data_dir: str, train_fraction: float = 0.7) -> DataFrame:
-    """Held-out forecasts of which venue holds the tightest quote in the next second."""
+def forecast_best_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of which venue holds the tightest quote of each second, beside the usual venue and the real one."""
     from venuespread.operators.models import forecast_best_venue as forecast
 
-    winners = SEL.best_quote(_quotes(spark, data_dir, distinct=False), "tightest")
-    return forecast(winners, train_fraction)
+    return forecast(_quotes(spark, data_dir))
 
 
 def spread_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
