@@ -182,10 +182,6 @@ def epoch_to_timestamp(value, unit: str = "s") -> Column:
     return F.timestamp_micros(micros)
 
 
-def epoch_seconds(ts) -> Column:
-    return F.unix_micros(col(ts)) / 1_000_000.0
-
-
 def level_price_or_null(price, levels) -> Column:
     """A stored price whose level count is 0 is a fill, not a price: read it as null."""
     return F.when(F.coalesce(col(levels), F.lit(1)) != 0, col(price))

@@ -44,7 +44,7 @@ def forecast_best_venue(quotes: DataFrame, period_seconds: int = PERIOD_SECONDS)
     """
     period = F.floor(F.unix_seconds("quote_time") / period_seconds).alias("period")
     winners = best_quote(quotes, "tightest").select("product", "quote_time", "market", period)
-    means = quotes.where("bid IS NOT NULL AND ask IS NOT NULL").groupBy("product", period, "market").agg(F.avg(F.col("ask") - F.col("bid")).alias("mean"))
+    means = quotes.where("bid IS NOT NULL AND ask IS NOT NULL").groupBy("product", period, "market").agg(F.avg(C.signed_spread("bid", "ask")).alias("mean"))
     recent = means.groupBy("product", (F.col("period") + 1).alias("period")).agg(F.min_by("market", F.struct("mean", "market")).alias("recent_market"))
     known = winners.join(usual_venues(winners), ["product", "period"]).join(recent, ["product", "period"], "left")
     predicted = F.coalesce("recent_market", "usual_market")
