@@ -8,21 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text import shingle_hashes, word_hashes, words_of
+from .text import runs, shingle_hashes, word_hashes, words_of
 from .text_runs import bucket_count, by_bucket, read_run, spread, with_answers, write_runs
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
+RUN_BYTES = 16_000_000     # n-grams are added up over this much text before they are exchanged
 BUCKET_BYTES = 16_000_000
 
 
-def run_grams(texts: pa.LargeStringArray, order: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-    """For each length up to `order` the n-gram hashes and each row's first n-gram; then all distinct hashes and their counts."""
+def text_grams(texts: pa.LargeStringArray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to `order` the n-gram hashes and each row's first n-gram."""
     words = words_of(texts, 0, len(texts), lower=True)
     hashes = word_hashes(words)
-    grams = [shingle_hashes(hashes, words.first, n) for n in range(1, order + 1)]
-    keys, counts = np.unique(np.concatenate([g for g, _ in grams]) & ~np.uint64(0xFFFF), return_counts=True)
-    return grams, keys, counts
+    return [shingle_hashes(hashes, words.first, n) for n in range(1, order + 1)]
+
+
+def run_counts(texts: pa.LargeStringArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct n-gram hashes of a run, in order, and their counts."""
+    found = [g & ~np.uint64(0xFFFF) for row, stop in runs(texts) for g, _ in text_grams(texts.slice(row, stop - row), order)]
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first the lowest byte of each, then the next, so that the mostly equal high bytes take no room."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
 def score_texts(grams: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, totals: np.ndarray, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,10 +45,15 @@ def score_texts(grams: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, to
     rows = len(grams[0][1]) - 1
     counts = []
     for hashes, first in grams:
-        place = np.searchsorted(keys, hashes & ~np.uint64(0xFFFF))
-        row = np.repeat(np.arange(rows), np.diff(first))
-        _, same, own = np.unique(place * max(1, rows) + row, return_inverse=True, return_counts=True)
-        counts.append(totals[place] - own[same] if len(place) else np.zeros(0, np.int64))
+        # Sorted, equal n-grams of a row are neighbours, and looking them up goes through the keys in order.
+        hashes = hashes & ~np.uint64(0xFFFF)
+        order = np.argsort(hashes, kind="stable")
+        hashes, row = hashes[order], np.repeat(np.arange(rows), np.diff(first))[order]
+        begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(row)), bool), (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))))
+        own = np.diff(begins, append=len(row))
+        count = np.zeros(len(row), np.int64)
+        count[order] = np.repeat(totals[np.searchsorted(keys, hashes[begins])] - own, own)
+        counts.append(count)
     words = np.diff(grams[0][1])
     row = np.repeat(np.arange(rows), words)
     inside = np.arange(len(row)) - grams[0][1][row]
@@ -57,39 +77,42 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     blank have no words, score 0 and a null mean; repeated rows count each other.
 
     Tables of n-gram counts are split by hash.  Each run of documents sends its
-    distinct n-grams to their table and gets back the corpus counts.
+    distinct n-grams to their table, as the gaps between sorted hashes, and gets
+    back how often each one stands in the other runs.
     """
-    texts = write_runs(docs)
+    texts = write_runs(docs, RUN_BYTES)
     buckets = bucket_count(texts, BUCKET_BYTES)
 
     def ask(batches):
         for batch in batches:
             for run in batch.to_pylist():
-                _, keys, counts = run_grams(read_run(run)[1], order)
-                rows = [(bucket, run["run"], (keys[at] >> np.uint64(48)).astype("<u2").tobytes(), (keys[at] >> np.uint64(16)).astype("<u4").tobytes(),
-                         counts[at].astype("<u4").tobytes()) for bucket, at in by_bucket(keys, buckets)]
+                keys, counts = run_counts(read_run(run)[1], order)
+                places = (keys >> np.uint64(16)) // np.uint64(buckets)  # within the bucket
+                rows = [(bucket, run["run"], len(at), packed(np.diff(places[at], prepend=np.uint64(0))), packed(counts[at])) for bucket, at in by_bucket(keys, buckets)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "run", "high", "low", "counts"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "run", "n", "gaps", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        high, low, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("high", "<u2"), ("low", "<u4"), ("counts", "<u4")))
-        _, same = np.unique(high.astype(np.uint64) << np.uint64(32) | low, return_inverse=True)
-        totals = np.bincount(same, counts).astype("<u4")[same]
-        ends = np.cumsum([len(x) // 4 for x in table["low"].to_pylist()])
-        return pa.table({"bucket": table["bucket"], "run": table["run"], "totals": pa.array([t.tobytes() for t in np.split(totals, ends[:-1])], pa.binary())})
-
-    asked = spread(texts).mapInArrow(ask, "bucket bigint, run bigint, high binary, low binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(add_up, "bucket bigint, run bigint, totals binary")
-    sizes = spread(texts).mapInArrow(count_words, "n bigint")
+        sizes = table["n"].to_pylist()
+        places = np.concatenate([np.cumsum(unpacked(x, n), dtype=np.uint64) for x, n in zip(table["gaps"].to_pylist(), sizes)])
+        counts = np.concatenate([unpacked(x, n) for x, n in zip(table["counts"].to_pylist(), sizes)]).astype(np.int64)
+        _, same = np.unique(places, return_inverse=True)
+        others = np.bincount(same, counts).astype(np.int64)[same] - counts
+        return pa.table({"bucket": table["bucket"], "run": table["run"], "others": pa.array([packed(x) for x in np.split(others, np.cumsum(sizes)[:-1])], pa.binary())})
+
+    asked = spread(texts, 1).mapInArrow(ask, "bucket bigint, run bigint, n bigint, gaps binary, counts binary")
+    answers = asked.groupBy("bucket").applyInArrow(add_up, "bucket bigint, run bigint, others binary")
+    sizes = spread(texts, 1).mapInArrow(count_words, "n bigint")
     corpus_words = sizes.agg(F.sum("n")).first()[0] or 0
 
     def score(table: pa.Table) -> pa.Table:
         doc_ids, column = read_run({c: table[c][0].as_py() for c in ("path", "offset", "length")})
-        grams, keys, _ = run_grams(column, order)
-        totals, found = np.zeros(len(keys), np.int64), dict(zip(table["bucket"].to_pylist(), table["totals"].to_pylist()))
+        keys, totals = run_counts(column, order)
+        found = dict(zip(table["bucket"].to_pylist(), table["others"].to_pylist()))
         for bucket, at in by_bucket(keys, buckets):
-            totals[at] = np.frombuffer(found[bucket], "<u4")
-        words, scores = score_texts(grams, keys, totals, corpus_words)
+            totals[at] += unpacked(found[bucket], len(at)).astype(np.int64)
+        parts = [score_texts(text_grams(column.slice(row, stop - row), order), keys, totals, corpus_words) for row, stop in runs(column)]
+        words, scores = (np.concatenate(x) for x in zip(*parts))
         mean = pa.array(scores / np.maximum(words, 1), mask=words == 0)
         return pa.table({"doc_id": doc_ids, "n_words": words, "log_score": scores, "mean_log_score": mean})
 
@@ -100,7 +123,7 @@ def count_words(batches):
     for batch in batches:
         for run in batch.to_pylist():
             texts = read_run(run)[1]
-            yield pa.RecordBatch.from_arrays([pa.array([len(words_of(texts, 0, len(texts)).starts)])], names=["n"])
+            yield pa.RecordBatch.from_arrays([pa.array([sum(len(words_of(texts, row, stop).starts) for row, stop in runs(texts))])], names=["n"])
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

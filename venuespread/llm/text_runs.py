@@ -19,15 +19,15 @@ from .text import as_strings, runs
 RUN_BYTES = 4_000_000
 
 
-def write_runs(docs: DataFrame) -> DataFrame:
-    """Write docs (doc_id, text) in runs of about 4 MB of text; one row per run: run, path, offset, length, n_bytes."""
+def write_runs(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """Write docs (doc_id, text) in runs of about `run_bytes` of text; one row per run: run, path, offset, length, n_bytes."""
     folder = new_run_dir(docs.sparkSession, "texts")
 
     def write(batches):
         writer, rows, part = SegmentWriter(folder, ".texts"), [], TaskContext.get().partitionId()
         for batch in batches:
             texts = as_strings(batch.column("text"))
-            for row, stop in runs(texts, RUN_BYTES):
+            for row, stop in runs(texts, run_bytes):
                 sink = pa.BufferOutputStream()
                 table = pa.record_batch([batch.column("doc_id").slice(row, stop - row), texts.slice(row, stop - row)], names=["doc_id", "text"])
                 with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
