@@ -17,6 +17,14 @@ PASSAGE_BYTES = 200
 MARK_BYTES = 32            # a passage is known by the least hash of its 32-byte pieces
 LONGEST_STRETCH = 2_000    # passages sorted together as one text at most
 COUNT_BYTES, SORT_BYTES = 100_000_000, 4_000_000  # of corpus text per bucket
+COMMON = 100_000           # passages with one mark, above which they are dealt further
+
+
+def piece_hashes(data: np.ndarray, size: int, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of the `size` bytes from every position on; other byte values give an independent one."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * powers(BASE, len(data)), out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * powers(BASE_INVERSE, len(data) + 1)[:len(data) + 1 - size])
 
 
 def stretches(texts: pa.LargeStringArray, size: int) -> tuple[np.ndarray, ...]:
@@ -31,9 +39,7 @@ def stretches(texts: pa.LargeStringArray, size: int) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if len(data) < size:
         return data, none.astype(np.uint64), none.astype(np.uint64), none, none
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
-    marks = pieces = mixed((sums[MARK_BYTES:] - sums[:-MARK_BYTES]) * powers(BASE_INVERSE, len(data) + 1)[:len(data) + 1 - MARK_BYTES])
+    marks = pieces = piece_hashes(data, MARK_BYTES)
     width, span = 1, size - MARK_BYTES + 1
     while 2 * width <= span:
         marks = np.minimum(marks[:-width], marks[width:])
@@ -55,8 +61,14 @@ def stretches(texts: pa.LargeStringArray, size: int) -> tuple[np.ndarray, ...]:
     return data, pieces, marks[starts], starts, lengths
 
 
-def removed_ranges(texts: DataFrame, size: int) -> DataFrame:
-    """(run, starts, ends): ranges of passages within each run that also start elsewhere."""
+def dealt_passages(texts: DataFrame, size: int, common: int = COMMON) -> DataFrame:
+    """Passages whose mark stands in the corpus more than once, in buckets where equal ones meet.
+
+    Buckets from 0 on hold the texts of ranges, dealt by their mark.  A mark with
+    more than `common` passages, such as that of a licence line, would fill one
+    bucket, so its passages are dealt one by one to the buckets below 0, by a
+    hash of their own bytes and as 128-bit hashes (first, second) with their place.
+    """
     count_buckets, sort_buckets = bucket_count(texts, COUNT_BYTES), bucket_count(texts, SORT_BYTES)
 
     def distinct_marks(texts_of_run: pa.LargeStringArray):
@@ -73,38 +85,82 @@ def removed_ranges(texts: DataFrame, size: int) -> DataFrame:
     def ask(batches):
         for batch in batches:
             for run in batch.to_pylist():
-                *_, keys, _, often = distinct_marks(read_run(run)[1])
-                rows = [(bucket, run["run"], keys[at].tobytes(), often[at].tobytes()) for bucket, at in by_bucket(keys, count_buckets)]
+                _, _, lengths, keys, same, often = distinct_marks(read_run(run)[1])
+                sizes = np.bincount(same, lengths, len(keys)).astype("<u4")
+                rows = [(bucket, run["run"], keys[at].tobytes(), often[at].tobytes(), sizes[at].tobytes()) for bucket, at in by_bucket(keys, count_buckets)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "run", "marks", "often"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "run", "marks", "often", "sizes"])
 
     def compare(table: pa.Table) -> pa.Table:
         marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint64)
         _, same, counts = np.unique(marks, return_inverse=True, return_counts=True)
         often = (counts[same] > 1) | np.frombuffer(b"".join(table["often"].to_pylist()), bool)
+        total = np.bincount(same, np.frombuffer(b"".join(table["sizes"].to_pylist()), "<u4"))[same]
+        often = np.where(often & (total > common), 2, often).astype(np.uint8)
         ends = np.cumsum([len(x) for x in table["often"].to_pylist()])
         return pa.table({"bucket": table["bucket"], "run": table["run"], "often": pa.array([x.tobytes() for x in np.split(often, ends[:-1])], pa.binary())})
 
     def send(table: pa.Table) -> pa.Table:
         """Each distinct text of a range with a repeated mark once per run, with the places where it stands."""
+        run = table["run"][0].as_py()
         data, starts, lengths, keys, same, _ = distinct_marks(read_run({c: table[c][0].as_py() for c in ("path", "offset", "length")})[1])
-        often, found = np.zeros(len(keys), bool), dict(zip(table["bucket"].to_pylist(), table["often"].to_pylist()))
+        often, found = np.zeros(len(keys), np.uint8), dict(zip(table["bucket"].to_pylist(), table["often"].to_pylist()))
         for bucket, at in by_bucket(keys, count_buckets):
-            often[at] = np.frombuffer(found[bucket], bool)
-        chosen = np.flatnonzero(often[same])
+            often[at] = np.frombuffer(found[bucket], np.uint8)
+        chosen = np.flatnonzero(often[same] == 1)
         text, rows = data.tobytes(), []
         for bucket, at in by_bucket(keys[same[chosen]], sort_buckets):
             places: dict[bytes, list[int]] = {}
             for start, length in zip(starts[chosen[at]].tolist(), lengths[chosen[at]].tolist()):
                 for cut in range(0, length, LONGEST_STRETCH):
                     places.setdefault(text[start + cut:start + min(length, cut + LONGEST_STRETCH) + size - 1], []).append(start + cut)
-            rows.append((bucket, table["run"][0].as_py(), list(places), list(places.values())))
-        columns = list(zip(*rows)) or [()] * 4
-        types = (pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.list_(pa.int32())))
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["bucket", "run", "texts", "places"])
+            rows.append((bucket, run, list(places), list(places.values()), b"", b"", b"", [], []))
+        chosen = np.flatnonzero(often[same] == 2)
+        if len(chosen):
+            places = {}
+            for start, length in zip(starts[chosen].tolist(), lengths[chosen].tolist()):
+                places.setdefault(text[start:start + length + size - 1], []).append(start)
+            # All passages of a text that stands twice in the run are repeated; they are sent for the other runs' sake, without a place.
+            known = [(start, start + len(x) - size + 1) for x, at in places.items() if len(at) > 1 for start in at]
+            if known:
+                rows.append((-1 - run % sort_buckets, run, [], [], b"", b"", b"", *map(list, zip(*known))))
+            count = np.array([len(x) - size + 1 for x in places])
+            begin = np.array([at[0] for at in places.values()])
+            at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            first, second = piece_hashes(data, size)[at], piece_hashes(data, size, BYTE_VALUES[::-1])[at]
+            at = np.where(np.repeat([len(x) > 1 for x in places.values()], count), -1, at).astype("<i4")
+            rows += [(-1 - bucket, run, [], [], first[k].tobytes(), second[k].tobytes(), at[k].tobytes(), [], []) for bucket, k in by_bucket(first, sort_buckets)]
+        columns = list(zip(*rows)) or [()] * 9
+        types = (pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.list_(pa.int32())), *[pa.binary()] * 3, *[pa.list_(pa.int32())] * 2)
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["bucket", "run", "texts", "places", "first", "second", "at", "starts", "ends"])
+
+    asked = spread(texts).mapInArrow(ask, "bucket bigint, run bigint, marks binary, often binary, sizes binary")
+    answers = asked.groupBy("bucket").applyInArrow(compare, "bucket bigint, run bigint, often binary")
+    return with_answers(texts, answers).where("bucket IS NOT NULL").groupBy("run").applyInArrow(
+        send, "bucket bigint, run bigint, texts array<binary>, places array<array<int>>, first binary, second binary, at binary, starts array<int>, ends array<int>")
+
+
+def removed_ranges(texts: DataFrame, size: int, common: int = COMMON) -> DataFrame:
+    """(run, starts, ends): ranges of passages within each run that also start elsewhere."""
+
+    def match(table: pa.Table) -> pa.Table:
+        """The places of all passages of a bucket whose hashes are there more than once."""
+        first, second, at = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("first", "<u8"), ("second", "<u8"), ("at", "<i4")))
+        order = np.lexsort((second, first))
+        equal = (first[order[1:]] == first[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
+        repeated = np.zeros(len(order), bool)
+        repeated[order[1:][equal]] = True
+        repeated[order[:-1][equal]] = True
+        repeated &= at >= 0
+        ends = np.cumsum([len(x) // 4 for x in table["at"].to_pylist()])
+        found = [a[r] for a, r in zip(np.split(at, ends[:-1]), np.split(repeated, ends[:-1]))]
+        return pa.table({"run": table["run"], "starts": pa.array([[*known, *x.tolist()] for known, x in zip(table["starts"].to_pylist(), found)], pa.list_(pa.int32())),
+                         "ends": pa.array([[*known, *(x + 1).tolist()] for known, x in zip(table["ends"].to_pylist(), found)], pa.list_(pa.int32()))})
 
     def sort(table: pa.Table) -> pa.Table:
         """Sort all distinct texts of a bucket together and return the repeated passages of each run."""
+        if table["bucket"][0].as_py() < 0:
+            return match(table)
         numbers: dict[bytes, int] = {}
         seen: list[int] = []
         held = []
@@ -138,13 +194,10 @@ def removed_ranges(texts: DataFrame, size: int) -> DataFrame:
         return pa.table({"run": pa.array(list(found), pa.int64()), "starts": pa.array([s for s, _ in found.values()], pa.list_(pa.int32())),
                          "ends": pa.array([e for _, e in found.values()], pa.list_(pa.int32()))})
 
-    asked = spread(texts).mapInArrow(ask, "bucket bigint, run bigint, marks binary, often binary")
-    answers = asked.groupBy("bucket").applyInArrow(compare, "bucket bigint, run bigint, often binary")
-    sent = with_answers(texts, answers).where("bucket IS NOT NULL").groupBy("run").applyInArrow(send, "bucket bigint, run bigint, texts array<binary>, places array<array<int>>")
-    return sent.groupBy("bucket").applyInArrow(sort, "run bigint, starts array<int>, ends array<int>")
+    return dealt_passages(texts, size, common).groupBy("bucket").applyInArrow(sort, "run bigint, starts array<int>, ends array<int>")
 
 
-def without_repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, common: int = COMMON) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (binary): each text without the bytes of passages that occur elsewhere.
 
     A passage is `size` bytes within one text.  Every byte of one that also starts
@@ -172,7 +225,7 @@ def without_repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES) -> Dat
         return pa.table({"doc_id": doc_ids, "n_bytes": np.diff(offsets), "n_removed": total[offsets[1:]] - total[offsets[:-1]],
                          "n_spans": spans[offsets[1:]] - spans[offsets[:-1]], "kept": pa.array(kept, pa.binary())})
 
-    return with_answers(texts, removed_ranges(texts, size)).groupBy("run").applyInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return with_answers(texts, removed_ranges(texts, size, common)).groupBy("run").applyInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
