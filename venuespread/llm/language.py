@@ -18,6 +18,7 @@ DIMENSIONS = 4096            # hashed letter trigrams
 SAMPLE_PER_LANGUAGE = 1000   # labelled texts that a language is learned from, about
 MAX_LANGUAGES = 500          # the most frequent ones are learned
 CENTROIDS = 4                # per language
+LENGTHS = 8                  # bands of text length: 1 letter, 2 to 3, 4 to 7, .. 128 or more
 ROWS_AT_ONCE = 500
 UNKNOWN = "und"
 
@@ -60,8 +61,32 @@ def cluster(vectors: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
+def length_band(letters: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(letters, 1)).astype(np.int64), LENGTHS - 1)
+
+
+def least_similarities(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each band of length, what 99% of a language's texts of that length reach.
+
+    Half of the texts are compared with centroids of the other half.  A long text
+    also stands for shorter ones, by some of its trigrams, as few texts are short.
+    """
+    centres = cluster(unit_vectors(counts[::2], idf), CENTROIDS)
+    random = np.random.default_rng(0)
+    drawn = [random.permutation(np.repeat(np.arange(DIMENSIONS), row)) for row in (counts[1::2] if len(counts) > 1 else counts)]
+    least = np.zeros(LENGTHS)
+    for band in range(LENGTHS):
+        parts = [trigrams[:1 << band] for trigrams in drawn if len(trigrams) >= 1 << band]
+        if band and 2 * len(parts) < len(drawn):  # too few are that long
+            least[band] = least[band - 1]
+        else:
+            vectors = unit_vectors(np.stack([np.bincount(part, minlength=DIMENSIONS) for part in parts]), idf)
+            least[band] = np.quantile((vectors @ centres.T).max(axis=1), 0.01)
+    return least
+
+
 class LanguageModel:
-    """Inverse document frequencies, and centroids with their language and least similarity."""
+    """Inverse document frequencies, and centroids with their language and least similarity for each band of length."""
 
     def __init__(self, idf: np.ndarray, languages: list[str], centroids: np.ndarray, least: np.ndarray):
         self.idf, self.languages, self.centroids, self.least = idf, languages, centroids, least
@@ -76,7 +101,7 @@ class LanguageModel:
         score = np.clip(similar.max(axis=1).astype(np.float64), 0, 1)
         empty = counts.sum(axis=1) == 0
         score[empty] = 0
-        return [UNKNOWN if e else self.languages[b] for b, e in zip(best.tolist(), empty.tolist())], score, empty | (score < self.least[best])
+        return [UNKNOWN if e else self.languages[b] for b, e in zip(best.tolist(), empty.tolist())], score, empty | (score < self.least[best, length_band(counts.sum(axis=1))])
 
 
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -87,7 +112,7 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", F.col("lang").cast("string"))
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not sizes:
-        return LanguageModel(np.ones(DIMENSIONS, np.float32), [], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
+        return LanguageModel(np.ones(DIMENSIONS, np.float32), [], np.zeros((0, DIMENSIONS), np.float32), np.zeros((0, LENGTHS)))
     shares = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, int(1e6 * min(1, per_language / r["count"])))])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(shares, F.col("lang")))
 
@@ -112,20 +137,20 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
             counts[row, places.values.to_numpy()] = n.values.to_numpy()
         vectors = unit_vectors(counts, idf)
         centres = cluster(vectors, CENTROIDS)
-        least = np.quantile((vectors @ centres.T).max(axis=1), 0.01) / 4
-        return pa.table({"lang": [table["lang"][0].as_py()] * len(centres), "centre": pa.array(list(centres), pa.list_(pa.float32())), "least": np.full(len(centres), least, np.float64)})
+        least = least_similarities(counts, idf)
+        return pa.table({"lang": [table["lang"][0].as_py()] * len(centres), "centre": pa.array(list(centres), pa.list_(pa.float32())), "least": pa.array([least] * len(centres), pa.list_(pa.float64()))})
 
-    rows = texts.groupBy("lang").applyInArrow(centroids, "lang string, centre array<float>, least double").collect()
+    rows = texts.groupBy("lang").applyInArrow(centroids, "lang string, centre array<float>, least array<double>").collect()
     rows.sort(key=lambda r: r.lang)
-    return LanguageModel(idf, [r.lang for r in rows], np.array([r.centre for r in rows], np.float32).reshape(-1, DIMENSIONS), np.array([r.least for r in rows]))
+    return LanguageModel(idf, [r.lang for r in rows], np.array([r.centre for r in rows], np.float32).reshape(-1, DIMENSIONS), np.array([r.least for r in rows]).reshape(-1, LENGTHS))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """docs with lang_pred, score (0 to 1) and rejected, from the whole text alone.
 
     Texts that are null or have no letter are `und` with score 0 and rejected;
-    texts farther from every centroid than nearly all learned ones are rejected
-    but keep the nearest language.  Columns of these names in docs are replaced.
+    texts farther from every centroid than nearly all learned ones of about their
+    length are rejected but keep the nearest language.  Columns of these names in docs are replaced.
     """
     kept = docs.drop("lang_pred", "score", "rejected")
     schema = StructType(kept.schema.fields[:]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
