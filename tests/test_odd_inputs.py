@@ -62,6 +62,12 @@ def hostile_dir(sf_small):
         "payload": [p for _, _, _, p in ODD_PAYLOADS],
     }).cast(feeds.schema)
     pq.write_table(pa.concat_tables([feeds, extra]), os.path.join(folder, "feed_messages.parquet"))
+    updates = pq.read_table(os.path.join(sf_small, "depth_updates.parquet"))
+    odd = updates.slice(0, 1).to_pylist()[0]
+    frames = [p for m, _, _, p in ODD_PAYLOADS if m == "okcoin"] + [None, "", "[{"]
+    top = max(updates.column("seq").to_pylist()) + 1
+    extra = pa.Table.from_pylist([{**odd, "seq": top + i, "payload": p} for i, p in enumerate(frames)], updates.schema)
+    pq.write_table(pa.concat_tables([updates, extra]), os.path.join(folder, "depth_updates.parquet"))
     log = pq.read_table(os.path.join(sf_small, "quote_log.parquet"))
     rows = pa.table({
         "key": pa.array([b"k"] * len(ODD_VALUES), pa.binary()),

@@ -82,6 +82,54 @@ def test_unfinished_write_is_not_seen(spark, sf_mid, tmp_path):
     assert store.read_best_quotes(spark, path).count() == rows.count()
 
 
+SERVED = ["quote_time", "product", "market", "bid", "ask", "bid_levels", "ask_levels"]
+
+
+def test_table_serves_the_right_rows_through_its_life(spark, sf_mid, tmp_path):
+    """Streamed, backfilled, compacted and streamed on: always the winners of the messages selected so far."""
+    run = str(tmp_path / "run")
+    found = store_jobs.operate_best_quote_table(spark, sf_mid, run_dir=run).persist()
+    log = read_table(spark, sf_mid, "quote_log")
+    early = log.where(F.col("timestamp") < F.lit(dt.datetime(2025, 2, 17, 9, 1, tzinfo=dt.timezone.utc)))
+    early.write.parquet(str(tmp_path / "early" / "quote_log.parquet"))
+    before = spark_rows(quote_jobs.select_best_quotes_batch(spark, str(tmp_path / "early")), SERVED)
+    after = spark_rows(quote_jobs.select_best_quotes_batch(spark, sf_mid), SERVED)
+    assert 0 < len(before) < len(after)
+    for stage, expected in (("streamed", before), ("backfilled", before), ("compacted", before), ("resumed", after)):
+        assert_same(spark_rows(found.where(F.col("stage") == stage), SERVED), expected, SERVED, stage)
+    # The table goes on: compacting and backfilling it again changes nothing that it serves.
+    table = run + "/best_quotes"
+    CP.compact_table(spark, table)
+    stored = store.read_best_quotes(spark, table)
+    assert stored.count() == stored.select("quote_time", "product").distinct().count() == len(after)
+    store_jobs.backfill_best_quotes(spark, sf_mid, table_path=table)
+    assert_same(spark_rows(QS.served_best_quotes(spark, table), SERVED), after, SERVED, "again")
+
+
+def test_a_batch_is_stored_once_and_the_log_stays_short(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "EPOCH_WRITES", 3)
+    path, rows = str(tmp_path / "t"), read_table(spark, sf_small, "batch_winners").limit(3).persist()
+    for batch in range(9):
+        for _ in range(2):
+            store.append_best_quotes(rows, path, "made-up query", batch)
+        store.append_best_quotes(rows, path, "another", 0)
+    assert store.read_best_quotes(spark, path).count() == 3 * 10
+    CP.compact_table(spark, path)
+    store.append_best_quotes(rows, path, "made-up query", 8)
+    assert store.read_best_quotes(spark, path).count() == 3
+    assert len(store._epochs(spark, path)) == 2
+
+
+def test_winners_stored_during_a_replacement_stay(spark, sf_small, tmp_path):
+    path, rows = str(tmp_path / "t"), read_table(spark, sf_small, "batch_winners")
+    first, second = rows.where("batch_id % 2 = 0"), rows.where("batch_id % 2 = 1")
+    store.append_best_quotes(first, path)
+    seen = store.live_folders(spark, path)
+    store.append_best_quotes(second, path)  # a stream's batch, while a backfill is at work
+    store.replace_dates(first, path, dt.date.min, seen=seen)
+    assert store.read_best_quotes(spark, path).count() == rows.count()
+
+
 def test_stream_win_counts_equal_batch_counts(spark, sf_mid):
     got = stream_jobs.stream_venue_win_counts(spark, sf_mid)
     expected = QS.win_counts(quote_jobs.select_best_quotes_batch(spark, sf_mid))

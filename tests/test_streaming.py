@@ -11,6 +11,7 @@ import pytest
 from venuespread.operators import depth_feed as DF
 from venuespread.operators import venues as V
 from venuespread.plans import quote_jobs
+from venuespread.sources.best_quote_store import read_best_quotes
 from venuespread.sources.tables import read_table, stream_table
 from venuespread.streaming import feed_stream as FS
 from venuespread.streaming import quote_stream as QS
@@ -51,11 +52,11 @@ def test_select_best_quotes_survives_restart(spark, sf_mid):
         landing = staged_source(folder, files, upto)
         stream = stream_table(spark, landing, "quote_log", max_files_per_trigger=1)
         runner.run_to_end(QS.start_select_best_quotes(stream, table, rejects, checkpoint, available_now=True))
-    got = QS.choose_on_read(spark.read.parquet(table))
+    got = QS.served_best_quotes(spark, table)
     expected = quote_jobs.select_best_quotes_batch(spark, sf_mid)
     cols = expected.columns
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "select after restart")
-    assert spark.read.parquet(table).select("batch_id").distinct().count() >= 2
+    assert read_best_quotes(spark, table).select("batch_id").distinct().count() == 6
 
 
 def test_depth_health_stream_across_batches(spark, sf_mid):
@@ -169,7 +170,7 @@ def test_select_keeps_messages_arriving_out_of_time_order(spark, sf_mid):
         os.link(source, os.path.join(landing, f"arrival-{upto:03d}.parquet"))
         stream = stream_table(spark, landing, "quote_log", max_files_per_trigger=1)
         runner.run_to_end(QS.start_select_best_quotes(stream, table, rejects, checkpoint, available_now=True))
-    got = QS.choose_on_read(spark.read.parquet(table))
+    got = QS.served_best_quotes(spark, table)
     expected = quote_jobs.select_best_quotes_batch(spark, sf_mid)
     cols = expected.columns
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "select, newest files first")

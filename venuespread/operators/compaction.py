@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespread.config import work_dir
 from venuespread.operators.selection import choose_stored
+from venuespread.schemas import BEST_QUOTES
 from venuespread.sources import best_quote_store as store
 
 COMPACT_COLUMNS = ["id", "seq", "market", "product", "quote_time", "bid", "ask",
@@ -24,19 +24,26 @@ def compact_best_quotes(stored: DataFrame) -> DataFrame:
     return winners.select(*COMPACT_COLUMNS)
 
 
-def upsert_compacted(spark: SparkSession, table_path: str, new_rows: DataFrame) -> DataFrame:
+def upsert_compacted(spark: SparkSession, table_path: str, new_rows: DataFrame) -> None:
     """Merge new batch rows into a compacted table, replacing only the dates they touch.
 
     The touched dates are read, merged with the new rows and compacted; readers
     switch from the old rows to the new ones in one step.
     """
-    work_dir(spark)
     new_rows = store.with_quote_date(new_rows)
-    touched = new_rows.select(F.col("quote_date").alias("touched")).distinct()
-    current = store.read_best_quotes(spark, table_path).join(touched, F.col("quote_date").eqNullSafe(F.col("touched")), "left_semi")
-    merged = compact_best_quotes(current.unionByName(new_rows.select(*current.columns))).checkpoint()
-    store.replace_dates(merged, table_path)
-    return merged
+    touched = {str(r[0] or store.NO_DATE) for r in new_rows.select("quote_date").distinct().collect()}
+    seen = {f for f in store.live_folders(spark, table_path) if f.date in touched}
+    current = store.read_best_quotes(spark, table_path, BEST_QUOTES, seen)
+    store.replace_dates(choose_stored(current.unionByName(new_rows, allowMissingColumns=True)), table_path, seen=seen)
+
+
+def compact_table(spark: SparkSession, table_path: str, date_from=None, date_to=None) -> None:
+    """Leave one stored row per (quote_time, product) and one folder per date of a table that is in use.
+
+    Batches that a stream stores meanwhile stay beside the compacted rows until the next compaction.
+    """
+    seen = {f for f in store.live_folders(spark, table_path) if (date_from is None or f.date >= str(date_from)) and (date_to is None or f.date <= str(date_to))}
+    store.replace_dates(choose_stored(store.read_best_quotes(spark, table_path, BEST_QUOTES, seen)), table_path, seen=seen)
 
 
 def _compact_sql() -> str:

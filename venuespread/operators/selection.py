@@ -93,7 +93,7 @@ def read_stored_prices(stored: DataFrame) -> DataFrame:
 
 def choose_stored(stored: DataFrame, keys: Sequence[str] = ("quote_time", "product"),
                   fields: Sequence[str] | None = None) -> DataFrame:
-    """Choose again among stored winners: ask present, widest spread, then highest seq.
+    """Choose again among stored winners: ask present, widest spread, then the latest by seq or log position.
 
     Rows repeated by a batch written twice are identical and do not change the
     maximum.  Prices are read with :func:`read_stored_prices` first.
@@ -101,7 +101,7 @@ def choose_stored(stored: DataFrame, keys: Sequence[str] = ("quote_time", "produ
     prices = read_stored_prices(stored)
     if fields is None:
         fields = [c for c in prices.columns if c not in keys]
-    order = spread_order("widest") + ["seq"]
+    order = spread_order("widest") + [c for c in ("seq", *LATEST_ORDER) if c in prices.columns]
     return choose(prices, list(keys), order, list(fields))
 
 

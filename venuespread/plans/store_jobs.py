@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuespread.config import prepare_session, new_run_dir
+from venuespread.operators import decode as D
 from venuespread.operators import reports as R
-from venuespread.plans import quote_jobs as QJ
+from venuespread.operators.compaction import compact_table
 from venuespread.sources import best_quote_store as store
-from venuespread.sources.tables import read_table, stream_landed_table
+from venuespread.sources.tables import read_table, stream_landed_table, stream_table
 from venuespread.streaming import quote_stream as QS
 from venuespread.streaming import runner
 
@@ -84,7 +87,7 @@ def select_best_quotes(spark: SparkSession, data_dir: str, run_dir: str | None =
     query = QS.start_select_best_quotes(stream_landed_table(spark, data_dir, "quote_log"),
                                         table, rejects, checkpoint, available_now=True)
     runner.run_to_end(query)
-    return QS.choose_on_read(QS.stored_winners(spark, table))
+    return QS.served_best_quotes(spark, table)
 
 
 def backfill_best_quotes(spark: SparkSession, data_dir: str, date_from=None, date_to=None,
@@ -95,11 +98,49 @@ def backfill_best_quotes(spark: SparkSession, data_dir: str, date_from=None, dat
     table, those that now have no quote included; the returned rows are the
     recomputed ones.
     """
-    rows = QJ.select_best_quotes_batch(spark, data_dir)
+    prepare_session(spark)
+    seen = store.live_folders(spark, table_path) if table_path else None
+    winners = QS.batch_winners(D.decode_messages(read_table(spark, data_dir, "quote_log")))
     if date_from is not None:
-        rows = rows.where(F.col("quote_date") >= F.lit(R.as_instant(f"{date_from}T00:00:00").date()))
+        winners = winners.where(F.col("quote_date") >= F.lit(R.as_instant(f"{date_from}T00:00:00").date()))
     if date_to is not None:
-        rows = rows.where(F.col("quote_date") <= F.lit(R.as_instant(f"{date_to}T00:00:00").date()))
+        winners = winners.where(F.col("quote_date") <= F.lit(R.as_instant(f"{date_to}T00:00:00").date()))
     if table_path:
-        store.replace_dates(rows, table_path, date_from or dt.date.min, date_to)
-    return rows
+        store.replace_dates(winners, table_path, date_from or dt.date.min, date_to, seen)
+    return QS.choose_on_read(winners)
+
+
+STAGE_CUT = "2025-02-17T09:01:00Z"
+
+
+def operate_best_quote_table(spark: SparkSession, data_dir: str, cut=STAGE_CUT, run_dir: str | None = None) -> DataFrame:
+    """A life of the best-quote table in four stages, with the rows that it serves after each.
+
+    Log messages before ``cut`` are selected as a stream (streamed), every date is
+    recomputed from them (backfilled), the table is compacted (compacted), and the
+    stream goes on from its checkpoint with the other messages (resumed).
+    """
+    prepare_session(spark)
+    run_dir = run_dir or new_run_dir(spark, "operate_best_quotes")
+    table, rejects, checkpoint = runner.paths(run_dir, "best_quotes", "rejects", "checkpoint")
+    landed = os.path.join(run_dir, "quote_log.parquet")
+    log, early = read_table(spark, data_dir, "quote_log"), F.col("timestamp") < F.lit(R.as_instant(cut))
+    served = []
+
+    def land_and_select(messages: DataFrame) -> None:
+        messages.write.mode("append").parquet(landed)
+        runner.run_to_end(QS.start_select_best_quotes(stream_table(spark, landed, "quote_log"), table, rejects, checkpoint, available_now=True))
+
+    def serve(stage: str) -> None:
+        rows = QS.served_best_quotes(spark, table)
+        served.append(rows.select(F.lit(stage).alias("stage"), "quote_time", "product", "market", "bid", "ask", "bid_levels", "ask_levels"))
+
+    land_and_select(log.where(early))
+    serve("streamed")
+    backfill_best_quotes(spark, run_dir, table_path=table)
+    serve("backfilled")
+    compact_table(spark, table)
+    serve("compacted")
+    land_and_select(log.where(~early))
+    serve("resumed")
+    return reduce(DataFrame.unionByName, served)

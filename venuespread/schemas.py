@@ -59,6 +59,15 @@ BATCH_WINNERS = T.StructType([
     T.StructField("quote_date", T.DateType()),
 ])
 
+# The stored best-quote table: batch winners with the log position of the quote, which decides between equals.
+BEST_QUOTES = T.StructType([
+    *BATCH_WINNERS.fields,
+    T.StructField("log_time", T.TimestampType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+])
+
 VIEW_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),

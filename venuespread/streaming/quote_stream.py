@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from venuespread.functions import columns as C
 from venuespread.operators import decode as D
 from venuespread.operators import selection as SEL
+from venuespread.schemas import BEST_QUOTES
+from venuespread.sources import best_quote_store as store
 from venuespread.streaming import runner
 
 WINNER_FIELDS = ["market", "bid", "ask", "bid_levels", "ask_levels", "log_time", "topic", "partition", "offset"]
@@ -23,8 +25,6 @@ SELECT_COLUMNS = ["id", "quote_time", "product", "market", "bid", "ask", "bid_le
 
 DECODED = f"topic string, partition int, offset bigint, market string, product string, quote_time timestamp, bid decimal(18,8), ask decimal(18,8), bid_levels int, ask_levels int"
 LAGS = "topic string, partition int, offset bigint, minute timestamp, market string, lag double"
-WINNERS = """quote_time timestamp, product string, market string, bid decimal(18,8), ask decimal(18,8), bid_levels int, ask_levels int,
-             log_time timestamp, topic string, partition int, offset bigint, id string"""
 
 
 def batch_winners(decoded: DataFrame) -> DataFrame:
@@ -37,13 +37,11 @@ def batch_winners(decoded: DataFrame) -> DataFrame:
 
 def choose_on_read(stored: DataFrame) -> DataFrame:
     """One winner per (quote_time, product) from appended batch winners (the live table)."""
-    fields = ["id", "market", "bid", "ask", "bid_levels", "ask_levels", "quote_date"]
-    winners = SEL.best_quote(stored, "widest", fields=fields)
-    return winners.select(*SELECT_COLUMNS)
+    return SEL.choose_stored(stored).select(*SELECT_COLUMNS)
 
 
 def select_best_quotes_batch(decoded: DataFrame, batch_id: int, table: str, rejects: str) -> None:
-    """One micro-batch of the selection job: quarantine rejects, append the batch's winners."""
+    """One micro-batch of the selection job: quarantine rejects, append the batch's winners once."""
     decoded = decoded.persist()
     try:
         if decoded.isEmpty():
@@ -52,7 +50,7 @@ def select_best_quotes_batch(decoded: DataFrame, batch_id: int, table: str, reje
                                                  F.col("log_time").alias("timestamp"), "reason")
         runner.write_batch_partition(bad, rejects, batch_id)
         winners = batch_winners(decoded).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        winners.write.mode("append").partitionBy("quote_date").parquet(table)
+        store.append_best_quotes(winners, table, runner.query_id(decoded.sparkSession), batch_id)
     finally:
         decoded.unpersist()
 
@@ -62,9 +60,9 @@ def start_select_best_quotes(log_stream: DataFrame, table: str, rejects: str, ch
     """Read the log continuously and maintain the stored best-quote table.
 
     Blank values are dropped before decoding; every batch appends its own
-    winners partitioned by quote_date and writes nothing when empty.  A batch
-    replayed after a restart appends identical rows, which the read-side choice
-    absorbs, so the final table does not depend on batch boundaries or restarts.
+    winners to the best-quote table once, even if it is replayed after a restart,
+    and writes nothing when empty.  The choice on read makes the served rows
+    independent of batch boundaries.
     """
     kept = log_stream.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
     # No de-duplication here: copies cannot change a maximum, and a watermark
@@ -181,9 +179,9 @@ def win_counts(winners: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("seconds_won"))
 
 
-def stored_winners(spark: SparkSession, path: str) -> DataFrame:
-    """The live table of :func:`start_select_best_quotes`; empty before the first winner."""
-    return runner.read_partitions(spark, path, WINNERS, "quote_date date, batch_id bigint")
+def served_best_quotes(spark: SparkSession, table: str) -> DataFrame:
+    """One winner per (quote_time, product) of a best-quote table, however its rows came to it; empty before the first."""
+    return choose_on_read(store.read_best_quotes(spark, table, BEST_QUOTES))
 
 
 def decoded_quotes(spark: SparkSession, path: str) -> DataFrame:

@@ -34,6 +34,11 @@ def start_parquet_sink(stream: DataFrame, path: str, checkpoint: str, available_
     return writer.trigger(**trigger_options(available_now)).start(path)
 
 
+def query_id(spark: SparkSession) -> str:
+    """The id of the query whose batch is being processed; a restart from its checkpoint keeps it."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an availableNow query to finish, raising its error if it failed."""
     query.awaitTermination()
