@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -67,12 +68,45 @@ def test_depth_health_stream_across_batches(spark, sf_mid):
         landing = staged_source(folder, files, upto)
         stream = stream_table(spark, landing, "feed_messages", max_files_per_trigger=1)
         runner.run_to_end(FS.start_depth_feed_health(stream, out, checkpoint, available_now=True))
-    got = FS.latest_health(spark.read.parquet(out))
+    got = FS.depth_health(spark, out)
+    alerts = FS.tripped_sessions(spark, out)
+    assert {(r.session_id, r.trip_seq) for r in alerts.collect()} == {(r.session_id, r.trip_seq) for r in got.where("tripped").collect()}
+    assert alerts.count() == got.where("tripped").count()
     expected = DF.depth_feed_health(read_table(spark, sf_mid, "feed_messages"))
     cols = expected.columns
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "depth health stream")
 
 
+def health_in_order(frames: list[tuple]) -> tuple:
+    """A collector's own count over one session's frames (seq, parsed, has_book), one after another."""
+    seen, bad, quotes, streak, longest, trip = False, 0, 0, 0, 0, None
+    for seq, parsed, has_book in frames:
+        if parsed and not seen:
+            seen = True
+        elif parsed and has_book:
+            quotes, streak = quotes + 1, 0
+        else:
+            bad, streak = bad + 1, streak + 1
+            longest = max(longest, streak)
+            trip = seq if streak == DF.TRIP_AT and trip is None else trip
+    return len(frames), bad, quotes, longest, longest >= DF.TRIP_AT, trip
+
+
+def test_health_summaries_continue_over_any_cuts(spark):
+    """Made-up sessions with long runs of bad frames, cut into batches anywhere, with frames sent twice."""
+    rng = random.Random(4)
+    sessions = {i: [(seq, rng.random() < good, rng.random() < 0.9) for seq in range(i, 400, 7)] for i, good in enumerate((0.0, 0.1, 0.2, 0.3, 0.9, 1.0))}
+    rows = sorted((seq, i, parsed, has_book) for i, frames in sessions.items() for seq, parsed, has_book in frames)
+    cuts = [0, 3, *sorted(rng.sample(range(4, len(rows)), 3)), len(rows)]
+    health = spark.createDataFrame([], FS.HEALTH)
+    for start, stop in zip(cuts, cuts[1:]):
+        batch = rows[max(0, start - 5):stop] + rows[start:start + 2]
+        frames = spark.createDataFrame(batch, "seq bigint, session_id bigint, parsed boolean, has_book boolean")
+        health = spark.createDataFrame(FS.merged_health(frames, health).collect(), FS.HEALTH)
+    assert {r.session_id: tuple(r)[1:7] for r in health.collect()} == {i: health_in_order(frames) for i, frames in sessions.items()}
+    assert health.where("tripped").count() > 2
+
+
 def test_ingest_stream_across_batches(spark, sf_mid):
     folder, files = split_table(sf_mid, "feed_messages", "seq", 4)
     run = tempfile.mkdtemp(prefix="ingest-")
@@ -137,8 +171,14 @@ def test_ingest_landing_newest_first(spark, sf_small):
     """Every landed message is either a quote of the batch job or in the quarantine, whatever order it came in."""
     listings = read_table(spark, sf_small, "listings")
     out, checkpoint = runner.paths(tempfile.mkdtemp(prefix="ingest-"), "messages", "checkpoint")
-    newest_first(spark, sf_small, "feed_messages", "seq", lambda s: FS.start_ingest_feeds(s, listings, out, checkpoint, available_now=True))
+    log = os.path.join(os.path.dirname(out), "log")
+    newest_first(spark, sf_small, "feed_messages", "seq", lambda s: FS.start_ingest_feeds(s, listings, out, checkpoint, available_now=True, log_path=log, watch=True))
     feeds = read_table(spark, sf_small, "feed_messages")
+    quotes, rejects = V.ingest_venue_feeds(feeds, listings), V.feed_rejects(feeds, listings)
+    assert spark_rows(spark.read.parquet(log), ["seq", "element"]) == spark_rows(quotes, ["seq", "element"])
+    assert_same(spark_rows(FS.quarantine(spark, out), rejects.columns), spark_rows(rejects, rejects.columns), rejects.columns, "quarantine")
+    shares = FS.rejected_shares(V.ingest_messages(feeds, listings))
+    assert_same(spark_rows(FS.reject_rates(spark, out), shares.columns), spark_rows(shares, shares.columns), shares.columns, "rates")
     for got, expected in ((FS.ingested_quotes(spark, out), V.ingest_venue_feeds(feeds, listings)), (FS.ingest_rejects(spark, out), V.feed_rejects(feeds, listings))):
         cols = expected.columns
         assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "ingest")
@@ -218,3 +258,19 @@ def test_stream_best_quote_emits_closed_seconds_like_batch(spark, sf_mid):
     cols = ["quote_time", "product", "topic", "partition", "offset", "market", "bid", "ask"]
     assert got.count() > 0
     assert_same(spark_rows(got, cols), spark_rows(closed, cols), cols, "closed seconds")
+
+
+def test_one_quote_from_the_future_closes_no_second(spark, sf_small, tmp_path):
+    """A made-up quote stamped in 2099 is kept aside, and all other seconds come out as without it."""
+    from pyspark.sql import functions as F
+
+    from venuespread.plans import stream_jobs
+
+    log = read_table(spark, sf_small, "quote_log")
+    quote = log.where(F.contains(F.col("value").cast("string"), F.lit("+0000"))).orderBy("timestamp").limit(1)
+    ahead = quote.withColumn("offset", F.lit(-1).cast("bigint")).withColumn("value", F.regexp_replace(F.col("value").cast("string"), "20[0-9]{2}-", "2099-").cast("binary"))
+    log.unionByName(ahead).write.parquet(str(tmp_path / "quote_log.parquet"))
+    cols = ["quote_time", "product", "topic", "partition", "offset"]
+    found = stream_jobs.stream_best_quote(spark, str(tmp_path), run_dir=str(tmp_path / "run"))
+    assert spark_rows(found, cols) == spark_rows(stream_jobs.stream_best_quote(spark, sf_small), cols)
+    assert [r.offset for r in spark.read.parquet(str(tmp_path / "run" / "ahead")).collect()] == [-1]

@@ -50,12 +50,16 @@ def to_price(value) -> Column:
 def parse_json(text) -> Column:
     """Text to a semi-structured value; null when the text is not exactly one JSON value.
 
-    The parser stops after a first complete value.  Put in a list before a zero,
-    a text with anything behind its value no longer gives a list of two.
+    The parser stops after a first complete value.  An object whose only closing
+    brace is its last character can have nothing behind it.  Any other text is put
+    in a list before a zero: with anything behind its value, it no longer gives a
+    list of two.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(",0]")))
+    text = col(text)
+    one_object = text.startswith("{") & (F.instr(text, F.lit("}")) == F.length(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     alone = F.array_size(F.try_variant_get(pair, "$", "array<variant>")) == 2
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+    return F.when(one_object, F.try_parse_json(text)).when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(value, path: str | None = None) -> Column:

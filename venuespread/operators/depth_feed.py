@@ -8,7 +8,7 @@ to the streak numbered by how many quotes came before it in its session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuespread.operators.prefix import counts_before
@@ -17,13 +17,16 @@ from venuespread.operators.venues import depth_frames
 TRIP_AT = 11
 
 
-def classified_frames(feeds: DataFrame) -> DataFrame:
-    """Depth frames once each, marked as snapshot, quote or bad."""
-    frames = depth_frames(feeds)
+def frame_kinds() -> tuple[Column, Column]:
+    """Whether a frame (parsed, snapshot, has_book) is a quote, and whether it is bad."""
     quote = F.col("parsed") & ~F.col("snapshot") & F.col("has_book")
     bad = ~F.col("parsed") | (~F.col("snapshot") & ~F.col("has_book"))
-    return frames.select("session_id", "seq", (F.col("snapshot") & F.col("parsed")).alias("snapshot"),
-                         quote.alias("quote"), bad.alias("bad"))
+    return quote.alias("quote"), bad.alias("bad")
+
+
+def classified_frames(feeds: DataFrame) -> DataFrame:
+    """Depth frames once each, marked as snapshot, quote or bad."""
+    return depth_frames(feeds).select("session_id", "seq", (F.col("snapshot") & F.col("parsed")).alias("snapshot"), *frame_kinds())
 
 
 def bad_frames_by_streak(frames: DataFrame) -> DataFrame:

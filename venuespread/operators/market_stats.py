@@ -121,11 +121,11 @@ def venue_price_deviation(quotes: DataFrame) -> DataFrame:
     """Each venue's mid against the median mid across venues, per second and product."""
     venue = latest_per_venue(quotes).withColumn("mid", C.mid_price("bid", "ask")).where(F.col("mid").isNotNull())
     grouped = venue.groupBy("quote_time", "product").agg(
-        F.collect_list(F.struct("market", "mid")).alias("_venues"),
-        F.median("mid").alias("median_mid"),
-        F.count(F.lit(1)).alias("_n"))
-    rows = grouped.where(F.col("_n") >= 2).select(
-        "quote_time", "product", "median_mid", F.explode("_venues").alias("v"))
+        F.array_sort(F.collect_list(F.struct("mid", "market"))).alias("_venues"))
+    n = F.size("_venues")
+    middle = [F.get("_venues", F.floor((n - odd) / 2).cast("int"))["mid"] for odd in (1, 0)]
+    rows = grouped.where(n >= 2).select(
+        "quote_time", "product", (0.5 * middle[0] + 0.5 * middle[1]).alias("median_mid"), F.explode("_venues").alias("v"))
     return rows.select("quote_time", "product", "v.market", "v.mid", "median_mid",
                        C.relative_pct("v.mid", "median_mid").alias("deviation_pct"))
 

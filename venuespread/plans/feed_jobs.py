@@ -176,8 +176,10 @@ def feeds_to_spread_series(spark: SparkSession, data_dir: str, product: str = R.
     lo, hi = R.lookback_bounds(as_of)
     window = feeds.where((F.col("received_at") >= F.lit(lo + dt.timedelta(seconds=1)))
                          & (F.col("received_at") < F.lit(hi)))
-    quotes = V.ingest_venue_feeds(window, _listings(spark, data_dir), snapshot_frames=feeds)
-    quotes = quotes.where(F.col("product") == F.lit(product))
+    # Other products' payloads are never parsed.
+    listings = _listings(spark, data_dir).where(F.col("product") == F.lit(product))
+    window = window.join(listings.select("market", "symbol").distinct(), ["market", "symbol"], "left_semi")
+    quotes = V.ingest_venue_feeds(window, listings, snapshot_frames=feeds)
     quotes = quotes.where((F.col("quote_time") > F.lit(lo)) & (F.col("quote_time") < F.lit(hi)))
     order = SEL.spread_order("widest") + ["seq", "element"]
     winners = SEL.choose(quotes, ["quote_time"], order, ["market", "bid", "ask"])

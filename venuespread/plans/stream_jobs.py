@@ -36,9 +36,10 @@ def stream_best_quote(spark: SparkSession, data_dir: str, run_dir: str | None =
                       delay: str = "20 seconds") -> DataFrame:
     """Final best quotes of the seconds the event-time watermark has closed."""
     run_dir = _run_dir(spark, "stream_best_quote", run_dir)
-    out, checkpoint = runner.paths(run_dir, "best", "checkpoint")
-    runner.run_to_end(QS.start_stream_best_quote(stream_landed_table(spark, data_dir, "quote_log"),
-                                                 out, checkpoint, delay, available_now=True))
+    out, checkpoint, ahead, ahead_checkpoint = runner.paths(run_dir, "best", "checkpoint", "ahead", "ahead_checkpoint")
+    log = stream_landed_table(spark, data_dir, "quote_log")
+    for query in (QS.start_stream_best_quote(log, out, checkpoint, delay, available_now=True), QS.start_ahead_quotes(log, ahead, ahead_checkpoint, available_now=True)):
+        runner.run_to_end(query)
     return spark.read.parquet(out)
 
 
@@ -78,7 +79,7 @@ def stream_depth_feed_health(spark: SparkSession, data_dir: str, run_dir: str |
     out, checkpoint = runner.paths(run_dir, "versions", "checkpoint")
     runner.run_to_end(FS.start_depth_feed_health(stream_landed_table(spark, data_dir, "feed_messages"),
                                                  out, checkpoint, available_now=True))
-    return FS.latest_health(spark.read.parquet(out))
+    return FS.depth_health(spark, out)
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -94,5 +95,5 @@ def stream_reject_rates(spark: SparkSession, data_dir: str, run_dir: str | None
     """Per minute, venue and reason, the messages that yield no quote and their share of all landed."""
     out, checkpoint = runner.paths(_run_dir(spark, "reject_rates", run_dir), "messages", "checkpoint")
     runner.run_to_end(FS.start_ingest_feeds(stream_landed_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "listings"),
-                                            out, checkpoint, available_now=True))
+                                            out, checkpoint, available_now=True, watch=True))
     return FS.reject_rates(spark, out)

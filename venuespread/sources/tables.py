@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from venuespread.schemas import TABLES
+from venuespread.sources.folders import names_in
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,5 +37,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | N
 
 
 def stream_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream one landed table file of a data folder, as a replay of its rows."""
-    return stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
+    """Stream one landed table of a data folder, a file or a folder of files, as a replay of its rows."""
+    path = table_path(data_dir, name)
+    if names_in(spark, path) == [f"{name}.parquet"]:  # a stream starts from a folder
+        return stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
+    return stream_table(spark, path, name)

@@ -17,13 +17,17 @@ from venuespread.operators import decode as D
 from venuespread.operators import selection as SEL
 from venuespread.schemas import BEST_QUOTES
 from venuespread.sources import best_quote_store as store
+from venuespread.streaming import kept_rows as K
 from venuespread.streaming import runner
 
 WINNER_FIELDS = ["market", "bid", "ask", "bid_levels", "ask_levels", "log_time", "topic", "partition", "offset"]
 SELECT_COLUMNS = ["id", "quote_time", "product", "market", "bid", "ask", "bid_levels", "ask_levels", "quote_date"]
 
+CLOCK_TOLERANCE = "10 seconds"  # between the clocks of collectors and log
 
-DECODED = f"topic string, partition int, offset bigint, market string, product string, quote_time timestamp, bid decimal(18,8), ask decimal(18,8), bid_levels int, ask_levels int"
+DECODED = "topic string, partition int, offset bigint, market string, product string, quote_time timestamp, bid decimal(18,8), ask decimal(18,8), bid_levels int, ask_levels int"
+REJECTED = "topic string, partition int, offset bigint, timestamp timestamp, reason string"
+LATE = "minute timestamp, market string, quotes bigint, late bigint, max_lag_seconds double"
 LAGS = "topic string, partition int, offset bigint, minute timestamp, market string, lag double"
 
 
@@ -79,35 +83,35 @@ def start_stream_quotes(log_stream: DataFrame, out: str, rejects: str, checkpoin
                         available_now: bool = False):
     """Decode the log continuously: typed quotes to one sink, rejects to the quarantine.
 
-    Each batch writes under its batch id; a message read in two batches is
-    written twice and appears once when the sink is read with :func:`decoded_quotes`.
+    Both sinks are split by hour of log time and hold each message once, however
+    often it is read; :func:`decoded_quotes` reads the quotes.
     """
     decoded = D.decode_messages(log_stream)
 
     def process(df, batch_id):
         df = df.persist()
-        try:
-            if df.isEmpty():
-                return
-            runner.write_batch_partition(
-                df.where(F.col("ok")).select("topic", "partition", "offset", *D.QUOTE_FIELDS), out, batch_id)
-            runner.write_batch_partition(
-                df.where(~F.col("ok")).select("topic", "partition", "offset",
-                                               F.col("log_time").alias("timestamp"), "reason"), rejects, batch_id)
-        finally:
-            df.unpersist()
+        K.add_unseen(df.where(F.col("ok")), "log_time", out, DECODED, D.MESSAGE_KEY, batch_id)
+        K.add_unseen(df.where(~F.col("ok")).withColumn("timestamp", F.col("log_time")), "log_time", rejects, REJECTED, D.MESSAGE_KEY, batch_id)
+        df.unpersist()
 
     return runner.start_foreach_batch(decoded, process, checkpoint, available_now)
 
 
+def ahead_of_log(tolerance: str = CLOCK_TOLERANCE):
+    """A quote is stamped so long after its log time that its collector's clock must be wrong."""
+    return F.col("quote_time") > F.col("log_time") + F.expr(f"INTERVAL {tolerance}")
+
+
 def start_stream_best_quote(log_stream: DataFrame, out: str, checkpoint: str, delay: str = "20 seconds",
                             available_now: bool = False):
     """One final best quote per second and product once the second is closed by the watermark.
 
     Append mode emits a second when the event-time watermark (latest quote_time
-    minus ``delay``) passes it; quotes later than that are dropped.
+    minus ``delay``) passes it; quotes later than that are dropped.  Quotes stamped
+    ahead of the log's own clock are left out, as a single one would close all
+    seconds before it; :func:`start_ahead_quotes` keeps them.
     """
-    quotes = D.decode_messages(log_stream).where(F.col("ok"))
+    quotes = D.decode_messages(log_stream).where(F.col("ok") & ~ahead_of_log())
     order = SEL.ordering_struct(SEL.spread_order("widest") + D.LATEST_ORDER)
     fields = F.struct(*[F.col(c) for c in SEL.WINNER_FIELDS])
     agg = (quotes.withWatermark("quote_time", delay)
@@ -117,22 +121,34 @@ def start_stream_best_quote(log_stream: DataFrame, out: str, checkpoint: str, de
     return runner.start_parquet_sink(rows, out, checkpoint, available_now)
 
 
-def start_late_quote_monitor(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = False):
-    """Note how far every accepted message reached the log behind its quote time, for :func:`late_quotes`."""
+def start_ahead_quotes(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = False):
+    """Quarantine the quotes that are stamped ahead of their log time."""
+    quotes = D.decode_messages(log_stream).where(F.col("ok") & ahead_of_log())
+    return runner.start_parquet_sink(quotes.select(*D.MESSAGE_KEY, "log_time", *D.QUOTE_FIELDS), out, checkpoint, available_now)
+
+
+def start_late_quote_monitor(log_stream: DataFrame, out: str, checkpoint: str, available_now: bool = False, late_after: float = 10.0):
+    """Measure how far accepted messages reach the log behind their quote time, for :func:`late_quotes`.
+
+    Each batch counts the hours that it touches anew, from messages kept once each.
+    """
     quotes = D.decode_messages(log_stream).where(F.col("ok"))
     lag = (F.unix_micros("log_time") - F.unix_micros("quote_time")) / 1_000_000.0
     lags = quotes.select("topic", "partition", "offset", F.date_trunc("minute", "log_time").alias("minute"), "market", lag.alias("lag"))
 
+    def measure(kept: DataFrame) -> DataFrame:
+        return kept.groupBy("minute", "market").agg(
+            F.count("*").alias("quotes"), F.count_if(F.col("lag") > late_after).alias("late"), F.max("lag").alias("max_lag_seconds"))
+
     def process(df, batch_id):
-        runner.write_batch_partition(df, out, batch_id)
+        K.keep_hourly_results(df, "minute", out, LAGS, D.MESSAGE_KEY, batch_id, measure)
 
     return runner.start_foreach_batch(lags, process, checkpoint, available_now)
 
 
-def late_quotes(spark: SparkSession, path: str, late_after: float = 10.0) -> DataFrame:
+def late_quotes(spark: SparkSession, out: str) -> DataFrame:
     """Quotes, late quotes and the largest lag per minute of log time and venue, each message once however late it came."""
-    return runner.read_sink(spark, path, LAGS).groupBy("minute", "market").agg(
-        F.count("*").alias("quotes"), F.count_if(F.col("lag") > late_after).alias("late"), F.max("lag").alias("max_lag_seconds"))
+    return K.hourly_results(spark, out, LATE)
 
 
 def start_venue_win_counts(log_stream: DataFrame, winners_path: str, counts_path: str, checkpoint: str,
@@ -186,7 +202,7 @@ def served_best_quotes(spark: SparkSession, table: str) -> DataFrame:
 
 def decoded_quotes(spark: SparkSession, path: str) -> DataFrame:
     """The quotes of :func:`start_stream_quotes`, once each."""
-    return runner.read_sink(spark, path, DECODED)
+    return K.rows_in_hours(spark, path, DECODED).drop("hour", "batch_id")
 
 
 # Reference SQL (DuckDB dialect) for the final results of the stream jobs.

@@ -68,8 +68,3 @@ def read_partitions(spark: SparkSession, path: str, columns: str, more: str) ->
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-
-
-def read_sink(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """A sink written per batch, its rows once each: replayed batches and copies repeat identical rows."""
-    return read_partitions(spark, path, columns, "batch_id bigint").drop("batch_id").distinct()
