@@ -75,15 +75,6 @@ def json_head(text) -> Column:
     return F.regexp_extract(col(text), r"^[ \t\r\n]*(.)", 1)
 
 
-def json_last(text) -> Column:
-    """Last non-blank character of a JSON text: } closes an object, ] an array.
-
-    Together with :func:`json_head` it rejects text that carries something
-    after a complete value, which the parser itself would accept.
-    """
-    return F.regexp_extract(col(text), r"(.)[ \t\r\n]*$", 1)
-
-
 def json_is_object(value) -> Column:
     """A parsed value is a JSON object."""
     return json_type(value).startswith("OBJECT")

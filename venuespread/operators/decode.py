@@ -52,12 +52,10 @@ def decode_messages(log: DataFrame) -> DataFrame:
         "*",
         C.parse_json(F.when(F.is_valid_utf8("_text"), F.col("_text"))).alias("_v"),
         C.json_head("_text").alias("_head"),
-        C.json_last("_text").alias("_last"),
     ).drop("_text")
     fields = parsed.select(
         *MESSAGE_KEY, "log_time", "_null", "_empty",
-        (F.col("_v").isNotNull() & F.coalesce((F.col("_head") == "{") & (F.col("_last") == "}"), F.lit(False)))
-        .alias("_object"),
+        F.coalesce(F.col("_v").isNotNull() & (F.col("_head") == "{"), F.lit(False)).alias("_object"),
         C.json_string("_v", "$.market").alias("market"),
         C.json_string("_v", "$.product").alias("product"),
         C.json_string("_v", "$.time").alias("_time"),

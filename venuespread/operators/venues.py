@@ -2,8 +2,8 @@
 
 Each venue's payload becomes the same quote: first price and level count of
 each side, the product, and the receipt time cut to the second (the venue's own
-time is never used).  Subscriptions come from the listings table, which is small
-and fixed (one row per venue and product) and is broadcast after a size check.
+time is never used).  Subscriptions come from the listings table, one row per
+venue and product.
 """
 
 from __future__ import annotations
@@ -189,10 +189,13 @@ def listing_routes(listings: DataFrame) -> DataFrame:
 
 def stage_messages(parsed: DataFrame) -> DataFrame:
     """Per message (listing columns joined, payload parsed as ``_v``): flags and its quotes array."""
-    book_bids, book_asks = C.json_levels("_v", "$.bids"), C.json_levels("_v", "$.asks")
-    b_bid, b_ask, b_nb, b_na = side_quote(book_bids, book_asks)
-    book_quote = F.array(F.struct(F.lit(0).alias("element"), b_bid.alias("bid"), b_ask.alias("ask"),
-                                  b_nb.alias("bid_levels"), b_na.alias("ask_levels")))
+    def book(sides):
+        bid, ask, bid_levels, ask_levels = side_quote(sides["bids"], sides["asks"])
+        return F.struct(F.lit(0).alias("element"), bid.alias("bid"), ask.alias("ask"), bid_levels.alias("bid_levels"), ask_levels.alias("ask_levels"))
+
+    # Sides read once: inside a conditional branch Spark would read them again for every use.
+    sides = F.struct(C.json_levels("_v", "$.bids").alias("bids"), C.json_levels("_v", "$.asks").alias("asks"))
+    book_quote = F.transform(F.array(sides), book)
     ticker_quote = F.array(F.struct(F.lit(0).alias("element"),
                                     C.json_price("_v", "$.best_bid").alias("bid"),
                                     C.json_price("_v", "$.best_ask").alias("ask"),

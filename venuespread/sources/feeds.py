@@ -34,25 +34,25 @@ def distinct_messages(feeds: DataFrame) -> DataFrame:
 
 
 def with_parsed_payload(feeds: DataFrame, name: str = "_v") -> DataFrame:
-    """Replace the payload by its parse (null when blank or not valid JSON), edge characters and blank flag.
+    """Replace the payload by its parse (null when blank or not exactly one JSON value), first character and blank flag.
 
     The result is fenced (see :func:`venuespread.functions.columns.fence`), so
     later filters on payload fields do not parse the payload again.
     """
     parsed = (feeds.withColumn(name, C.parse_json(F.col("payload")))
-              .withColumn("_head", C.json_head("payload")).withColumn("_last", C.json_last("payload"))
+              .withColumn("_head", C.json_head("payload"))
               .withColumn("_blank", is_blank("payload")).drop("payload"))
     return C.fence(parsed)
 
 
-def is_object(v, head: str = "_head", last: str = "_last") -> object:
-    """The parsed payload is a JSON object: valid JSON whose text opens and closes with braces."""
-    return F.coalesce(C.col(v).isNotNull() & (F.col(head) == "{") & (F.col(last) == "}"), F.lit(False))
+def is_object(v, head: str = "_head") -> object:
+    """The parsed payload is a JSON object: valid JSON whose text opens with a brace."""
+    return F.coalesce(C.col(v).isNotNull() & (F.col(head) == "{"), F.lit(False))
 
 
-def is_array(v, head: str = "_head", last: str = "_last") -> object:
-    """The parsed payload is a JSON array: valid JSON whose text opens and closes with brackets."""
-    return F.coalesce(C.col(v).isNotNull() & (F.col(head) == "[") & (F.col(last) == "]"), F.lit(False))
+def is_array(v, head: str = "_head") -> object:
+    """The parsed payload is a JSON array: valid JSON whose text opens with a bracket."""
+    return F.coalesce(C.col(v).isNotNull() & (F.col(head) == "["), F.lit(False))
 
 
 def is_blank(payload="payload"):
