@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from heapq import heapify, heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,10 @@ from .text import as_strings, runs
 from .tokens import text_tokens, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
-PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part int, rank bigint"
+SHORTEST_CUT = 64  # tokens that a cut leaves in a sequence, at least
+PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, part int, rank bigint, ids binary"
+PACKED = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+PACKED_COLUMNS = [column.split()[0] for column in PACKED.split(", ")]
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
@@ -42,87 +47,111 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
                 rank = np.empty(len(length), np.int64)
                 rank[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
                 seen += np.bincount(length, minlength=limit + 1)
-                crc = [zlib.crc32(data[a:b]) for a, b in zip(at.tolist(), (at + length).tolist())]
+                parts = [data[a:b].tobytes() for a, b in zip(at.tolist(), (at + length).tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, stop - row).take(pa.array(owner)), pa.array(start), pa.array(length),
-                     pa.array(crc, pa.int64()), pa.array(tokens[owner]), pa.array(np.full(len(owner), part, np.int32)), pa.array(rank)],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "rank"])
+                     pa.array(tokens[owner]), pa.array(np.full(len(owner), part, np.int32)), pa.array(rank), pa.array(parts, pa.binary())],
+                    names=["doc_id", "start", "length", "doc_tokens", "part", "rank", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pieces, PIECES)
 
 
-def packing_patterns(histogram: dict[int, int], limit: int) -> list[tuple[int, list[int]]]:
-    """Shortest-pack-first: (number of sequences, lengths in them) for a histogram of piece lengths.
+class Placed(NamedTuple):
+    """Where equally long pieces go: those of ranks first to first + count - 1 lie in as many sequences on end."""
+    first: int
+    count: int
+    skip: int      # tokens of the piece that lie elsewhere, before these
+    tokens: int
+    sequence: int  # of the first of them
+    offset: int    # in the sequence
 
-    Lengths are placed longest first, each into the pack with the most room
-    left, for all pieces and all packs of a kind at once.
+
+def packing_patterns(histogram: dict[int, int], limit: int) -> dict[int, list[Placed]]:
+    """Shortest-pack-first: places for all pieces of a histogram of lengths, by length.
+
+    As many packs as the tokens fill are open from the start.  Lengths are placed
+    longest first, each into the pack with the most room left, for all pieces and
+    all packs of a kind at once.  Where no pack has room for the whole length, the
+    piece is cut and its rest placed later; gaps too small for that stay empty, and
+    what they would have held opens further packs.
     """
-    packs: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)  # by room left
-    for length in sorted(histogram, reverse=True):
-        left = histogram[length]
-        while left:
-            room = max(packs, default=0)
-            if room < length:
-                packs[limit - length].append((left, [length]))
-                break
-            count, lengths = packs[room].pop()
-            if count > left:
-                packs[room].append((count - left, lengths))
+    packs: dict[int, list[tuple[int, int]]] = defaultdict(list)  # (first sequence, count) by room left
+    rooms: list[int] = []                                        # the same rooms, largest first
+    places: dict[int, list[list[Placed]]] = {length: [] for length in histogram}
+    waiting = [(-length, length, 0, 0, 0, n) for length, n in histogram.items()]
+    heapify(waiting)
+    unplaced, sequences = sum(length * n for length, n in histogram.items()), 0
+
+    def keep(room: int, first: int, count: int) -> None:
+        if room:
             if not packs[room]:
-                del packs[room]
-            placed = min(count, left)
-            packs[room - length].append((placed, [*lengths, length]))
-            left -= placed
-    return [pack for room in sorted(packs) for pack in packs[room]]
-
-
-def pattern_slots(patterns: list[tuple[int, list[int]]]) -> dict[int, np.ndarray]:
-    """For each length, rows (first rank, first sequence, offset), by rank: which piece of that length goes where."""
-    slots, used, sequence = defaultdict(list), defaultdict(int), 0
-    for count, lengths in patterns:
-        offset = 0
-        for length in lengths:
-            slots[length].append((used[length], sequence, offset))
-            used[length] += count
-            offset += length
-        sequence += count
-    return {length: np.array(rows, np.int64) for length, rows in slots.items()}
+                heappush(rooms, -room)
+            packs[room].append((first, count))
+
+    while waiting:
+        length, source, part, skip, first, count = heappop(waiting)
+        length, room = -length, -rooms[0] if rooms else 0
+        if room < min(length, SHORTEST_CUT):
+            opened = -(-unplaced // limit)
+            keep(limit, sequences, opened)
+            sequences, room = sequences + opened, limit
+        sequence, there = packs[room].pop()
+        if not packs[room]:
+            heappop(rooms)
+        fit, tokens = min(count, there), min(length, room)
+        if len(places[source]) == part:
+            places[source].append([])
+        places[source][part].append(Placed(first, fit, skip, tokens, sequence, limit - room))
+        unplaced -= fit * tokens
+        if there > fit:
+            keep(room, sequence + fit, there - fit)
+        keep(room - tokens, sequence, fit)
+        if count > fit:
+            heappush(waiting, (-length, source, part, skip, first + fit, count - fit))
+        if length > tokens:
+            heappush(waiting, (tokens - length, source, part + 1, skip + tokens, first, fit))
+    return {length: [np.array(sorted(part), np.int64) for part in parts] for length, parts in places.items()}
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place every token of docs (doc_id, text) in sequences of at most `limit` tokens with little padding.
 
     One row per piece: doc_id, start (the document's ids before it), length,
-    ids_crc32, doc_tokens (with the end id), sequence_id and offset in the
-    sequence.  A null or empty text is one piece holding the end id; repeated
-    rows are packed each; an empty table gives no rows.  Only the histogram of
-    lengths, at most `limit` counts, reaches Spark's driver.
+    ids_crc32, doc_tokens (with the end id), sequence_id, offset in the sequence and
+    ids (4 bytes each, least significant first).  A null or empty text is one piece
+    holding the end id; repeated rows are packed each; an empty table gives no
+    rows.  Only the histogram of lengths, at most `limit` counts, reaches Spark's
+    driver.
     """
     pieces = saved(cut_into_pieces(docs, tokenizer_path(tokenizer), limit), "pieces")
     counts = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    slots = pattern_slots(packing_patterns(histogram, limit))
+    places = packing_patterns(histogram, limit)
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
     def place(batches):
         for batch in batches:
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
+            found = []
             for value in np.unique(length).tolist():
                 mine = np.flatnonzero(length == value)
-                rows = slots[value]
-                chosen = rows[np.searchsorted(rows[:, 0], rank[mine], side="right") - 1]
-                sequence[mine] = chosen[:, 1] + rank[mine] - chosen[:, 0]
-                offset[mine] = chosen[:, 2]
-            kept = [batch.column(c) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(offset)],
-                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                for table in places[value]:
+                    at = np.searchsorted(table[:, 0], rank[mine], side="right") - 1
+                    inside = (at >= 0) & (rank[mine] < table[at, 0] + table[at, 1])
+                    rows, chosen = mine[inside], table[at[inside]]
+                    found.append(np.column_stack([rows, chosen[:, 2:4], chosen[:, 4] + rank[rows] - chosen[:, 0], chosen[:, 5]]))
+            row, skip, tokens, sequence, offset = np.concatenate(found).T if found else np.zeros((5, 0), np.int64)
+            whole = batch.column("ids")
+            ids = [whole[i].as_buffer()[4 * a:4 * (a + n)] for i, a, n in zip(row.tolist(), skip.tolist(), tokens.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(batch.column("start").to_numpy()[row] + skip), pa.array(tokens), pa.array([zlib.crc32(x) for x in ids], pa.int64()),
+                 batch.column("doc_tokens").take(pa.array(row)), pa.array(sequence), pa.array(offset), pa.array([x.to_pybytes() for x in ids], pa.binary())], names=PACKED_COLUMNS)
 
     ranked = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("rank") + F.col("before"))
-    return ranked.mapInArrow(place, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")
+    return ranked.select("doc_id", "start", "length", "doc_tokens", "rank", "ids").mapInArrow(place, PACKED)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")
