@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("listings", "feed_messages", "quote_log", "batch_winners", "view_requests", "depth_updates")
+TABLES = ("listings", "feed_messages", "quote_log", "batch_winners", "view_requests", "depth_updates", "standby_quote_log", "feed_incidents")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,9 @@ Both are built from grouped aggregates and equi-joins on (product, second) or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuespread.functions import columns as C
@@ -99,3 +101,33 @@ def spread_anomaly_scores(quotes: DataFrame, baseline_minutes: int = BASELINE_MI
                          z("spread_pct", "mean_spread", "std_spread").alias("spread_z"),
                          z("mid", "mean_mid", "std_mid").alias("mid_z"), score.alias("score"),
                          F.coalesce(score > threshold, F.lit(False)).alias("anomaly"))
+
+
+THRESHOLDS = range(2, 11)
+
+
+def tune_feed_alerts(scores: DataFrame, incidents: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
+    """What alerts at several thresholds of the anomaly score would have found of recorded incidents, per venue.
+
+    An alert is a quote whose score is above the threshold.  One row per threshold
+    and venue with any scored quote: incidents in which a scored quote lies, those
+    found by an alert, the mean seconds from an incident's start to its first alert,
+    alerts, and alerts outside all incidents.
+    """
+    # Operators record few incidents, so each quote can carry those of its venue and product.
+    listed = incidents.groupBy("market", "product").agg(F.collect_list(F.struct("incident_id", "started_at", "ended_at")).alias("periods"))
+    inside = F.filter(F.coalesce("periods", F.array()), lambda p: (F.col("quote_time") >= p["started_at"]) & (p["ended_at"].isNull() | (F.col("quote_time") < p["ended_at"])))
+    quotes = scores.where("score IS NOT NULL").join(listed, ["market", "product"], "left").select("market", "quote_time", "score", inside.alias("during"))
+
+    def by_threshold(columns) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(t).alias("threshold"), *columns(t)) for t in thresholds])).alias("at")
+
+    alerts = quotes.groupBy("market").agg(*[
+        a for t in thresholds for a in (F.count_if(F.col("score") > t).alias(f"all_{t}"), F.count_if((F.col("score") > t) & (F.size("during") == 0)).alias(f"false_{t}"))])
+    alerts = alerts.select("market", by_threshold(lambda t: (F.col(f"all_{t}").alias("alerts"), F.col(f"false_{t}").alias("false_alerts")))).select("market", "at.*")
+    seen = quotes.select("market", "quote_time", "score", F.explode("during").alias("incident")).groupBy("market", "incident.incident_id").agg(
+        F.min("incident.started_at").alias("started_at"), *[F.min(F.when(F.col("score") > t, F.col("quote_time"))).alias(f"first_{t}") for t in thresholds])
+    delays = seen.select("market", by_threshold(lambda t: (((F.unix_micros(f"first_{t}") - F.unix_micros("started_at")) / 1e6).alias("delay"),))).select("market", "at.*")
+    found = delays.groupBy("market", "threshold").agg(F.count("*").alias("incidents"), F.count("delay").alias("found"), F.avg("delay").alias("mean_delay_seconds"))
+    return alerts.join(found, ["market", "threshold"], "left").select(
+        "threshold", "market", F.coalesce("incidents", F.lit(0)).alias("incidents"), F.coalesce("found", F.lit(0)).alias("found"), "mean_delay_seconds", "alerts", "false_alerts")

@@ -1,4 +1,4 @@
-"""The venue that fills an order of a given size at the best average price, from recorded depth updates."""
+"""Filling an order of a given size at the best average price, on one venue or on all, from recorded depth updates."""
 
 from __future__ import annotations
 
@@ -56,3 +56,21 @@ def best_venue_for_size(updates: DataFrame, quantity: float = 10) -> DataFrame:
     best = fills.where(F.col("filled") == wanted).groupBy("minute", "product", "side").agg(
         F.min(F.struct("cost", "market")).alias("best"), F.count("*").cast("int").alias("markets"))
     return best.select("minute", "product", "side", "best.market", (F.abs("best.cost").cast("double") / F.lit(float(quantity))).alias("avg_price"), "markets")
+
+
+def split_order_across_venues(updates: DataFrame, quantity: float = 25) -> DataFrame:
+    """Per minute, product and side, how much of an order each venue fills, and its average price, when all venues' levels are taken best first.
+
+    Of equal prices, those of the venue first by name are taken first.  An order
+    that all venues together cannot fill gives no rows.
+    """
+    wanted, order = F.lit(Decimal(str(quantity))).cast("decimal(18,8)"), ["minute", "product", "side"]
+    rank = F.when(F.col("side") == "buy", F.col("price")).otherwise(-F.col("price"))
+    books = books_at_minute_ends(readable_frames(updates)).withColumn("rank", rank)
+    better = Window.partitionBy(*order).orderBy("rank", "market").rowsBetween(Window.unboundedPreceding, -1)
+    taken = books.withColumn("before", F.coalesce(F.sum("size").over(better), F.lit(0))).where(F.col("before") < wanted).withColumn(
+        "taken", F.least("size", wanted - F.col("before")).cast("decimal(18,8)"))
+    fills = taken.groupBy(*order, "market").agg(F.sum("taken").alias("filled"), F.sum(F.col("taken") * F.col("price")).alias("cost"))
+    whole = fills.withColumn("in_all", F.sum("filled").over(Window.partitionBy(*order))).where(F.col("in_all") == wanted)
+    filled = F.col("filled").cast("double")
+    return whole.select(*order, "market", filled.alias("filled"), (F.col("cost").cast("double") / filled).alias("avg_price"))

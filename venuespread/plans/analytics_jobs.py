@@ -9,9 +9,11 @@ from venuespread.operators import compaction as CP
 from venuespread.operators import decode as D
 from venuespread.operators import feed_quality as FQ
 from venuespread.operators import market_stats as M
+from venuespread.operators import models
 from venuespread.operators import order_fill as OF
 from venuespread.operators import selection as SEL
 from venuespread.operators import sketches as SK
+from venuespread.operators import trades
 from venuespread.operators import venue_advice as VA
 from venuespread.sources.tables import read_table
 
@@ -83,6 +85,30 @@ def best_venue_for_size(spark: SparkSession, data_dir: str, quantity: float = 10
     return OF.best_venue_for_size(read_table(spark, data_dir, "depth_updates"), quantity)
 
 
+def split_order_across_venues(spark: SparkSession, data_dir: str, quantity: float = 25) -> DataFrame:
+    """Per minute and product, how an order too large for one venue is filled best on all of them."""
+    prepare_session(spark)
+    return OF.split_order_across_venues(read_table(spark, data_dir, "depth_updates"), quantity)
+
+
+def advise_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every dashboard request, the venue to buy on and the venue to sell on at that moment."""
+    return VA.advise_requests(_requests(spark, data_dir), _quotes(spark, data_dir, distinct=False))
+
+
+def traded_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades, units traded and their average price per minute, venue and product."""
+    prepare_session(spark)
+    return trades.traded_volume(read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "listings"))
+
+
+def tune_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What alerts on the standby collectors' quotes would have found of the recorded incidents, by threshold and venue."""
+    prepare_session(spark)
+    scores = models.spread_anomaly_scores(D.quotes(read_table(spark, data_dir, "standby_quote_log")))
+    return models.tune_feed_alerts(scores, read_table(spark, data_dir, "feed_incidents"))
+
+
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue and product, how continuously it was quoted."""
     return FQ.listing_coverage(_quotes(spark, data_dir, distinct=False))
@@ -139,13 +165,9 @@ def venue_win_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_best_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of which venue holds the tightest quote of each second, beside the usual venue and the real one."""
-    from venuespread.operators.models import forecast_best_venue as forecast
-
-    return forecast(_quotes(spark, data_dir))
+    return models.forecast_best_venue(_quotes(spark, data_dir))
 
 
 def spread_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote scored against its venue's recent spread and price behaviour."""
-    from venuespread.operators.models import spread_anomaly_scores as scores
-
-    return scores(_quotes(spark, data_dir))
+    return models.spread_anomaly_scores(_quotes(spark, data_dir))

@@ -75,11 +75,21 @@ VIEW_REQUESTS = T.StructType([
     T.StructField("product", T.StringType()),
 ])
 
+FEED_INCIDENTS = T.StructType([
+    T.StructField("incident_id", T.LongType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+])
+
 TABLES = {
     "listings": LISTINGS,
     "feed_messages": FEED_MESSAGES,
     "depth_updates": DEPTH_UPDATES,
     "quote_log": QUOTE_LOG,
+    "standby_quote_log": QUOTE_LOG,
+    "feed_incidents": FEED_INCIDENTS,
     "batch_winners": BATCH_WINNERS,
     "view_requests": VIEW_REQUESTS,
 }
