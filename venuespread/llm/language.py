@@ -12,11 +12,10 @@ from pyspark.sql.types import StructType
 
 from ..sources.tables import read_table
 from .storage import saved
-from .text import as_strings, runs
+from .text import as_strings, hash_share, runs
 
 DIMENSIONS = 4096            # hashed letter trigrams
 SAMPLE_PER_LANGUAGE = 1000   # labelled texts that a language is learned from, about
-MAX_LANGUAGES = 500          # the most frequent ones are learned
 CENTROIDS = 4                # per language
 LENGTHS = 8                  # bands of text length: 1 letter, 2 to 3, 4 to 7, .. 128 or more
 ROWS_AT_ONCE = 500
@@ -105,21 +104,22 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from rows (text, lang); about `per_language` texts of each language, chosen by a hash of the text.
+    """Learn from rows (text, lang); at most about `per_language` different texts of each language, chosen by a hash of the text.
 
-    Null languages and texts without letters teach nothing.
+    Null languages and texts without letters teach nothing, and copies no more than
+    one text.  All languages must fit in memory, with 64 KB each.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", F.col("lang").cast("string"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().orderBy("lang").collect()
     if not sizes:
         return LanguageModel(np.ones(DIMENSIONS, np.float32), [], np.zeros((0, DIMENSIONS), np.float32), np.zeros((0, LENGTHS)))
-    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, int(1e6 * min(1, per_language / r["count"])))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(shares, F.col("lang")))
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, min(1.0, per_language / r["count"]))])
+    sample = labelled.where(hash_share("text") < F.try_element_at(shares, F.col("lang"))).distinct()
 
     def count(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
+            for at, stop in ((at, min(stop, at + ROWS_AT_ONCE)) for row, stop in runs(as_strings(batch.column("text"))) for at in range(row, stop, ROWS_AT_ONCE)):
+                part = batch.slice(at, stop - at)
                 counts = trigram_counts(part.column("text").to_pylist())
                 places = [np.flatnonzero(c).astype(np.int32) for c in counts]
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(places, pa.list_(pa.int32())), pa.array([c[p].astype(np.int32) for c, p in zip(counts, places)], pa.list_(pa.int32()))],

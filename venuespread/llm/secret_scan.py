@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text import LOWER, Words, as_strings, runs, word_hashes, words_of
+from .fill_in_middle import CharacterIndex
+from .text import LOWER, Words, as_strings, hash_share, runs, word_hashes, words_of
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -162,7 +163,7 @@ def learned_spans(words: Words, field: Field) -> dict[int, list[tuple[int, int]]
 
 
 def learn_field(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Field | None:
-    """Learn from about `sample` texts chosen by a hash of their content, labelled by the fixed patterns; None without matches."""
+    """Learn from at most about `sample` different texts, chosen by a hash of their content and labelled by the fixed patterns; None without matches."""
     share = min(1.0, sample / max(1, docs.count()))
 
     def stretches(batches):
@@ -175,19 +176,19 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Field | None:
                 features, labels = token_features(words), np.zeros(len(words.starts), np.int64)
                 longest = np.zeros(stop - row, np.int64)
                 np.maximum.at(longest, np.repeat(np.arange(stop - row), np.diff(words.first)), words.ends - words.starts)
-                middles, base = [], 0
+                middles, index, base = [], CharacterIndex.of(words.data), 0
                 for i in range(stop - row):
                     text = texts[row + i].as_py()
                     a, b = words.first[i], words.first[i + 1]
                     for _, start, end in pattern_spans(text, longest[i]):
-                        left, right = (base + len(text[:x].encode()) for x in (start, end))
+                        left, right = index.bytes(np.array([base + start, base + end]))
                         inside = np.flatnonzero((words.ends[a:b] > left) & (words.starts[a:b] < right)) + a
                         if not labels[inside].any():
                             labels[inside], labels[inside[0]] = INSIDE, BEGIN
                             middles.append((int(inside[0]), a, b))
                     if b > a:
                         middles.append((int(a + (b - a) // 2), a, b))
-                    base += len(text.encode())
+                    base += len(text)
                 for middle, a, b in middles:
                     low = max(a, min(middle - REACH, b - 2 * REACH))
                     if b - low >= 2 * REACH:
@@ -199,7 +200,7 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Field | None:
                     found, seen, tags = zip(*rows)
                     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(list(seen), pa.list_(pa.int64())), pa.array(list(tags), pa.list_(pa.int64()))], names=["found", "features", "labels"])
 
-    chosen = docs.where("text IS NOT NULL").select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * share))
+    chosen = docs.where("text IS NOT NULL").select("text").where(hash_share("text") < share).distinct()
     rows = chosen.mapInArrow(stretches, "found boolean, features array<bigint>, labels array<bigint>")
     rows = rows.orderBy(F.desc("found"), F.xxhash64("features")).limit(WINDOWS).collect()
     if not any(r.found for r in rows):
@@ -238,17 +239,17 @@ def with_secrets(docs: DataFrame, field: Field | None, mask: str | None = None)
                 longest = np.zeros(stop - row, np.int64)
                 np.maximum.at(longest, np.repeat(np.arange(stop - row), np.diff(words.first)), words.ends - words.starts)
                 learned, result, base = learned_spans(words, field) if field else {}, [], 0
+                index = CharacterIndex.of(words.data) if learned else None
                 part = batch.slice(row, stop - row)
                 changed = {}
                 for i in range(stop - row):
                     text = texts[row + i].as_py()
                     spans = pattern_spans(text, longest[i])
-                    data = text.encode()
                     if i in learned:
-                        more = [tuple(len(data[:x - base].decode()) for x in span) for span in learned[i]]
+                        more = (index.characters(np.array(learned[i])) - base).tolist()
                         more = [("learned", a, b) for a, b in more if all(b <= s[1] or a >= s[2] for s in spans)]
                         spans = sorted(spans + more, key=lambda s: (s[1], KINDS.index(s[0])))
-                    base += len(data)
+                    base += len(text)
                     if spans and mask is not None:
                         changed[i] = masked(text, spans, mask)
                     result.append([dict(zip(("kind", "start", "end"), s)) for s in spans])

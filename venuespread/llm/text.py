@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MAX_RUN_BYTES = 2_000_000  # texts worked on together; a longer text is worked on alone
 BLANK = np.zeros(256, bool)
@@ -80,6 +82,11 @@ def words_of(column: pa.LargeStringArray, row: int, stop: int, lower: bool = Fal
     return Words(data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets))
 
 
+def hash_share(text: str) -> Column:
+    """A number from 0 to 1 for every text, the same for equal ones, evenly spread over different ones."""
+    return (F.xxhash64(text).cast("double") + 2.0**63) / 2.0**64
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
