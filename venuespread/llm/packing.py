@@ -40,7 +40,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
                 owner = np.repeat(np.arange(stop - row), count)
                 start = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * limit
                 length = np.minimum(tokens[owner] - start, limit)
-                at, data = bounds[owner] + start, ids.astype("<u4", copy=False)
+                # Two bytes hold the ids of most vocabularies; a piece's size tells which it has.
+                at, data = bounds[owner] + start, ids.astype("<u2" if ids.max(initial=0) < 2**16 else "<u4")
                 # Rank: earlier pieces of the same length, in this part and in this run.
                 order = np.argsort(length, kind="stable")
                 ordered = length[order]
@@ -142,11 +143,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, limit: int = S
                     rows, chosen = mine[inside], table[at[inside]]
                     found.append(np.column_stack([rows, chosen[:, 2:4], chosen[:, 4] + rank[rows] - chosen[:, 0], chosen[:, 5]]))
             row, skip, tokens, sequence, offset = np.concatenate(found).T if found else np.zeros((5, 0), np.int64)
-            whole = batch.column("ids")
-            ids = [whole[i].as_buffer()[4 * a:4 * (a + n)] for i, a, n in zip(row.tolist(), skip.tolist(), tokens.tolist())]
+            whole = [np.frombuffer(x.as_buffer(), "<u2" if len(x.as_buffer()) == 2 * n else "<u4") for x, n in zip(batch.column("ids"), length.tolist())]
+            ids = [whole[i][a:a + n].astype("<u4").tobytes() for i, a, n in zip(row.tolist(), skip.tolist(), tokens.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(batch.column("start").to_numpy()[row] + skip), pa.array(tokens), pa.array([zlib.crc32(x) for x in ids], pa.int64()),
-                 batch.column("doc_tokens").take(pa.array(row)), pa.array(sequence), pa.array(offset), pa.array([x.to_pybytes() for x in ids], pa.binary())], names=PACKED_COLUMNS)
+                 batch.column("doc_tokens").take(pa.array(row)), pa.array(sequence), pa.array(offset), pa.array(ids, pa.binary())], names=PACKED_COLUMNS)
 
     ranked = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("rank") + F.col("before"))
     return ranked.select("doc_id", "start", "length", "doc_tokens", "rank", "ids").mapInArrow(place, PACKED)
