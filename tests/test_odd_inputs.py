@@ -48,7 +48,7 @@ ODD_VALUES = [
 @pytest.fixture(scope="module")
 def hostile_dir(sf_small):
     folder = tempfile.mkdtemp(prefix="hostile-")
-    for name in ("listings", "batch_winners", "view_requests"):
+    for name in ("listings", "batch_winners", "view_requests", "feed_incidents"):
         shutil.copy(os.path.join(sf_small, f"{name}.parquet"), folder)
     feeds = pq.read_table(os.path.join(sf_small, "feed_messages.parquet"))
     top = max(feeds.column("seq").to_pylist()) + 1
@@ -68,16 +68,17 @@ def hostile_dir(sf_small):
     top = max(updates.column("seq").to_pylist()) + 1
     extra = pa.Table.from_pylist([{**odd, "seq": top + i, "payload": p} for i, p in enumerate(frames)], updates.schema)
     pq.write_table(pa.concat_tables([updates, extra]), os.path.join(folder, "depth_updates.parquet"))
-    log = pq.read_table(os.path.join(sf_small, "quote_log.parquet"))
     rows = pa.table({
         "key": pa.array([b"k"] * len(ODD_VALUES), pa.binary()),
         "value": pa.array(ODD_VALUES, pa.binary()),
         "topic": ["asks"] * len(ODD_VALUES),
         "partition": pa.array([9] * len(ODD_VALUES), pa.int32()),
         "offset": pa.array(range(len(ODD_VALUES)), pa.int64()),
-        "timestamp": pa.array([T] * len(ODD_VALUES), log.schema.field("timestamp").type),
-    }).cast(log.schema)
-    pq.write_table(pa.concat_tables([log, rows]), os.path.join(folder, "quote_log.parquet"))
+        "timestamp": pa.array([T] * len(ODD_VALUES), pa.timestamp("us", "UTC")),
+    })
+    for name in ("quote_log", "standby_quote_log"):
+        log = pq.read_table(os.path.join(sf_small, f"{name}.parquet"))
+        pq.write_table(pa.concat_tables([log, rows.cast(log.schema)]), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
