@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespread.functions import columns as C
+from venuespread.sources.copies import one_row_each
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 # Order that makes "the latest message" total: log time, then position in the log.
@@ -132,13 +133,12 @@ def scan_quote_topics(log: DataFrame, topics=("bids", "asks")) -> DataFrame:
 
     All topics are read in one scan; malformed bytes become U+FFFD, never dropped.
     """
-    chosen = log.where(F.col("topic").isin(list(topics)))
-    text = chosen.select(
+    chosen = one_row_each(log.where(F.col("topic").isin(list(topics))), MESSAGE_KEY)
+    return chosen.select(
         *MESSAGE_KEY, "timestamp",
         F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
     )
-    return distinct_messages(text)
 
 
 def duplicate_quote_messages(log: DataFrame) -> DataFrame:

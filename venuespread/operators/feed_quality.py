@@ -71,9 +71,9 @@ def venue_time(market, v):
 
 def venue_latency(feeds: DataFrame) -> DataFrame:
     """Per venue and minute of receipt, how long messages took from the venue's clock to ours."""
-    msgs = S.with_parsed_payload(S.distinct_messages(feeds))
-    timed = msgs.select("market", "received_at", venue_time("market", "_v").alias("_vt")).where(
-        F.col("_vt").isNotNull())
+    msgs = S.with_parsed_payload(feeds)
+    timed = S.distinct_messages(msgs.select("seq", "market", "received_at", venue_time("market", "_v").alias("_vt")).where(
+        F.col("_vt").isNotNull()))
     lat = (F.unix_micros("received_at") - F.unix_micros("_vt")) / 1000.0
     return timed.select("market", F.date_trunc("minute", "received_at").alias("minute"),
                         lat.alias("_lat")).groupBy("market", "minute").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuespread.functions import columns as C
+from venuespread.sources.copies import one_row_each
 
 BOOK_MARKETS = ("Bitstamp", "Cex")
 TICKER_MARKET = "Coinbase"
@@ -67,8 +68,8 @@ def typed_levels(v, path: str):
 
 def scan_order_books(feeds: DataFrame) -> DataFrame:
     """Bitstamp and Cex order-book messages with both sides as ordered price levels."""
-    books = distinct_messages(feeds.where(F.col("market").isin(*BOOK_MARKETS)
-                                          & (F.col("channel") == BOOK_CHANNEL)))
+    books = one_row_each(feeds.where(F.col("market").isin(*BOOK_MARKETS)
+                                     & (F.col("channel") == BOOK_CHANNEL)), ["seq"])
     parsed = with_parsed_payload(books).withColumn("_obj", is_object("_v"))
     obj = F.col("_obj")
     book_time = C.epoch_to_timestamp(C.json_text("_v", "$.timestamp"), "s")
@@ -113,7 +114,7 @@ def depth_elements(v) -> object:
 
 def scan_depth_feed(feeds: DataFrame) -> DataFrame:
     """okcoin frames unwrapped to one row per element; unreadable frames stay as flagged rows."""
-    frames = distinct_messages(feeds.where(F.col("market") == DEPTH_MARKET))
+    frames = one_row_each(feeds.where(F.col("market") == DEPTH_MARKET), ["seq"])
     parsed = with_parsed_payload(frames).withColumn("_elems", depth_elements("_v"))
     exploded = parsed.select(
         "seq", "session_id", "received_at", F.col("channel").alias("frame_channel"),
