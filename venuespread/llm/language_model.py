@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .text import runs, shingle_hashes, word_hashes, words_of
-from .text_runs import bucket_count, by_bucket, read_run, spread, with_answers, write_runs
+from .text_runs import read_run, spread, write_runs
 
 ORDER = 3
 BACKOFF = 0.4
-RUN_BYTES = 16_000_000     # n-grams are added up over this much text before they are exchanged
-BUCKET_BYTES = 16_000_000
+BATCH_ROWS = 100_000
+RUN_BYTES = 16_000_000     # n-grams are added up over this much text before they are shuffled
 
 
 def text_grams(texts: pa.LargeStringArray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -26,27 +26,16 @@ def text_grams(texts: pa.LargeStringArray, order: int) -> list[tuple[np.ndarray,
 
 def run_counts(texts: pa.LargeStringArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """All distinct n-gram hashes of a run, in order, and their counts."""
-    found = [g & ~np.uint64(0xFFFF) for row, stop in runs(texts) for g, _ in text_grams(texts.slice(row, stop - row), order)]
+    found = [g for row, stop in runs(texts) for g, _ in text_grams(texts.slice(row, stop - row), order)]
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers as compressed bytes: first the lowest byte of each, then the next, so that the mostly equal high bytes take no room."""
-    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
-
-
 def score_texts(grams: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, totals: np.ndarray, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Words and summed log score of each row; a row's own n-grams are taken off the counts."""
     rows = len(grams[0][1]) - 1
     counts = []
     for hashes, first in grams:
         # Sorted, equal n-grams of a row are neighbours, and looking them up goes through the keys in order.
-        hashes = hashes & ~np.uint64(0xFFFF)
         order = np.argsort(hashes, kind="stable")
         hashes, row = hashes[order], np.repeat(np.arange(rows), np.diff(first))[order]
         begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(row)), bool), (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))))
@@ -76,47 +65,39 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     0.4 of its score.  Words are lower-cased in A to Z.  Texts that are null or
     blank have no words, score 0 and a null mean; repeated rows count each other.
 
-    Tables of n-gram counts are split by hash.  Each run of documents sends its
-    distinct n-grams to their table, as the gaps between sorted hashes, and gets
-    back how often each one stands in the other runs.
+    Each run of documents gives one row per distinct n-gram, as a 64-bit hash.
+    These rows are split by n-gram, added up to the table of counts, and joined
+    with it; the counts that other runs add go back to the run, where they are
+    summed to the scores of its documents.
     """
     texts = write_runs(docs, RUN_BYTES)
-    buckets = bucket_count(texts, BUCKET_BYTES)
 
-    def ask(batches):
+    def explode(batches):
         for batch in batches:
             for run in batch.to_pylist():
-                keys, counts = run_counts(read_run(run)[1], order)
-                places = (keys >> np.uint64(16)) // np.uint64(buckets)  # within the bucket
-                rows = [(bucket, run["run"], len(at), packed(np.diff(places[at], prepend=np.uint64(0))), packed(counts[at])) for bucket, at in by_bucket(keys, buckets)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "run", "n", "gaps", "counts"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        sizes = table["n"].to_pylist()
-        places = np.concatenate([np.cumsum(unpacked(x, n), dtype=np.uint64) for x, n in zip(table["gaps"].to_pylist(), sizes)])
-        counts = np.concatenate([unpacked(x, n) for x, n in zip(table["counts"].to_pylist(), sizes)]).astype(np.int64)
-        _, same = np.unique(places, return_inverse=True)
-        others = np.bincount(same, counts).astype(np.int64)[same] - counts
-        return pa.table({"bucket": table["bucket"], "run": table["run"], "others": pa.array([packed(x) for x in np.split(others, np.cumsum(sizes)[:-1])], pa.binary())})
-
-    asked = spread(texts, 1).mapInArrow(ask, "bucket bigint, run bigint, n bigint, gaps binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(add_up, "bucket bigint, run bigint, others binary")
+                grams, times = run_counts(read_run(run)[1], order)
+                for at in range(0, len(grams), BATCH_ROWS):
+                    part = slice(at, at + BATCH_ROWS)
+                    yield pa.RecordBatch.from_arrays([pa.array(grams[part].view(np.int64)), pa.array(np.full(len(grams[part]), run["run"])), pa.array(times[part])],
+                                                     names=["gram", "run", "times"])
+
+    grams = spread(texts, 1).mapInArrow(explode, "gram bigint NOT NULL, run bigint NOT NULL, times bigint NOT NULL").repartition("gram")
+    # Both sides of the join read one shuffle, as they need the same columns in the same parts.
+    counts = grams.groupBy("gram").agg(F.sum("times").alias("total"), F.max("run").alias("last"), F.min("run").alias("first")).where("first < last")
+    others = grams.join(counts.hint("merge"), "gram").where("total > times").select("run", "gram", (F.col("total") - F.col("times")).alias("others"))
     sizes = spread(texts, 1).mapInArrow(count_words, "n bigint")
     corpus_words = sizes.agg(F.sum("n")).first()[0] or 0
 
-    def score(table: pa.Table) -> pa.Table:
-        doc_ids, column = read_run({c: table[c][0].as_py() for c in ("path", "offset", "length")})
+    def score(run: pa.Table, others: pa.Table) -> pa.Table:
+        doc_ids, column = read_run({c: run[c][0].as_py() for c in ("path", "offset", "length")})
         keys, totals = run_counts(column, order)
-        found = dict(zip(table["bucket"].to_pylist(), table["others"].to_pylist()))
-        for bucket, at in by_bucket(keys, buckets):
-            totals[at] += unpacked(found[bucket], len(at)).astype(np.int64)
+        totals[np.searchsorted(keys, others["gram"].to_numpy().view(np.uint64))] += others["others"].to_numpy()
         parts = [score_texts(text_grams(column.slice(row, stop - row), order), keys, totals, corpus_words) for row, stop in runs(column)]
         words, scores = (np.concatenate(x) for x in zip(*parts))
         mean = pa.array(scores / np.maximum(words, 1), mask=words == 0)
         return pa.table({"doc_id": doc_ids, "n_words": words, "log_score": scores, "mean_log_score": mean})
 
-    return with_answers(texts, answers).groupBy("run").applyInArrow(score, "doc_id bigint, n_words bigint, log_score double, mean_log_score double")
+    return texts.groupBy("run").cogroup(others.groupBy("run")).applyInArrow(score, "doc_id bigint, n_words bigint, log_score double, mean_log_score double")
 
 
 def count_words(batches):
