@@ -24,6 +24,8 @@ RULES = {
     "repeated_lines": "n_dup_lines / n_words",
     "word_length": "word_chars / n_words / 40",
 }
+# The lowest cutoff of each rule in steps: ordinary texts stay below a tenth, and below 12 characters a word.
+STRICTEST = {"symbol_share": GRID // 10, "repeated_share": GRID // 10, "repeated_lines": GRID // 10, "word_length": 3 * GRID // 10}
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -73,26 +75,35 @@ def chance_of_so_few(errors: Column, trials: Column, rate: float) -> Column:
     return F.when(errors == 0, F.exp(start)).when(errors >= trials * rate, 1.0).otherwise(total)
 
 
+def path_place() -> Column:
+    """Where on the path of cutoffs a document is first rejected; null if it never is.
+
+    The path takes one rule after the other from the cutoff 1 down to its strictest.
+    """
+    return F.least(*[F.when(rule_step(rule) >= STRICTEST[rule], (i + 1) * GRID - rule_step(rule)) for i, rule in enumerate(RULES)])
+
+
 def proven_cutoffs(labelled: DataFrame, false_rejection: float = FALSE_REJECTION, confidence: float = CONFIDENCE) -> DataFrame:
-    """One row (stratum, rule, cutoff in steps) per rule that is proven safe in a stratum; labelled: stratum, the measures, quality.
+    """One row (stratum, rule, cutoff in steps) per rule that is used in a stratum; labelled: stratum, the measures, quality.
 
-    Cutoffs are tried from the most lenient on, and a rule's tests end at the
-    first that fails, so the chance of a wrong proof need only be divided among
-    strata and rules.  Of the proven cutoffs the one that rejects most bad
-    documents is taken, the most lenient of equals.
+    All rules are tested together, along one path of ever stricter cutoffs that
+    is fixed before any label is seen.  Tests end at the first that fails, so the
+    chance of a wrong proof need only be divided among the strata.  Of the proven
+    places the one that rejects most bad documents is taken, the most lenient of
+    equals.  With four strata, 217 good documents suffice if none is rejected.
     """
-    rate = false_rejection / len(RULES)
-    values = labelled.select("stratum", (F.col("quality") == 1).alias("good"), F.explode(F.map_from_arrays(
-        F.array(*[F.lit(r) for r in RULES]), F.array(*[rule_step(r) for r in RULES]))).alias("rule", "step"))
-    steps = values.groupBy("stratum", "rule", "step").agg(
+    places = labelled.select("stratum", (F.col("quality") == 1).alias("good"), path_place().alias("place")).groupBy("stratum", "place").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    down = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
-    every = Window.partitionBy("stratum", "rule")
-    tested = steps.select("stratum", "rule", "step", F.sum("good").over(down).alias("wrong"), F.sum("bad").over(down).alias("caught"), F.sum("good").over(every).alias("trials"))
-    tests = len(RULES) * max(1, labelled.select("stratum").distinct().count())
-    proven = tested.withColumn("failed", chance_of_so_few(F.col("wrong"), F.col("trials"), rate) > (1 - confidence) / tests)
-    safe = proven.withColumn("stopped", F.max("failed").over(down)).where(~F.col("stopped") & (F.col("caught") > 0))
-    return safe.groupBy("stratum", "rule").agg(F.max_by("step", F.struct("caught", "step")).alias("cutoff"))
+    along = Window.partitionBy("stratum").orderBy("place")
+    tested = places.withColumn("trials", F.sum("good").over(Window.partitionBy("stratum"))).where("place IS NOT NULL").select(
+        "stratum", "place", "trials", F.sum("good").over(along).alias("wrong"), F.sum("bad").over(along).alias("caught"))
+    strata = max(1, labelled.select("stratum").distinct().count())
+    proven = tested.withColumn("failed", chance_of_so_few(F.col("wrong"), F.col("trials"), false_rejection) > (1 - confidence) / strata)
+    safe = proven.withColumn("stopped", F.max("failed").over(along)).where(~F.col("stopped") & (F.col("caught") > 0))
+    chosen = safe.groupBy("stratum").agg(F.max_by("place", F.struct("caught", -F.col("place"))).alias("place"))
+    cutoffs = F.array(*[F.struct(F.lit(rule).alias("rule"), F.when(F.col("place") >= i * GRID, F.greatest(F.lit(STRICTEST[rule]), (i + 1) * GRID - F.col("place"))).alias("cutoff"))
+                        for i, rule in enumerate(RULES)])
+    return chosen.select("stratum", F.inline(cutoffs)).where("cutoff IS NOT NULL")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
