@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuespread.config import new_run_dir
+from venuespread.config import bound_batches, new_run_dir
 from venuespread.llm.decontamination import contained_items
 from venuespread.llm.language import learn_languages, with_language
 from venuespread.llm.near_copies import near_copy_groups
@@ -32,6 +32,7 @@ def column(name: str) -> Column:
 
 def set_apart(docs: DataFrame) -> DataFrame:
     """docs with all columns but the text under names that no operator uses, by their place."""
+    bound_batches(docs.sparkSession)
     return docs.select("text", *[column(c).alias(f"column:{i}") for i, c in enumerate(docs.columns) if c != "text"])
 
 
@@ -42,6 +43,7 @@ def put_back(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """docs with a key of its own for every row, written so that it never changes."""
+    bound_batches(docs.sparkSession)
     return saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
 
 
@@ -74,6 +76,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 2048; a null or empty text is its end token alone."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 

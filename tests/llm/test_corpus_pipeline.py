@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline as cp
@@ -77,3 +78,13 @@ def test_every_row_is_packed_and_nothing_gives_nothing(spark, docs, folder):
     assert sum(r.start == 0 for r in packed) == len(TEXTS)
     for _, stage in cp.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n_bytes": [batch.nbytes]})
+
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    found = [r.n_bytes for r in cp.set_apart(docs).mapInArrow(sizes, "n_bytes bigint").collect()]
+    assert sum(found) > 19_000_000 and max(found) < 5_000_000
