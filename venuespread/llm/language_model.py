@@ -2,59 +2,110 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .storage import saved
 from .text import runs, shingle_hashes, word_hashes, words_of
-from .text_runs import read_run, spread, write_runs
+from .text_runs import read_run, write_runs
 
 ORDER = 3
 BACKOFF = 0.4
 BATCH_ROWS = 100_000
 RUN_BYTES = 16_000_000     # n-grams are added up over this much text before they are shuffled
+SLICES = {2: 2}            # pairs, which have the most rows, are joined in so many steps, by hash, to need less disk at once
+
+
+def run_words(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of a run and each row's first word."""
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for row, stop in runs(texts):
+        words = words_of(texts, row, stop, lower=True)
+        hashes.append(word_hashes(words))
+        sizes.append(np.diff(words.first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
+
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first the lowest byte of each, then the next, so that the mostly equal high bytes take no room."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
-def text_grams(texts: pa.LargeStringArray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to `order` the n-gram hashes and each row's first n-gram."""
-    words = words_of(texts, 0, len(texts), lower=True)
-    hashes = word_hashes(words)
-    return [shingle_hashes(hashes, words.first, n) for n in range(1, order + 1)]
 
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<i8").ravel()
 
-def run_counts(texts: pa.LargeStringArray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """All distinct n-gram hashes of a run, in order, and their counts."""
-    found = [g for row, stop in runs(texts) for g, _ in text_grams(texts.slice(row, stop - row), order)]
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
 
+def counts_elsewhere(run: dict, length: int, n: int) -> np.ndarray:
+    """How often other runs have each of a run's n distinct n-grams of one length, in order of their hashes."""
+    others = np.zeros(n, np.int64)
+    for part in run["found"] or []:
+        if part["length"] == length:
+            others[:part["n"]] += unpacked(part["others"], part["n"])
+    return others
 
-def score_texts(grams: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, totals: np.ndarray, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
+
+def shared_grams(run: dict, length: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of one slice of a run's distinct n-grams those that another run may have: hashes, places among all of that length, and counts.
+
+    No other run has an n-gram unless it has both n-grams shorter by a word.
+    """
+    words, first = run_words(read_run(run)[1])
+    grams, begin = shingle_hashes(words, first, length)
+    keys, times = np.unique(grams, return_counts=True)
+    if length > 1:
+        shorter, start = shingle_hashes(words, first, length - 1)
+        known = np.unique(shorter)
+        # By the first 24 bits of the hashes; a few n-grams too many do no harm, as the join finds no partner for them.
+        elsewhere = np.zeros(1 << 24, bool)
+        elsewhere[known[counts_elsewhere(run, length - 1, len(known)) > 0] >> np.uint64(40)] = True
+        found = elsewhere[shorter >> np.uint64(40)]
+        at = np.arange(len(grams)) + np.repeat(start[:-1] - begin[:-1], np.diff(begin))
+        places = np.searchsorted(keys, np.unique(grams[found[at] & found[at + 1]]))
+    else:
+        places = np.arange(len(keys))
+    slices = SLICES.get(length, 1)
+    places = places[(keys[places] >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32) == piece]
+    return keys[places], places, times[places]
+
+
+def gram_counts(grams: np.ndarray, first: np.ndarray, run: dict, length: int) -> np.ndarray:
+    """How often all other texts have each n-gram of a run."""
+    # Sorted, equal n-grams are neighbours, and so are those of one row among them.
+    order = np.argsort(grams, kind="stable")
+    grams, row = grams[order], np.repeat(np.arange(len(first) - 1), np.diff(first))[order]
+    new = np.concatenate((np.ones(min(1, len(row)), bool), grams[1:] != grams[:-1]))
+    begins = np.flatnonzero(new | np.concatenate((new[:1], row[1:] != row[:-1])))
+    own = np.diff(begins, append=len(row))
+    times = np.diff(np.flatnonzero(new), append=len(row))
+    totals = times + counts_elsewhere(run, length, len(times))
+    counts = np.zeros(len(row), np.int64)
+    counts[order] = np.repeat(totals[(np.cumsum(new) - 1)[begins]] - own, own)
+    return counts
+
+
+def score_texts(run: dict, texts: pa.LargeStringArray, order: int, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Words and summed log score of each row; a row's own n-grams are taken off the counts."""
-    rows = len(grams[0][1]) - 1
-    counts = []
-    for hashes, first in grams:
-        # Sorted, equal n-grams of a row are neighbours, and looking them up goes through the keys in order.
-        order = np.argsort(hashes, kind="stable")
-        hashes, row = hashes[order], np.repeat(np.arange(rows), np.diff(first))[order]
-        begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(row)), bool), (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))))
-        own = np.diff(begins, append=len(row))
-        count = np.zeros(len(row), np.int64)
-        count[order] = np.repeat(totals[np.searchsorted(keys, hashes[begins])] - own, own)
-        counts.append(count)
-    words = np.diff(grams[0][1])
-    row = np.repeat(np.arange(rows), words)
-    inside = np.arange(len(row)) - grams[0][1][row]
+    hashes, first = run_words(texts)
+    grams = [shingle_hashes(hashes, first, n) for n in range(1, order + 1)]
+    counts = [gram_counts(*g, run, n) for n, g in enumerate(grams, 1)]
+    words = np.diff(first)
+    row = np.repeat(np.arange(len(words)), words)
+    inside = np.arange(len(row)) - first[row]
     # Unseen words count as one in the whole corpus after one more backoff.
     score = np.log(np.where(counts[0] > 0, counts[0], BACKOFF) / max(1, corpus_words))
-    for n in range(2, len(grams) + 1):
+    for n in range(2, order + 1):
         at = np.flatnonzero(inside >= n - 1)           # words with n - 1 words before them
         gram = grams[n - 1][1][row[at]] + inside[at] - (n - 1)
         context = grams[n - 2][1][row[at]] + inside[at] - (n - 1)
         seen = counts[n - 1][gram] > 0
         score[at] = np.where(seen, np.log(np.maximum(counts[n - 1][gram], 1) / np.maximum(counts[n - 2][context], 1)), np.log(BACKOFF) + score[at])
-    return words, np.bincount(row, score, rows)
+    return words, np.bincount(row, score, len(words))
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -65,46 +116,70 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     0.4 of its score.  Words are lower-cased in A to Z.  Texts that are null or
     blank have no words, score 0 and a null mean; repeated rows count each other.
 
-    Each run of documents gives one row per distinct n-gram, as a 64-bit hash.
-    These rows are split by n-gram, added up to the table of counts, and joined
-    with it; the counts that other runs add go back to the run, where they are
-    summed to the scores of its documents.
+    Words come first, then pairs, then longer n-grams.  Each run of documents gives
+    one row per distinct n-gram, as a 64-bit hash, unless a shorter part of it is
+    in no other run.  These rows are split by n-gram, added up to the table of
+    counts, and joined with it; the counts that other runs add go back to the run.
+    Each step's result is written, and its shuffled rows are dropped before the next.
     """
     texts = write_runs(docs, RUN_BYTES)
-
-    def explode(batches):
-        for batch in batches:
-            for run in batch.to_pylist():
-                grams, times = run_counts(read_run(run)[1], order)
+    n_runs = max(1, texts.count())
+    corpus_words = texts.repartition(n_runs).mapInArrow(count_words, "n bigint").agg(F.sum("n")).first()[0] or 0
+    steps: list[tuple[int, DataFrame]] = []
+
+    def with_found(lengths: range) -> DataFrame:
+        """Every run with what is known of its n-grams of these lengths."""
+        known = [step for n, step in steps if n in lengths]
+        if not known:
+            return texts.withColumn("found", F.lit(None).cast("array<struct<length: int, n: bigint, others: binary>>")).repartition(n_runs)
+        found = functools.reduce(DataFrame.unionAll, known).groupBy("run").agg(F.collect_list(F.struct("length", "n", "others")).alias("found"))
+        return texts.join(found, "run", "left").repartition(n_runs)
+
+    def counted(length: int, piece: int) -> DataFrame:
+        def explode(batches):
+            for run in rows_of(batches):
+                grams, places, times = shared_grams(run, length, piece)
                 for at in range(0, len(grams), BATCH_ROWS):
                     part = slice(at, at + BATCH_ROWS)
-                    yield pa.RecordBatch.from_arrays([pa.array(grams[part].view(np.int64)), pa.array(np.full(len(grams[part]), run["run"])), pa.array(times[part])],
-                                                     names=["gram", "run", "times"])
+                    yield pa.RecordBatch.from_arrays([pa.array(grams[part].view(np.int64)), pa.array(places[part]), pa.array(np.full(len(grams[part]), run["run"])), pa.array(times[part])],
+                                                     names=["gram", "place", "run", "times"])
 
-    grams = spread(texts, 1).mapInArrow(explode, "gram bigint NOT NULL, run bigint NOT NULL, times bigint NOT NULL").repartition("gram")
-    # Both sides of the join read one shuffle, as they need the same columns in the same parts.
-    counts = grams.groupBy("gram").agg(F.sum("times").alias("total"), F.max("run").alias("last"), F.min("run").alias("first")).where("first < last")
-    others = grams.join(counts.hint("merge"), "gram").where("total > times").select("run", "gram", (F.col("total") - F.col("times")).alias("others"))
-    sizes = spread(texts, 1).mapInArrow(count_words, "n bigint")
-    corpus_words = sizes.agg(F.sum("n")).first()[0] or 0
+        def gather(others: pa.Table) -> pa.Table:
+            places = others["place"].to_numpy()
+            counts = np.zeros(places.max() + 1, np.int64)
+            counts[places] = others["others"].to_numpy()
+            return pa.table({"run": others["run"][:1], "length": pa.array([length], pa.int32()), "n": [len(counts)], "others": pa.array([packed(counts)], pa.binary())})
 
-    def score(run: pa.Table, others: pa.Table) -> pa.Table:
-        doc_ids, column = read_run({c: run[c][0].as_py() for c in ("path", "offset", "length")})
-        keys, totals = run_counts(column, order)
-        totals[np.searchsorted(keys, others["gram"].to_numpy().view(np.uint64))] += others["others"].to_numpy()
-        parts = [score_texts(text_grams(column.slice(row, stop - row), order), keys, totals, corpus_words) for row, stop in runs(column)]
-        words, scores = (np.concatenate(x) for x in zip(*parts))
-        mean = pa.array(scores / np.maximum(words, 1), mask=words == 0)
-        return pa.table({"doc_id": doc_ids, "n_words": words, "log_score": scores, "mean_log_score": mean})
+        grams = with_found(range(length - 1, length)).mapInArrow(explode, "gram bigint NOT NULL, place bigint NOT NULL, run bigint NOT NULL, times bigint NOT NULL").repartition("gram")
+        # Both sides of the join read one shuffle, as they need the same columns in the same parts.
+        counts = grams.groupBy("gram").agg(F.sum("times").alias("total"), F.max("run").alias("last"), F.min("run").alias("first"), F.max("place").alias("highest")).where("first < last AND highest >= 0").drop("highest")
+        others = grams.join(counts.hint("merge"), "gram").select("run", "place", (F.col("total") - F.col("times")).alias("others"))
+        return saved(others.groupBy("run").applyInArrow(gather, "run bigint, length int, n bigint, others binary"), "gram-counts", drop_shuffles=True)
 
-    return texts.groupBy("run").cogroup(others.groupBy("run")).applyInArrow(score, "doc_id bigint, n_words bigint, log_score double, mean_log_score double")
+    for length in range(1, order + 1):
+        steps += [(length, counted(length, piece)) for piece in range(SLICES.get(length, 1))]
 
+    def score(batches):
+        for run in rows_of(batches):
+            doc_ids, column = read_run(run)
+            words, scores = score_texts(run, column, order, corpus_words)
+            mean = pa.array(scores / np.maximum(words, 1), mask=words == 0)
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(words), pa.array(scores), mean], names=["doc_id", "n_words", "log_score", "mean_log_score"])
 
-def count_words(batches):
+    return with_found(range(1, order + 1)).mapInArrow(score, "doc_id bigint, n_words bigint, log_score double, mean_log_score double")
+
+
+def rows_of(batches):
+    """The rows of a table of runs, one at a time."""
     for batch in batches:
-        for run in batch.to_pylist():
-            texts = read_run(run)[1]
-            yield pa.RecordBatch.from_arrays([pa.array([sum(len(words_of(texts, row, stop).starts) for row, stop in runs(texts))])], names=["n"])
+        for row in range(batch.num_rows):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
+def count_words(batches):
+    for run in rows_of(batches):
+        texts = read_run(run)[1]
+        yield pa.RecordBatch.from_arrays([pa.array([sum(len(words_of(texts, row, stop).starts) for row, stop in runs(texts))])], names=["n"])
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ they were written, and each task reads the runs it works on.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -14,26 +16,39 @@ from pyspark.sql import functions as F
 
 from ..config import new_run_dir
 from .storage import SegmentWriter, read_segment, saved
-from .text import as_strings, runs
+from .text import MAX_RUN_BYTES, as_strings, runs
 
 RUN_BYTES = 4_000_000
 
 
+def gathered(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Iterator[pa.Table]:
+    """Tables (doc_id, text) of at most `run_bytes` of text, however the batches are cut; a longer text is alone."""
+    held, size = [], 0
+    for batch in batches:
+        texts = as_strings(batch.column("text"))
+        for row, stop in runs(texts, min(run_bytes, MAX_RUN_BYTES)):
+            piece = pa.record_batch([batch.column("doc_id").slice(row, stop - row), texts.slice(row, stop - row)], names=["doc_id", "text"])
+            if held and size + piece.column("text").nbytes > run_bytes:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+            held.append(piece)
+            size += piece.column("text").nbytes
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def write_runs(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     """Write docs (doc_id, text) in runs of about `run_bytes` of text; one row per run: run, path, offset, length, n_bytes."""
     folder = new_run_dir(docs.sparkSession, "texts")
 
     def write(batches):
         writer, rows, part = SegmentWriter(folder, ".texts"), [], TaskContext.get().partitionId()
-        for batch in batches:
-            texts = as_strings(batch.column("text"))
-            for row, stop in runs(texts, run_bytes):
-                sink = pa.BufferOutputStream()
-                table = pa.record_batch([batch.column("doc_id").slice(row, stop - row), texts.slice(row, stop - row)], names=["doc_id", "text"])
-                with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_batch(table)
-                data = sink.getvalue().to_pybytes()
-                rows.append((part << 32 | len(rows), writer.path, writer.add(data), len(data), table.column("text").nbytes))
+        for run in gathered(batches, run_bytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(run)
+            data = sink.getvalue().to_pybytes()
+            rows.append((part << 32 | len(rows), writer.path, writer.add(data), len(data), run["text"].nbytes))
         writer.close()
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["run", "path", "offset", "length", "n_bytes"])
