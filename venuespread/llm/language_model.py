@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .storage import saved
-from .text import runs, shingle_hashes, word_hashes, words_of
-from .text_runs import read_run, write_runs
+from .text import as_strings, runs, shingle_hashes, word_hashes, words_of
+from .text_runs import run_table, write_runs
 
 ORDER = 3
 BACKOFF = 0.4
 BATCH_ROWS = 100_000
 RUN_BYTES = 16_000_000     # n-grams are added up over this much text before they are shuffled
-SLICES = {2: 2}            # pairs, which have the most rows, are joined in so many steps, by hash, to need less disk at once
+SLICES = {2: 2, 3: 2}      # pairs and triples, which have the most rows, are joined in so many steps, by hash, to need less disk at once
 
 
 def run_words(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -31,6 +31,47 @@ def run_words(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
 
 
+def hashed(run: pa.Table) -> pa.Table:
+    """A run with the hashes of its words instead of its texts, so that no later step splits the texts again."""
+    hashes, first = run_words(as_strings(run["text"]))
+    return pa.table({"doc_id": run["doc_id"], "words": pa.LargeListArray.from_arrays(pa.array(first), pa.array(hashes).dictionary_encode())})
+
+
+def read_words(run: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The doc_ids of a run, the hashes of all its words and each row's first word, whether it was written with texts or hashes."""
+    table = run_table(run)
+    if "text" in table.column_names:
+        table = hashed(table)
+    words = table["words"].combine_chunks()
+    return table["doc_id"].combine_chunks(), words.values.dictionary.to_numpy()[words.values.indices.to_numpy()], words.offsets.to_numpy()
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each is there.  Without counts NumPy would hash them, which takes far longer than sorting."""
+    return np.unique(keys, return_counts=True)
+
+
+def sorted_places(keys: np.ndarray) -> np.ndarray:
+    """The places of keys in ascending order, equal ones as they come.
+
+    Numbers sort much faster than places do, so the lowest bits of each key give
+    way to its place.  Where two keys differ only in these bits, places are sorted.
+    """
+    bits = np.uint64(max(0, len(keys) - 1).bit_length())
+    places = keys >> bits << bits
+    places |= np.arange(len(keys), dtype=np.uint64)
+    places.sort()
+    places &= (np.uint64(1) << bits) - np.uint64(1)
+    places = places.view(np.int64)
+    ordered = keys[places]
+    return places if (ordered[1:] >= ordered[:-1]).all() else np.argsort(keys, kind="stable")
+
+
+def starts_among(first: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For n-grams of one length, the places of those of another length that start at the same words; both as each row's first."""
+    return np.arange(first[-1]) + np.repeat(others[:-1] - first[:-1], np.diff(first))
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers as compressed bytes: first the lowest byte of each, then the next, so that the mostly equal high bytes take no room."""
     return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
@@ -55,18 +96,18 @@ def shared_grams(run: dict, length: int, piece: int) -> tuple[np.ndarray, np.nda
 
     No other run has an n-gram unless it has both n-grams shorter by a word.
     """
-    words, first = run_words(read_run(run)[1])
+    _, words, first = read_words(run)
     grams, begin = shingle_hashes(words, first, length)
-    keys, times = np.unique(grams, return_counts=True)
+    keys, times = distinct(grams)
     if length > 1:
         shorter, start = shingle_hashes(words, first, length - 1)
-        known = np.unique(shorter)
+        known, _ = distinct(shorter)
         # By the first 24 bits of the hashes; a few n-grams too many do no harm, as the join finds no partner for them.
         elsewhere = np.zeros(1 << 24, bool)
         elsewhere[known[counts_elsewhere(run, length - 1, len(known)) > 0] >> np.uint64(40)] = True
         found = elsewhere[shorter >> np.uint64(40)]
-        at = np.arange(len(grams)) + np.repeat(start[:-1] - begin[:-1], np.diff(begin))
-        places = np.searchsorted(keys, np.unique(grams[found[at] & found[at + 1]]))
+        at = starts_among(begin, start)
+        places = np.searchsorted(keys, distinct(grams[found[at] & found[at + 1]])[0])
     else:
         places = np.arange(len(keys))
     slices = SLICES.get(length, 1)
@@ -74,38 +115,40 @@ def shared_grams(run: dict, length: int, piece: int) -> tuple[np.ndarray, np.nda
     return keys[places], places, times[places]
 
 
-def gram_counts(grams: np.ndarray, first: np.ndarray, run: dict, length: int) -> np.ndarray:
-    """How often all other texts have each n-gram of a run."""
+def gram_counts(hashes: np.ndarray, first: np.ndarray, run: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often all other texts have each n-gram of a run, and each row's first n-gram."""
+    grams, begin = shingle_hashes(hashes, first, length)
     # Sorted, equal n-grams are neighbours, and so are those of one row among them.
-    order = np.argsort(grams, kind="stable")
-    grams, row = grams[order], np.repeat(np.arange(len(first) - 1), np.diff(first))[order]
-    new = np.concatenate((np.ones(min(1, len(row)), bool), grams[1:] != grams[:-1]))
+    order = sorted_places(grams)
+    grams = grams[order]
+    new = np.concatenate((np.ones(min(1, len(grams)), bool), grams[1:] != grams[:-1]))
+    del grams                                              # runs are large, so arrays go as soon as they can
+    row = np.repeat(np.arange(len(begin) - 1, dtype=np.int32), np.diff(begin))[order]
     begins = np.flatnonzero(new | np.concatenate((new[:1], row[1:] != row[:-1])))
-    own = np.diff(begins, append=len(row))
-    times = np.diff(np.flatnonzero(new), append=len(row))
-    totals = times + counts_elsewhere(run, length, len(times))
-    counts = np.zeros(len(row), np.int64)
-    counts[order] = np.repeat(totals[(np.cumsum(new) - 1)[begins]] - own, own)
-    return counts
-
-
-def score_texts(run: dict, texts: pa.LargeStringArray, order: int, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
+    del row
+    own = np.diff(begins, append=len(order))
+    totals = np.diff(np.flatnonzero(new), append=len(order))
+    totals += counts_elsewhere(run, length, len(totals))
+    others = totals[np.cumsum(new[begins]) - 1] - own
+    del begins, totals, new
+    counts = np.zeros(len(order), np.int64)
+    counts[order] = np.repeat(others, own)
+    return counts, begin
+
+
+def score_words(run: dict, hashes: np.ndarray, first: np.ndarray, order: int, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Words and summed log score of each row; a row's own n-grams are taken off the counts."""
-    hashes, first = run_words(texts)
-    grams = [shingle_hashes(hashes, first, n) for n in range(1, order + 1)]
-    counts = [gram_counts(*g, run, n) for n, g in enumerate(grams, 1)]
-    words = np.diff(first)
-    row = np.repeat(np.arange(len(words)), words)
-    inside = np.arange(len(row)) - first[row]
     # Unseen words count as one in the whole corpus after one more backoff.
-    score = np.log(np.where(counts[0] > 0, counts[0], BACKOFF) / max(1, corpus_words))
+    counts, begin = gram_counts(hashes, first, run, 1)
+    score = np.log(np.where(counts > 0, counts, BACKOFF) / max(1, corpus_words))
     for n in range(2, order + 1):
-        at = np.flatnonzero(inside >= n - 1)           # words with n - 1 words before them
-        gram = grams[n - 1][1][row[at]] + inside[at] - (n - 1)
-        context = grams[n - 2][1][row[at]] + inside[at] - (n - 1)
-        seen = counts[n - 1][gram] > 0
-        score[at] = np.where(seen, np.log(np.maximum(counts[n - 1][gram], 1) / np.maximum(counts[n - 2][context], 1)), np.log(BACKOFF) + score[at])
-    return words, np.bincount(row, score, len(words))
+        shorter, start = counts, begin
+        counts, begin = gram_counts(hashes, first, run, n)
+        context = shorter[starts_among(begin, start)]
+        at = starts_among(begin, first) + n - 1            # words with n - 1 words before them
+        score[at] = np.where(counts > 0, np.log(np.maximum(counts, 1) / np.maximum(context, 1)), np.log(BACKOFF) + score[at])
+    words = np.diff(first)
+    return words, np.bincount(np.repeat(np.arange(len(words)), words), score, len(words))
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -122,7 +165,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     counts, and joined with it; the counts that other runs add go back to the run.
     Each step's result is written, and its shuffled rows are dropped before the next.
     """
-    texts = write_runs(docs, RUN_BYTES)
+    texts = write_runs(docs, RUN_BYTES, hashed)
     n_runs = max(1, texts.count())
     corpus_words = texts.repartition(n_runs).mapInArrow(count_words, "n bigint").agg(F.sum("n")).first()[0] or 0
     steps: list[tuple[int, DataFrame]] = []
@@ -150,10 +193,11 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
             counts[places] = others["others"].to_numpy()
             return pa.table({"run": others["run"][:1], "length": pa.array([length], pa.int32()), "n": [len(counts)], "others": pa.array([packed(counts)], pa.binary())})
 
-        grams = with_found(range(length - 1, length)).mapInArrow(explode, "gram bigint NOT NULL, place bigint NOT NULL, run bigint NOT NULL, times bigint NOT NULL").repartition("gram")
+        grams = with_found(range(length - 1, length)).mapInArrow(explode, "gram bigint NOT NULL, place bigint NOT NULL, run bigint NOT NULL, times bigint NOT NULL").repartition(n_runs, "gram")
         # Both sides of the join read one shuffle, as they need the same columns in the same parts.
+        # There are as many parts as runs, so the counts of one part always fit into memory, and no side is sorted.
         counts = grams.groupBy("gram").agg(F.sum("times").alias("total"), F.max("run").alias("last"), F.min("run").alias("first"), F.max("place").alias("highest")).where("first < last AND highest >= 0").drop("highest")
-        others = grams.join(counts.hint("merge"), "gram").select("run", "place", (F.col("total") - F.col("times")).alias("others"))
+        others = grams.join(counts.hint("shuffle_hash"), "gram").select("run", "place", (F.col("total") - F.col("times")).alias("others"))
         return saved(others.groupBy("run").applyInArrow(gather, "run bigint, length int, n bigint, others binary"), "gram-counts", drop_shuffles=True)
 
     for length in range(1, order + 1):
@@ -161,8 +205,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def score(batches):
         for run in rows_of(batches):
-            doc_ids, column = read_run(run)
-            words, scores = score_texts(run, column, order, corpus_words)
+            doc_ids, hashes, first = read_words(run)
+            words, scores = score_words(run, hashes, first, order, corpus_words)
             mean = pa.array(scores / np.maximum(words, 1), mask=words == 0)
             yield pa.RecordBatch.from_arrays([doc_ids, pa.array(words), pa.array(scores), mean], names=["doc_id", "n_words", "log_score", "mean_log_score"])
 
@@ -178,8 +222,7 @@ def rows_of(batches):
 
 def count_words(batches):
     for run in rows_of(batches):
-        texts = read_run(run)[1]
-        yield pa.RecordBatch.from_arrays([pa.array([sum(len(words_of(texts, row, stop).starts) for row, stop in runs(texts))])], names=["n"])
+        yield pa.RecordBatch.from_arrays([pa.array([len(read_words(run)[1])])], names=["n"])
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

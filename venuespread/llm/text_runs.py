@@ -6,7 +6,7 @@ they were written, and each task reads the runs it works on.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +37,19 @@ def gathered(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def write_runs(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
-    """Write docs (doc_id, text) in runs of about `run_bytes` of text; one row per run: run, path, offset, length, n_bytes."""
+def write_runs(docs: DataFrame, run_bytes: int = RUN_BYTES, keep: Callable[[pa.Table], pa.Table] = lambda run: run) -> DataFrame:
+    """Write docs (doc_id, text) in runs of about `run_bytes` of text; one row per run: run, path, offset, length, n_bytes.
+
+    keep makes the table that is written from the one of doc_id and text.
+    """
     folder = new_run_dir(docs.sparkSession, "texts")
 
     def write(batches):
         writer, rows, part = SegmentWriter(folder, ".texts"), [], TaskContext.get().partitionId()
         for run in gathered(batches, run_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_table(run)
+            sink, kept = pa.BufferOutputStream(), keep(run)
+            with pa.ipc.new_stream(sink, kept.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(kept)
             data = sink.getvalue().to_pybytes()
             rows.append((part << 32 | len(rows), writer.path, writer.add(data), len(data), run["text"].nbytes))
         writer.close()
@@ -57,9 +60,14 @@ def write_runs(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     return saved(chosen.mapInArrow(write, "run bigint, path string, offset bigint, length bigint, n_bytes bigint"), "runs")
 
 
+def run_table(row: dict) -> pa.Table:
+    """A run as it was written."""
+    return pa.ipc.open_stream(read_segment(row["path"], row["offset"], row["length"])).read_all()
+
+
 def read_run(row: dict) -> tuple[pa.Array, pa.LargeStringArray]:
     """The doc_ids and texts of a run; null texts are empty."""
-    table = pa.ipc.open_stream(read_segment(row["path"], row["offset"], row["length"])).read_all()
+    table = run_table(row)
     return table["doc_id"].combine_chunks(), as_strings(table["text"])
 
 
