@@ -137,6 +137,16 @@ def test_stream_win_counts_equal_batch_counts(spark, sf_mid):
     assert_same(spark_rows(got, cols), spark_rows(expected, cols), cols, "win counts")
 
 
+def test_win_counts_write_one_file_per_minute(spark, odd_dir, tmp_path):
+    """However many tasks choose the winners, a minute's rows are written together."""
+    got = stream_jobs.stream_venue_win_counts(spark, odd_dir, str(tmp_path))
+    expected = QS.win_counts(quote_jobs.select_best_quotes_batch(spark, odd_dir))
+    assert_same(spark_rows(got, expected.columns), spark_rows(expected, expected.columns), expected.columns, "win counts")
+    for table in ("winners", "counts"):
+        minutes = list((tmp_path / table).glob("minute_id=*"))
+        assert minutes and all(len(list(m.glob("*.parquet"))) == 1 for m in minutes), table
+
+
 def test_stream_feed_volume_equals_batch(spark, sf_mid):
     got = stream_jobs.stream_feed_volume(spark, sf_mid)
     feeds = read_table(spark, sf_mid, "feed_messages").dropDuplicates(["seq"])

stream_venue_win_counts: write each minute's winners together

Symptom: On a log of 0.01 GB the job took 2699 CPU seconds per GB (JVM 2564, GC 109), most of it outside decoding.
Evidence: Each of 12 tasks wrote a file for every minute it met, about 720 tiny files in all, and counting then opened each of them in a task of its own.
Fix: Winners and counts are rebalanced by minute before they are written, so a minute gets one file; Spark still splits a minute that is large.
Effect: at 1 GB of input CPU 1231 -> 394 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.13 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1673 -> 836 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.60 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1462 -> 369 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.13 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -165,7 +165,8 @@ def start_venue_win_counts(log_stream: DataFrame, winners_path: str, counts_path
 
     def process(df, batch_id):
         spark = df.sparkSession
-        winners = batch_winners(df).withColumn("minute_id", minute_id("quote_time"))
+        # Rows of one minute lie together, so that a minute gets one file, not one from every task.
+        winners = batch_winners(df).withColumn("minute_id", minute_id("quote_time")).hint("rebalance", "minute_id")
         winners = winners.persist()
         try:
             first, last = winners.agg(F.min("minute_id"), F.max("minute_id")).first()
@@ -176,7 +177,7 @@ def start_venue_win_counts(log_stream: DataFrame, winners_path: str, counts_path
             # The literal bounds let Spark skip the folders of all other minutes.
             stored = spark.read.parquet(winners_path).where(F.col("minute_id").between(first, last)).join(touched, "minute_id", "left_semi")
             counts = win_counts(choose_on_read(stored)).withColumn("minute_id", minute_id("minute"))
-            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (counts.hint("rebalance", "minute_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("minute_id").parquet(counts_path))
         finally:
             winners.unpersist()
