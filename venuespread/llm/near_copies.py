@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -18,6 +19,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 VARIANTS_AT_ONCE = 1_000_000
+GROUP_PRINTS = 10_000      # fingerprints that are compared in one group, on average
+TASK_PRINTS = 40_000       # and in one task, as their few bytes stand for much work
 
 
 def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
@@ -51,6 +54,7 @@ def with_fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(compute, "doc_id bigint, print bigint")
 
 
+@functools.cache
 def flips(bits: int, most: int) -> np.ndarray:
     """All masks of `bits` bits with at most `most` (0 to 2, or more) bits set."""
     masks = {0}
@@ -59,6 +63,15 @@ def flips(bits: int, most: int) -> np.ndarray:
     return np.array(sorted(masks), np.uint64)
 
 
+def short_hashes(values: np.ndarray) -> np.ndarray:
+    """32-bit hashes by shifts and XOR alone, so that the hash of a ^ b is that of a ^ that of b."""
+    for _ in range(3):
+        values = values ^ values << np.uint64(13)
+        values = values ^ values >> np.uint64(7)
+        values = values ^ values << np.uint64(17)
+    return (values >> np.uint64(32)).astype(np.uint32)
+
+
 def colliding_pairs(low: np.ndarray, room: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of values that share a variant; value i may flip room[i] of its lowest `bits` bits.
 
@@ -70,18 +83,24 @@ def colliding_pairs(low: np.ndarray, room: np.ndarray, bits: int) -> list[tuple[
     if len(low) < 2:
         return []
     if sizes[room].sum() > VARIANTS_AT_ONCE and bits:
-        pairs, top = [], (low >> np.uint64(bits - 1)) & np.uint64(1)
-        for bit in (0, 1):
+        pairs, highest = [], np.uint64(1 << (bits - 1))
+        top = (low & highest) > 0
+        for bit in (False, True):
             left = room - (top != bit)
             mine = np.flatnonzero(left >= 0)
-            rest = low[mine] & np.uint64((1 << (bits - 1)) - 1)
-            pairs += [(mine[a], mine[b]) for a, b in colliding_pairs(rest, left[mine], bits - 1)]
+            pairs += [(mine[a], mine[b]) for a, b in colliding_pairs(low[mine] & ~highest, left[mine], bits - 1)]
         return pairs
+    parts = [(np.flatnonzero(room == r), flips(bits, r)) for r in np.unique(room).tolist()]
+    # Few variants are shared, and short hashes sort fast.  Only variants whose hash ends like one that is there twice are compared whole.
+    hashes = [(short_hashes(low[mine])[:, None] ^ short_hashes(masks)).ravel() for mine, masks in parts]
+    ordered = np.sort(np.concatenate(hashes))
+    ends = np.zeros(1 << 16, bool)
+    ends[ordered[1:][ordered[1:] == ordered[:-1]].astype(np.uint16)] = True
     variants, owners = [], []
-    for r in np.unique(room).tolist():
-        mine, masks = np.flatnonzero(room == r), flips(bits, r)
-        variants.append((low[mine][:, None] ^ masks).ravel())
-        owners.append(np.repeat(mine, len(masks)))
+    for (mine, masks), found in zip(parts, hashes):
+        at, mask = np.divmod(np.flatnonzero(ends[found.astype(np.uint16)]), len(masks))
+        variants.append(low[mine[at]] ^ masks[mask])
+        owners.append(mine[at])
     variants, owners = np.concatenate(variants), np.concatenate(owners)
     order = np.argsort(variants)
     variants, owners = variants[order], owners[order]
@@ -89,40 +108,54 @@ def colliding_pairs(low: np.ndarray, room: np.ndarray, bits: int) -> list[tuple[
     return [(owners[same], owners[same + 1])]
 
 
-def fingerprint_links(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that connect all fingerprints at most `most` bits apart; prints: (print, node), each print once.
+def by_block(prints: DataFrame, bits: int, most: int = MAX_BITS) -> DataFrame:
+    """Rows (block, key, print, node) in which fingerprints at most `most` bits apart share a block and a key of `bits` bits.
 
-    Two such fingerprints share a variant within half that distance of both.
-    Variants that begin with the same bits travel to their group as one row, as
-    many bits as keep a group's variants within memory.
+    Of most + 1 blocks, two such fingerprints have one in common.  Each is sent once
+    per block, turned so that the block comes first.  Only a key longer than a block
+    needs more rows: its further bits come in all variants within half the distance.
     """
-    half = -(-most // 2)
-    ball = sum(math.comb(64, k) for k in range(half + 1))
-    bits = min(40, max(1, math.ceil(math.log2(max(2, prints.count() * ball / VARIANTS_AT_ONCE)))))
+    width = 64 // (most + 1)
 
     def spread(batches):
-        masks = flips(bits, half)
+        masks = flips(max(0, bits - width), -(-most // 2))
         for batch in batches:
             values = batch.column("print").to_numpy().view(np.uint64)
-            keys = ((values >> np.uint64(64 - bits))[:, None] ^ masks).ravel()
             rows = pa.array(np.repeat(np.arange(len(values)), len(masks)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("print").take(rows), batch.column("node").take(rows)],
-                                             names=["key", "print", "node"])
+            for block in range(most + 1):
+                turned = values << np.uint64(block * width) | values >> np.uint64(-block * width % 64)
+                keys = ((turned >> np.uint64(64 - bits))[:, None] ^ masks).ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block, np.int32)), pa.array(keys.view(np.int64)), pa.array(turned.view(np.int64)).take(rows), batch.column("node").take(rows)],
+                                                 names=["block", "key", "print", "node"])
+
+    return prints.select("print", "node").mapInArrow(spread, "block int, key bigint, print bigint, node bigint")
+
+
+def fingerprint_links(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
+    """Links (a, b) that connect all fingerprints at most `most` bits apart; prints: (print, node), each print once.
+
+    Two such fingerprints share a variant within half that distance of both.
+    Variants are compared among fingerprints that have a block in common, by as
+    many of its bits as keep a group small.
+    """
+    half = -(-most // 2)
+    n = prints.count()
+    bits = min(40, max(1, math.ceil(math.log2(max(2, n / GROUP_PRINTS)))))
 
     def link(table: pa.Table) -> pa.Table:
         values = table["print"].to_numpy().view(np.uint64)
         nodes, key = table["node"].to_numpy(), np.uint64(table["key"][0].as_py())
         room = half - np.bitwise_count((values >> np.uint64(64 - bits)) ^ key).astype(np.int64)
         links = [np.zeros((0, 2), np.int64)]
-        for a, b in colliding_pairs(values & np.uint64((1 << (64 - bits)) - 1), room, 64 - bits):
+        # What they share of their block beyond the key stays as it is.
+        for a, b in colliding_pairs(values & np.uint64((1 << (64 - bits)) - 1), room, 64 - max(bits, 64 // (most + 1))):
             near = np.bitwise_count(values[a] ^ values[b]) <= most
             links.append(np.unique(np.sort(np.stack([nodes[a[near]], nodes[b[near]]], axis=1), axis=1), axis=0))
         links = np.unique(np.concatenate(links), axis=0)
         links = links[links[:, 0] != links[:, 1]]
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    rows = prints.select("print", "node").mapInArrow(spread, "key bigint, print bigint, node bigint")
-    return rows.groupBy("key").applyInArrow(link, "a bigint, b bigint")
+    return by_block(prints, bits, most).repartition(1 + n * (most + 1) // TASK_PRINTS, "block", "key").groupBy("block", "key").applyInArrow(link, "a bigint, b bigint")
 
 
 def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
