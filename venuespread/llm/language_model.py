@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import new_run_dir
 from ..sources.tables import read_table
-from .storage import saved
+from .storage import SegmentWriter, read_segment, saved
 from .text import as_strings, runs, shingle_hashes, word_hashes, words_of
 from .text_runs import run_table, write_runs
 
@@ -164,47 +165,56 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     in no other run.  These rows are split by n-gram, added up to the table of
     counts, and joined with it; the counts that other runs add go back to the run.
     Each step's result is written, and its shuffled rows are dropped before the next.
+    The counts found for a run stay in files; later steps exchange only where they are.
     """
     texts = write_runs(docs, RUN_BYTES, hashed)
     n_runs = max(1, texts.count())
     corpus_words = texts.repartition(n_runs).mapInArrow(count_words, "n bigint").agg(F.sum("n")).first()[0] or 0
+    folder = new_run_dir(docs.sparkSession, "counts-elsewhere")
     steps: list[tuple[int, DataFrame]] = []
 
     def with_found(lengths: range) -> DataFrame:
         """Every run with what is known of its n-grams of these lengths."""
         known = [step for n, step in steps if n in lengths]
         if not known:
-            return texts.withColumn("found", F.lit(None).cast("array<struct<length: int, n: bigint, others: binary>>")).repartition(n_runs)
-        found = functools.reduce(DataFrame.unionAll, known).groupBy("run").agg(F.collect_list(F.struct("length", "n", "others")).alias("found"))
+            return texts.withColumn("found", F.lit(None).cast("array<struct<length: bigint, n: bigint, path: string, offset: bigint, size: bigint>>")).repartition(n_runs)
+        found = functools.reduce(DataFrame.unionAll, known).groupBy("run").agg(F.collect_list(F.struct("length", "n", "path", "offset", "size")).alias("found"))
         return texts.join(found, "run", "left").repartition(n_runs)
 
     def counted(length: int, piece: int) -> DataFrame:
         def explode(batches):
-            for run in rows_of(batches):
+            for run in runs_with_counts(batches):
                 grams, places, times = shared_grams(run, length, piece)
                 for at in range(0, len(grams), BATCH_ROWS):
                     part = slice(at, at + BATCH_ROWS)
                     yield pa.RecordBatch.from_arrays([pa.array(grams[part].view(np.int64)), pa.array(places[part]), pa.array(np.full(len(grams[part]), run["run"])), pa.array(times[part])],
                                                      names=["gram", "place", "run", "times"])
 
-        def gather(others: pa.Table) -> pa.Table:
-            places = others["place"].to_numpy()
-            counts = np.zeros(places.max() + 1, np.int64)
-            counts[places] = others["others"].to_numpy()
-            return pa.table({"run": others["run"][:1], "length": pa.array([length], pa.int32()), "n": [len(counts)], "others": pa.array([packed(counts)], pa.binary())})
+        def gather(batches):
+            writer, rows = SegmentWriter(folder, ".counts"), []
+            for others in tables_by_run(batches):
+                places = others["place"].to_numpy()
+                counts = np.zeros(places.max() + 1, np.int64)
+                counts[places] = others["others"].to_numpy()
+                data = packed(counts)
+                rows.append((others["run"][0].as_py(), length, len(counts), writer.path, writer.add(data), len(data)))
+            writer.close()
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["run", "length", "n", "path", "offset", "size"])
 
         grams = with_found(range(length - 1, length)).mapInArrow(explode, "gram bigint NOT NULL, place bigint NOT NULL, run bigint NOT NULL, times bigint NOT NULL").repartition(n_runs, "gram")
         # Both sides of the join read one shuffle, as they need the same columns in the same parts.
         # There are as many parts as runs, so the counts of one part always fit into memory, and no side is sorted.
         counts = grams.groupBy("gram").agg(F.sum("times").alias("total"), F.max("run").alias("last"), F.min("run").alias("first"), F.max("place").alias("highest")).where("first < last AND highest >= 0").drop("highest")
         others = grams.join(counts.hint("shuffle_hash"), "gram").select("run", "place", (F.col("total") - F.col("times")).alias("others"))
-        return saved(others.groupBy("run").applyInArrow(gather, "run bigint, length int, n bigint, others binary"), "gram-counts", drop_shuffles=True)
+        found = others.repartition("run").sortWithinPartitions("run").mapInArrow(gather, "run bigint, length bigint, n bigint, path string, offset bigint, size bigint")
+        return saved(found, "gram-counts", drop_shuffles=True)
 
     for length in range(1, order + 1):
         steps += [(length, counted(length, piece)) for piece in range(SLICES.get(length, 1))]
 
     def score(batches):
-        for run in rows_of(batches):
+        for run in runs_with_counts(batches):
             doc_ids, hashes, first = read_words(run)
             words, scores = score_words(run, hashes, first, order, corpus_words)
             mean = pa.array(scores / np.maximum(words, 1), mask=words == 0)
@@ -213,6 +223,22 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     return with_found(range(1, order + 1)).mapInArrow(score, "doc_id bigint, n_words bigint, log_score double, mean_log_score double")
 
 
+def tables_by_run(batches):
+    """One table for each run, from rows in order of their run."""
+    run, held = None, []
+    for batch in batches:
+        runs = batch["run"].to_numpy()
+        starts = np.flatnonzero(np.diff(runs, prepend=runs[:1] - 1))
+        for start, stop in zip(starts, np.append(starts[1:], len(runs))):
+            if held and runs[start] != run:
+                yield pa.Table.from_batches(held)
+                held = []
+            run = runs[start]
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def rows_of(batches):
     """The rows of a table of runs, one at a time."""
     for batch in batches:
@@ -220,6 +246,14 @@ def rows_of(batches):
             yield batch.slice(row, 1).to_pylist()[0]
 
 
+def runs_with_counts(batches):
+    """Runs one at a time, with the counts that were found for them."""
+    for run in rows_of(batches):
+        for part in run["found"] or []:
+            part["others"] = read_segment(part["path"], part["offset"], part["size"])
+        yield run
+
+
 def count_words(batches):
     for run in rows_of(batches):
         yield pa.RecordBatch.from_arrays([pa.array([len(read_words(run)[1])])], names=["n"])
